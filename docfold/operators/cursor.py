@@ -140,3 +140,27 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str], ran
 def read_cursor_rows(spark: SparkSession, cursors: DataFrame, pipelines: list[str]) -> dict[str, Cursor]:
     rows = effective_cursor_rows(cursors, pipelines).collect()
     return {r["pipeline"]: Cursor(r["cursor_updated_at"], r["cursor_id"], r["origin"]) for r in rows}
+
+
+def running_sum(df: DataFrame, order_cols: list[str], weight: str, out: str, index_out: str | None = None) -> DataFrame:
+    """Add the running sum of ``weight`` in ``order_cols`` order (and, optionally, the 1-based row index).
+
+    The rows are range-partitioned and checkpointed; each task sums its own
+    range, and a table with one total per task (a few hundred rows at most)
+    supplies the offsets, broadcast back to every task.  No step sorts the
+    whole table in one task.
+    """
+    s = df.repartitionByRange(*[F.col(c) for c in order_cols]).sortWithinPartitions(*order_cols)
+    s = s.withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
+    w = Window.partitionBy("__part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = s.withColumn("__lsum", F.sum(weight).over(w)).withColumn("__lidx", F.count(F.lit(1)).over(w))
+    totals = s.groupBy("__part").agg(F.sum(weight).alias("__t"), F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(F.col("__part").alias("__p"),
+                            F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__osum"),
+                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__oidx"))
+    j = local.join(F.broadcast(offsets), local["__part"] == offsets["__p"], "inner")
+    j = j.withColumn(out, F.col("__osum") + F.col("__lsum"))
+    if index_out:
+        j = j.withColumn(index_out, F.col("__oidx") + F.col("__lidx"))
+    return j.drop("__part", "__p", "__lsum", "__lidx", "__osum", "__oidx")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from docfold import schemas
 from docfold.operators.cursor import (Cursor, advance_cursor, at_or_before_cursor, effective_cursor_rows,
-                                      rank_within, read_cursor, scan_changed)
+                                      rank_within, read_cursor, running_sum, scan_changed)
 from docfold.operators.links import restrict_to
 from docfold.operators.validate import reject_rows, with_errors
 from docfold.plans import documents as D
@@ -249,3 +249,59 @@ def run_continuously(spark: SparkSession, root: str, store: str, interval_second
         if rounds is not None and n >= rounds:
             break
         time.sleep(max(0.0, interval_seconds - (time.monotonic() - started)))
+
+
+def timestamp_cursor_losses(spark: SparkSession, root: str, size: int = PAGE_SIZE["movies"]) -> DataFrame:
+    """Pages of a timestamp-only, strict-``>`` movies sync that would silently skip films.
+
+    Each page takes the ``size`` oldest films after the cursor and stores
+    its largest timestamp; films sharing that timestamp but left off the
+    page are lost.  The walk is sequential, so it is computed as follows:
+
+    1. distinct timestamps with their film counts and running totals S
+       (``running_sum``), plus a virtual start with S = 0;
+    2. for every position j, the position where a page starting after it
+       ends: the first k with S_k >= S_j + size, found by ranking the
+       targets among the running totals;
+    3. the chain of page ends from the start by pointer doubling: each round
+       doubles both the jump table and the set of known pages, so
+       log2(pages) rounds of joins find every page.
+    """
+    f = Catalog(spark, root).filmwork.where(F.col("updated_at").isNotNull())
+    counts = f.groupBy("updated_at").agg(F.count(F.lit(1)).alias("c"))
+    pts = running_sum(counts, ["updated_at"], "c", "S", "j")
+    # The virtual start before every film: position 0, nothing counted yet.
+    start = spark.createDataFrame([(dt.datetime(1, 1, 1), 0, 0, 0)], "updated_at timestamp_ntz, c bigint, S bigint, j bigint")
+    nodes = pts.select("updated_at", "c", "S", "j").unionByName(start).checkpoint(eager=True)
+    n = nodes.agg(F.max("j")).collect()[0][0] or 0
+    end = n + 1
+    # Rank each target S_j + size among the running totals; targets sort before equal totals.
+    queries = nodes.select((F.col("S") + size).alias("v"), F.lit(0).alias("tag"), F.col("j").alias("src"))
+    points = nodes.where(F.col("j") > 0).select(F.col("S").alias("v"), F.lit(1).alias("tag"),
+                                                F.lit(None).cast("bigint").alias("src"))
+    ranked = running_sum(queries.unionByName(points).withColumn("w", F.lit(1)), ["v", "tag"], "w", "rank")
+    nxt = ranked.where(F.col("tag") == 0).select(
+        F.col("src"), (F.col("rank") - F.col("src")).alias("k"))
+    jump = nxt.select(F.col("src"), F.when(F.col("k") > n, F.lit(end)).otherwise(F.col("k")).alias("dst"))
+    jump = jump.unionByName(spark.createDataFrame([(end, end)], "src bigint, dst bigint")).checkpoint(eager=True)
+    pages = spark.createDataFrame([(0, 0)], "node bigint, page bigint")
+    step = 1
+    while True:
+        new = pages.join(jump, pages["node"] == jump["src"], "inner").where(F.col("dst") != end).select(
+            F.col("dst").alias("node"), (F.col("page") + step).alias("page"))
+        new = new.checkpoint(eager=True)
+        if new.isEmpty():
+            break
+        pages = pages.unionByName(new).checkpoint(eager=True)
+        a, b = jump.alias("a"), jump.alias("b")
+        jump = a.join(b, F.col("a.dst") == F.col("b.src"), "inner").select(
+            F.col("a.src").alias("src"), F.col("b.dst").alias("dst")).checkpoint(eager=True)
+        step *= 2
+    ends = pages.join(nodes, pages["node"] == nodes["j"], "inner").select(
+        F.col("page").alias("p"), F.col("updated_at").alias("t"), F.col("S").alias("s_end")).checkpoint(eager=True)
+    prev = ends.select((F.col("p") + 1).alias("p_next"), F.col("s_end").alias("s_prev"))
+    out = ends.join(prev, ends["p"] == prev["p_next"], "inner").withColumn(
+        "lost", F.col("s_end") - F.col("s_prev") - F.lit(size))
+    return out.where(F.col("lost") > 0).select(F.col("p").cast("int").alias("page"),
+                                               F.col("t").alias("cursor_updated_at"),
+                                               F.col("lost").cast("bigint").alias("lost"))
