@@ -30,7 +30,10 @@ from docfold.sources.tables import Catalog
 INDEXES = ("movies", "genre", "person")
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
-EMPTY = F.array().cast("array<string>")
+
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def parsed_feed(feed: DataFrame) -> DataFrame:
@@ -126,16 +129,16 @@ def undeclared_fields(schema: T.StructType, v: str = "v") -> Column:
     """Sorted paths of keys the index does not declare, top-level and inside lists of objects."""
     top = F.map_keys(F.try_variant_get(F.col(v), "$", "map<string,variant>"))
     declared = [f.name for f in schema.fields]
-    parts = [F.coalesce(F.array_except(top, F.array(*[F.lit(n) for n in declared])), EMPTY)]
+    parts = [F.coalesce(F.array_except(top, F.array(*[F.lit(n) for n in declared])), _empty())]
     for f in schema.fields:
         inner = schemas.element_struct(f)
         if inner is None:
             continue
         items = F.try_variant_get(_field(F.col(v), f.name), "$", "array<variant>")
         keys = F.flatten(F.transform(items, lambda e: F.coalesce(
-            F.map_keys(F.try_variant_get(e, "$", "map<string,variant>")), EMPTY)))
+            F.map_keys(F.try_variant_get(e, "$", "map<string,variant>")), _empty())))
         extra = F.array_except(keys, F.array(*[F.lit(g.name) for g in inner.fields]))
-        parts.append(F.coalesce(F.transform(extra, _prefixed(f.name + ".")), EMPTY))
+        parts.append(F.coalesce(F.transform(extra, _prefixed(f.name + ".")), _empty()))
     return F.array_sort(F.array_distinct(F.concat(*parts)))
 
 

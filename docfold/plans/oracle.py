@@ -1,3 +1,55 @@
-"""Reference SQL for DuckDB."""
-def reference_sql():
-    return {}
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each ``sql/<name>.sql`` file computes one result over the source tables,
+registered as views under their table names.  They are independent
+formulations used to check the Spark plans; the mapping below names the
+query each one checks.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+# query name -> reference file; the results have flat, scalar columns.
+FLAT = {
+    "movie_source_rows": "movie_source_rows",
+    "orphan_roots": "orphan_roots",
+    "dangling_links": "dangling_links",
+    "duplicate_links": "duplicate_links",
+    "stale_movies_after_child_change": "stale_movies_after_child_change",
+    "stale_embeds_after_film_change": "stale_embeds_after_film_change",
+    "effective_cursors": "effective_cursors",
+    "changed_roots": "changed_roots",
+    "pending_counts": "pending_counts",
+    "next_movie_page": "next_movie_page",
+    "sync_page_plan": "sync_page_plan",
+    "missed_late_changes": "missed_late_changes",
+    "filmwork_change_apply": "filmwork_change_apply",
+    "timestamp_cursor_losses": "timestamp_cursor_losses",
+    "legacy_genre_split": "legacy_genre_split",
+    "legacy_credit_unpack": "legacy_credit_unpack",
+    "latest_film_versions": "latest_film_versions",
+    "change_feed_dedup": "change_feed_dedup",
+}
+
+# query name -> reference file; the results hold lists and nested objects.
+NESTED = {
+    "movies_full_build": "movie_documents",
+    "genres_full_build": "genre_documents",
+    "persons_full_build": "person_documents",
+}
+
+
+def sql(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def reference_sql() -> dict[str, str]:
+    """Reference SQL of the queries whose results are flat tables."""
+    return {q: sql(f) for q, f in FLAT.items()}
+
+
+def all_reference_sql() -> dict[str, str]:
+    return {q: sql(f) for q, f in {**FLAT, **NESTED}.items()}
