@@ -45,26 +45,36 @@ _EMOJI = (r"[\x{00A9}\x{00AE}\x{203C}\x{2049}\x{2122}\x{2139}\x{2194}-\x{21AA}\x
           r"\x{1F000}-\x{1F1E5}\x{1F200}-\x{1FAFF}]")
 _RI = r"[\x{1F1E6}-\x{1F1FF}]"
 
-_WORD = (
-    rf"(?:{_LET}{_EXT}*(?:(?:{_MID_LETTER}|{_MID_NUM_LET}|'){_EXT}*(?={_LET}))?"
-    rf"|{_DIG}{_EXT}*(?:(?:{_MID_NUM}|{_MID_NUM_LET}|'){_EXT}*(?={_DIG}))?"
-    rf"|{_XNL}{_EXT}*)+"
-)
+# Runs of letters (or digits) with their combining marks are matched possessively, one class test per
+# character; a mid-word character joins two runs only when a run of the same kind follows it.
+_LET_RUN = rf"{_LET}[{_LET}{_EXT}]*+(?:(?:{_MID_LETTER}|{_MID_NUM_LET}|'){_EXT}*(?={_LET}))?"
+_DIG_RUN = rf"{_DIG}[{_DIG}{_EXT}]*+(?:(?:{_MID_NUM}|{_MID_NUM_LET}|'){_EXT}*(?={_DIG}))?"
+_XNL_UNIT = rf"{_XNL}{_EXT}*"
+# A word holds at least one letter or digit; connector punctuation joins on either side.  A match never
+# starts right after connector punctuation (that position is inside a run already tried), which keeps
+# long runs of underscores linear.
+_WORD = rf"(?<!{_XNL})(?:{_XNL_UNIT})*+(?:{_LET_RUN}|{_DIG_RUN})(?:{_LET_RUN}|{_DIG_RUN}|{_XNL_UNIT})*"
+# Kana, ideographs, South-East Asian letters and emoji all lie above U+00A8; the lookahead lets every
+# ASCII separator fail without testing those script properties.
 TOKEN_PATTERN = (
-    rf"{_WORD}|(?:{_KATA}{_EXT}*)+|{_SINGLE}{_EXT}*"
-    rf"|{_RI}{_RI}|{_EMOJI}{_EXT}*(?:\x{{200D}}{_EMOJI}{_EXT}*)*"
+    rf"{_WORD}|(?=[^\x{{00}}-\x{{A8}}])(?:(?:{_KATA}{_EXT}*)+|{_SINGLE}{_EXT}*"
+    rf"|{_RI}{_RI}|{_EMOJI}{_EXT}*(?:\x{{200D}}{_EMOJI}{_EXT}*)*)"
 )
-# A segment made only of connector punctuation and marks holds no word.
-_NO_CONTENT = rf"^(?:{_XNL}|{_EXT})*$"
+_LONG_RUN = r"[^\s]{%d}" % (MAX_TOKEN_LENGTH + 1)
 
 
 def word_tokens(text: Column) -> Column:
-    """The word tokens of ``text`` as an array, in order; null or empty text gives []."""
-    raw = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), 0)
-    words = F.filter(raw, lambda t: ~t.rlike(_NO_CONTENT))
+    """The word tokens of ``text`` as an array, in order; null or empty text gives [].
+
+    Only a text holding a run of more than 255 non-space characters can
+    hold a token that must be cut, so only such texts pay for the cut.
+    """
+    t = F.coalesce(text, F.lit(""))
+    raw = F.regexp_extract_all(t, F.lit(TOKEN_PATTERN), 0)
     long_cut = F.lit(r"(?s).{1,%d}" % MAX_TOKEN_LENGTH)
-    return F.flatten(F.transform(words, lambda t: F.when(
-        F.length(t) > MAX_TOKEN_LENGTH, F.regexp_extract_all(t, long_cut, 0)).otherwise(F.array(t))))
+    cut = F.flatten(F.transform(raw, lambda w: F.when(
+        F.length(w) > MAX_TOKEN_LENGTH, F.regexp_extract_all(w, long_cut, 0)).otherwise(F.array(w))))
+    return F.when(t.rlike(_LONG_RUN), cut).otherwise(raw)
 
 
 def lowercase(term: Column) -> Column:

@@ -20,22 +20,25 @@ def _lacks(name: str):
     return lambda x: x.isNull() | x[name].isNull()
 
 
-def missing_rules(schema: T.StructType) -> list[tuple[str, Column]]:
+def missing_rules(schema: T.StructType, within: Column | None = None) -> list[tuple[str, Column]]:
     """(code, failed) pairs for the required fields of ``schema``.
 
     A required top-level field fails when null.  A required field inside an
     array of objects fails when any element lacks it (a null element lacks
-    every field).
+    every field).  With ``within`` given, the fields are read from that
+    struct column instead of top-level columns.
     """
+    def col(name: str) -> Column:
+        return F.col(name) if within is None else within[name]
     rules: list[tuple[str, Column]] = []
     for f in schema.fields:
         if is_required(f):
-            rules.append((f"missing:{f.name}", F.col(f.name).isNull()))
+            rules.append((f"missing:{f.name}", col(f.name).isNull()))
         inner = element_struct(f)
         if inner is not None:
             for g in inner.fields:
                 if is_required(g):
-                    failed = F.coalesce(F.exists(F.col(f.name), _lacks(g.name)), F.lit(False))
+                    failed = F.coalesce(F.exists(col(f.name), _lacks(g.name)), F.lit(False))
                     rules.append((f"missing:{f.name}.{g.name}", failed))
     return rules
 

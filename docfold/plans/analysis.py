@@ -5,10 +5,10 @@ array, so tokenization is a map-side operation with no shuffle.  The only
 shuffles are the ``groupBy`` that folds tokens into postings and the
 ``distinct`` of vocabulary tables.
 
-Stemming is a pure function of the term, so the analyzer could run once
-per distinct term and be joined back.  A hot term would then put a large
-share of all tokens into one join task, so the chain is applied inline on
-each token instead; it stays a JVM expression either way.
+Stemming is a pure function of the term, so the analyzer runs once per
+distinct term (a partial aggregation, small next to the tokens) and is
+joined back; see ``analyze_terms`` for how that join stays safe when one
+term is very frequent.
 """
 
 from __future__ import annotations
@@ -81,16 +81,26 @@ def russian_stem_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- the full chain -----------------------------------------------------------------
 
+def analyze_vocabulary(vocab: DataFrame, term: str, out: str) -> DataFrame:
+    """Map each lowercased, non-stop term to its analyzed form; terms the chain drops are left out."""
+    t = porter_stem(vocab, term, "__s")
+    t = t.withColumn("__s", strip_possessive(F.col("__s"))).where(~is_russian_stop(F.col("__s")))
+    return russian_stem(t, "__s", out).drop("__s")
+
+
 def analyze_terms(tokens: DataFrame, token_col: str = "token", out: str = "term") -> DataFrame:
     """Apply lowercase, English stop, Porter, possessive, Russian stop and Russian stem in order.
 
-    Dropped tokens are removed; original positions are kept.
+    Dropped tokens are removed; original positions are kept.  The stemmers
+    run once per distinct term and the result is joined back on the term.
+    No broadcast is forced: adaptive execution measures the vocabulary at
+    runtime and broadcasts it only when it is under the broadcast threshold;
+    a larger vocabulary stays a sort-merge join, whose hot terms adaptive
+    skew handling splits across tasks.
     """
     t = tokens.withColumn("__t", lowercase(F.col(token_col))).where(~is_english_stop(F.col("__t")))
-    t = porter_stem(t, "__t", "__s")
-    t = t.withColumn("__s", strip_possessive(F.col("__s"))).where(~is_russian_stop(F.col("__s")))
-    t = russian_stem(t, "__s", "__r")
-    return t.drop(token_col, "__t", "__s").withColumnRenamed("__r", out)
+    stems = analyze_vocabulary(t.select("__t").distinct(), "__t", "__r")
+    return t.join(stems, "__t", "inner").drop(token_col, "__t").withColumnRenamed("__r", out)
 
 
 def ru_en_analyzed_tokens(spark: SparkSession, root: str) -> DataFrame:

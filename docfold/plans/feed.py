@@ -94,8 +94,8 @@ def _prefixed(prefix: str):
     return lambda k: F.concat(F.lit(prefix), k)
 
 
-def conform_json(df: DataFrame, schema: T.StructType, v: str = "v") -> DataFrame:
-    """Add the conformed document fields of ``schema`` and ``cast_errors`` from variant column ``v``."""
+def conform_exprs(schema: T.StructType, v: str = "v") -> tuple[list[Column], Column]:
+    """The conformed fields of ``schema`` read from variant column ``v``, and their ``cast_errors``."""
     cols, errs = [], []
     for f in schema.fields:
         x = _field(F.col(v), f.name)
@@ -111,7 +111,6 @@ def conform_json(df: DataFrame, schema: T.StructType, v: str = "v") -> DataFrame
             else:
                 item_ok = F.forall(items, lambda e: _is_null(e) | _jtype(e).startswith("OBJECT"))
                 ok = is_array & item_ok
-
                 cols.append(F.when(ok, F.transform(items, _item_builder(inner))).alias(f.name))
                 errs.append(F.when(~_is_null(x) & ~ok, F.lit(f"bad_type:{f.name}")))
                 for g in inner.fields:
@@ -121,7 +120,12 @@ def conform_json(df: DataFrame, schema: T.StructType, v: str = "v") -> DataFrame
             val, bad = _convert(x, f.dataType)
             cols.append(val.alias(f.name))
             errs.append(F.when(bad, F.lit(f"bad_type:{f.name}")))
-    cast_errors = F.array_sort(F.array_distinct(F.array_compact(F.array(*errs))))
+    return cols, F.array_sort(F.array_distinct(F.array_compact(F.array(*errs))))
+
+
+def conform_json(df: DataFrame, schema: T.StructType, v: str = "v") -> DataFrame:
+    """Add the conformed document fields of ``schema`` and ``cast_errors`` from variant column ``v``."""
+    cols, cast_errors = conform_exprs(schema, v)
     return df.select("*", *cols, cast_errors.alias("cast_errors"))
 
 
@@ -184,30 +188,45 @@ def feed_strict_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def checked_feed(parsed: DataFrame) -> DataFrame:
-    """Every distinct message with its ``errors`` and, for known indices, its conformed ``document`` JSON and id."""
-    known = F.col("index_name").isin(*INDEXES)
-    body_id = F.when(F.col("is_object"), _string(_field(F.col("v"), "id"))[0])
+    """Every distinct message with its ``errors`` and, for known indices, its conformed ``document`` and id.
+
+    One pass over the parsed messages: each message is conformed only for
+    its own index (a tagged struct column per index, null for the others),
+    and a second projection derives the error codes and the document JSON
+    from that struct, so the body is parsed once and no branch is repeated.
+    """
+    obj = F.col("is_object")
+    tagged = []
+    for index in INDEXES:
+        schema = schemas.DOCUMENT_SCHEMAS[index]
+        cols, cast_errors = conform_exprs(schema)
+        here = (F.col("index_name") == index) & obj
+        tagged.append(F.when(here, F.struct(*cols, cast_errors.alias("cast_errors"),
+                                            undeclared_fields(schema).alias("unknown"))).alias(f"__c_{index}"))
+    body_id = F.when(obj, _string(_field(F.col("v"), "id"))[0]).alias("__body_id")
+    step = parsed.select("feed_id", "index_name", "doc_id", "received_at", obj, body_id, *tagged)
     mismatch = F.col("doc_id").isNull() | (F.col("__body_id").isNotNull() & (F.col("__body_id") != F.col("doc_id")))
-    base = parsed.withColumn("__body_id", body_id)
-    out = []
+    id_code = F.array_compact(F.array(F.when(mismatch, F.lit("id_mismatch"))))
+    errors = F.when(~obj, F.array(F.lit("bad_json")))
+    document = F.lit(None).cast("string")
+    doc_id = F.col("__body_id")
     for index in INDEXES:
         schema = schemas.DOCUMENT_SCHEMAS[index]
-        c = conform_json(base.where((F.col("index_name") == index) & F.col("is_object")), schema)
-        unknown = F.transform(undeclared_fields(schema), lambda k: F.concat(F.lit("unknown_field:"), k))
-        missing = F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in missing_rules(schema)]))
-        errors = F.concat(unknown, F.col("cast_errors"), missing,
-                          F.array_compact(F.array(F.when(mismatch, F.lit("id_mismatch")))))
-        doc = F.to_json(F.struct(*[F.col(f.name) for f in schema.fields]), {"ignoreNullFields": "false"})
-        out.append(c.select("feed_id", "index_name", "doc_id", "received_at", F.col("id").alias("body_id"),
-                            F.array_sort(F.array_distinct(errors)).alias("errors"), doc.alias("document")))
-    other = base.where(~(known & F.col("is_object"))).select(
-        "feed_id", "index_name", "doc_id", "received_at", F.col("__body_id").alias("body_id"),
-        F.when(~F.col("is_object"), F.array(F.lit("bad_json")))
-        .otherwise(F.array_sort(F.array_compact(F.array(F.lit("unknown_index"),
-                                                        F.when(mismatch, F.lit("id_mismatch"))))))
-        .alias("errors"),
-        F.lit(None).cast("string").alias("document"))
-    return out[0].unionByName(out[1]).unionByName(out[2]).unionByName(other)
+        c = F.col(f"__c_{index}")
+        unknown = F.transform(c["unknown"], _prefixed("unknown_field:"))
+        missing = F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in missing_rules(schema, c)]))
+        codes = F.array_sort(F.array_distinct(F.concat(unknown, c["cast_errors"], missing, id_code)))
+        here = F.col("index_name") == index
+        errors = errors.when(here, codes)
+        document = F.when(here, F.to_json(F.struct(*[c[f.name].alias(f.name) for f in schema.fields]),
+                                          {"ignoreNullFields": "false"})).otherwise(document)
+        doc_id = F.when(here, c["id"]).otherwise(doc_id)
+    errors = errors.otherwise(F.array_sort(F.concat(F.array(F.lit("unknown_index")), id_code)))
+    # Emitted through a generator so that a filter on the result (valid or rejected) is not pushed below
+    # this projection, which would inline the conformed structs into the filter many times over.
+    result = F.struct(doc_id.alias("body_id"), errors.alias("errors"), document.alias("document"))
+    out = step.select("feed_id", "index_name", "doc_id", "received_at", F.explode(F.array(result)).alias("__r"))
+    return out.select("feed_id", "index_name", "doc_id", "received_at", "__r.body_id", "__r.errors", "__r.document")
 
 
 def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
