@@ -32,6 +32,10 @@ FLAT = {
     "legacy_credit_unpack": "legacy_credit_unpack",
     "latest_film_versions": "latest_film_versions",
     "change_feed_dedup": "change_feed_dedup",
+    "genre_nested_films": "genre_nested_films",
+    "person_nested_films": "person_nested_films",
+    "movie_nested_credits": "movie_nested_credits",
+    "reject_reasons_summary": "reject_reasons_summary",
 }
 
 # query name -> reference file; the results hold lists and nested objects.
@@ -39,11 +43,21 @@ NESTED = {
     "movies_full_build": "movie_documents",
     "genres_full_build": "genre_documents",
     "persons_full_build": "person_documents",
+    "credits_by_film_role": "credits_by_film_role",
 }
 
 
 def sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    """The reference SQL ``name``; ``{other}`` inside a file is replaced by the SQL of file ``other``."""
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    for ref in sorted({m[1:-1] for m in _refs(text)}):
+        text = text.replace("{" + ref + "}", "\n" + sql(ref).rstrip().rstrip(";") + "\n")
+    return text
+
+
+def _refs(text: str) -> list[str]:
+    import re
+    return re.findall(r"\{[a-z_]+\}", text)
 
 
 def reference_sql() -> dict[str, str]:
