@@ -23,7 +23,7 @@ from docfold.operators.cursor import Cursor, advance_cursor, read_cursor, scan_c
 from docfold.operators.links import attach_aggregate, resolve_links, restrict_to
 from docfold.operators.validate import reject_rows, with_errors
 from docfold.session import work_dir
-from docfold.sources.store import KeyedTable, upsert_documents
+from docfold.sources.store import KeyedTable
 from docfold.sources.tables import Catalog, read_table
 
 
@@ -65,9 +65,8 @@ def sync_spec(spark: SparkSession, spec: DocumentSpec, root: str, store: str) ->
         new_cur = advance_cursor(changed, cur, spec.ts, spec.key)
         rejects_path = f"{table.root}/rejects/{new_cur.updated_at:%Y%m%dT%H%M%S%f}-{n['bad']}"
         bad.write.mode("overwrite").parquet(rejects_path)
-        table.commit(upsert_documents(table.read(spec.schema), ok, spec.key),
-                     {"cursor": {"updated_at": new_cur.updated_at.isoformat(), "id": new_cur.id},
-                      "rejects": rejects_path, "loaded": n["ok"], "rejected": n["bad"]})
+        table.upsert(ok, {"cursor": {"updated_at": new_cur.updated_at.isoformat(), "id": new_cur.id},
+                          "rejects": rejects_path, "loaded": n["ok"], "rejected": n["bad"]}, schema=spec.schema)
         totals["pending"] += n["ok"] + n["bad"]
         totals["loaded"] += n["ok"]
         totals["rejected"] += n["bad"]

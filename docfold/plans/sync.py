@@ -194,13 +194,11 @@ def run_sync(spark: SparkSession, root: str, pipeline: str, store: str, page_siz
         valid = tagged.where(F.size("errors") == 0).select(*[f.name for f in schema.fields])
         rejects = reject_rows(tagged, schema, pipeline)
         new_cursor = advance_cursor(changed, cursor)
-        current = table.read(schema)
         rejects_path = f"{table.root}/rejects/{new_cursor.updated_at:%Y%m%dT%H%M%S%f}-{counts['bad']}"
         rejects.write.mode("overwrite").parquet(rejects_path)
-        target = upsert_documents(current, valid, "id")
-        table.commit(target, {
+        table.upsert(valid, {
             "cursor": {"updated_at": new_cursor.updated_at.isoformat(), "id": new_cursor.id},
-            "rejects": rejects_path, "loaded": counts["ok"], "rejected": counts["bad"]})
+            "rejects": rejects_path, "loaded": counts["ok"], "rejected": counts["bad"]}, schema=schema)
         totals["pending"] += counts["ok"] + counts["bad"]
         totals["loaded"] += counts["ok"]
         totals["rejected"] += counts["bad"]

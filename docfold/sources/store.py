@@ -1,11 +1,12 @@
 """Keyed Parquet tables with atomic, versioned commits.
 
 Plain Parquet has no ``MERGE``.  A keyed table is therefore a folder of
-immutable snapshots plus a commit log:
+immutable data folders plus a commit log:
 
-    <root>/data/v000001/...    one full snapshot per commit
-    <root>/_log/000001.json    written last; names the snapshot and any
-                               metadata (such as the sync cursor)
+    <root>/data/v000001-<id>/...          a full snapshot, or the buckets one upsert rewrote
+    <root>/_log/000001.json               written last; names the data (a snapshot, or one
+                                          folder per hash bucket of the key) and any metadata
+                                          such as the sync cursor
 
 A commit file is created with create-if-absent, so a version is either
 fully committed or invisible.  A job that fails after writing data but
@@ -21,6 +22,7 @@ same code works on local disk, HDFS or an object store.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +73,7 @@ class Commit:
     version: int
     data: str | None
     meta: dict
+    buckets: dict | None = None
 
 
 class KeyedTable:
@@ -89,17 +92,41 @@ class KeyedTable:
         if not names:
             return None
         d = json.loads(self.fs.read_text(f"{self.root}/_log/{names[-1]}"))
-        return Commit(int(d["version"]), d.get("data"), d.get("meta", {}))
+        return Commit(int(d["version"]), d.get("data"), d.get("meta", {}), d.get("buckets"))
 
-    def read(self, schema=None) -> DataFrame | None:
-        """The committed table, or None when nothing was committed yet."""
-        c = self.latest_commit()
-        if c is None or c.data is None:
+    def _paths(self, c: Commit | None, buckets=None) -> list[str]:
+        if c is None:
+            return []
+        if c.buckets is not None:
+            wanted = c.buckets if buckets is None else {b: c.buckets[b] for b in buckets if b in c.buckets}
+            return [f"{self.root}/{p}" for p in wanted.values()]
+        return [f"{self.root}/{c.data}"] if c.data else []
+
+    def _load(self, paths: list[str], schema=None) -> DataFrame | None:
+        if not paths:
             return None
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(f"{self.root}/{c.data}")
+        return reader.parquet(*paths)
+
+    def read(self, schema=None) -> DataFrame | None:
+        """The committed table, or None when nothing was committed yet."""
+        return self._load(self._paths(self.latest_commit()), schema)
+
+    def read_keys(self, keys: DataFrame, schema=None) -> DataFrame | None:
+        """The committed rows whose key appears in ``keys``, reading only the buckets those keys fall in."""
+        c = self.latest_commit()
+        if c is None:
+            return None
+        paths = self._paths(c)
+        if c.buckets is not None:
+            n = int(c.meta.get("bucket_count", 64))
+            b = F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(n))
+            touched = sorted(str(r[0]) for r in keys.select(*self.key).select(b.alias("b")).distinct().collect())
+            paths = self._paths(c, touched)
+        rows = self._load(paths, schema)
+        return None if rows is None else rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
 
     def read_or_empty(self, schema) -> DataFrame:
         df = self.read(schema)
@@ -114,14 +141,65 @@ class KeyedTable:
         """
         prev = self.latest_commit()
         version = (prev.version if prev else 0) + 1
-        data = prev.data if prev else None
+        data, buckets = (prev.data, prev.buckets) if prev else (None, None)
         if df is not None:
-            data = f"data/v{version:06d}"
+            data, buckets = self._new_folder(version), None
             df.write.mode("errorifexists").parquet(f"{self.root}/{data}")
-        body = json.dumps({"version": version, "data": data, "meta": meta or {}}, default=str)
+        return self._write_log(version, data, buckets, meta)
+
+    def upsert(self, batch: DataFrame, meta: dict | None = None, newest: list[str] | None = None,
+               remove: DataFrame | None = None, buckets: int = 64, schema=None) -> Commit:
+        """Merge ``batch`` into the table by key, rewriting only the buckets it touches.
+
+        Rows are placed in ``buckets`` hash buckets of the key; the commit
+        maps each bucket to the folder holding its current rows.  Only the
+        touched buckets (a list of at most ``buckets`` numbers, the one thing
+        fetched to the driver) are read, merged and written again, so the
+        cost of a small batch does not grow with the table.  Without
+        ``newest`` a batch row replaces every row of its key; with ``newest``
+        the row with the greatest ``newest`` columns wins, so late or repeated
+        rows change nothing.  Keys in ``remove`` lose their rows first.
+        """
+        prev = self.latest_commit()
+        version = (prev.version if prev else 0) + 1
+        n = int(prev.meta.get("bucket_count", buckets)) if prev and prev.buckets is not None else buckets
+        bucket_of = F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(n))
+        keys = batch.select(*self.key)
+        if remove is not None:
+            keys = keys.unionByName(remove.select(*self.key))
+        touched = sorted(str(r[0]) for r in keys.select(bucket_of.alias("b")).distinct().collect())
+        if prev is not None and prev.buckets is None and prev.data:
+            # First upsert after a full snapshot: rewrite it once as buckets.
+            current, files, touched = self._load(self._paths(prev), schema), {}, [str(b) for b in range(n)]
+        else:
+            files = dict(prev.buckets) if prev and prev.buckets is not None else {}
+            current = self._load(self._paths(prev, touched), schema) if prev else None
+        if newest:
+            merged = upsert_newest(current, batch, self.key, newest)
+        else:
+            kept = None if current is None else current.join(keys.distinct(), self.key, "left_anti")
+            merged = batch if kept is None else kept.unionByName(batch)
+        folder = self._new_folder(version)
+        merged.withColumn("__bucket", bucket_of).write.mode("errorifexists").partitionBy("__bucket") \
+            .parquet(f"{self.root}/{folder}")
+        written = {name.split("=", 1)[1] for name in self.fs.list_names(f"{self.root}/{folder}")
+                   if name.startswith("__bucket=")}
+        for b in touched:
+            if b in written:
+                files[b] = f"{folder}/__bucket={b}"
+            else:
+                files.pop(b, None)
+        return self._write_log(version, None, files, {**(meta or {}), "bucket_count": n})
+
+    def _new_folder(self, version: int) -> str:
+        # A unique name, so a rerun after a failed commit never meets the folder it left behind.
+        return f"data/v{version:06d}-{uuid.uuid4().hex[:8]}"
+
+    def _write_log(self, version: int, data, buckets, meta) -> Commit:
+        body = json.dumps({"version": version, "data": data, "buckets": buckets, "meta": meta or {}}, default=str)
         if not self.fs.create_exclusive(f"{self.root}/_log/{version:06d}.json", body):
             raise RuntimeError(f"concurrent commit of version {version} in {self.root}")
-        return Commit(version, data, meta or {})
+        return Commit(version, data, meta or {}, buckets)
 
 
 def upsert_documents(target: DataFrame | None, batch: DataFrame, key: str | list[str] = "id") -> DataFrame:

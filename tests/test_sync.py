@@ -79,23 +79,39 @@ def test_paged_sync_equals_single(spark, root, tmp_path):
 
 def test_failure_before_commit_then_rerun(spark, root, tmp_path, monkeypatch):
     store = str(tmp_path / "store")
-    real_commit = KeyedTable.commit
+    real = KeyedTable._write_log
 
-    def fail(self, df, meta=None):
-        df.write.parquet(f"{self.root}/data/orphan")  # data written, commit never happens
+    def fail(self, *args, **kwargs):  # the data folder is written, the commit file never is
         raise RuntimeError("stopped before the commit")
-    monkeypatch.setattr(KeyedTable, "commit", fail)
+    monkeypatch.setattr(KeyedTable, "_write_log", fail)
     with pytest.raises(RuntimeError):
         sync.run_sync(spark, root, "movies", store)
-    monkeypatch.setattr(KeyedTable, "commit", real_commit)
+    monkeypatch.setattr(KeyedTable, "_write_log", real)
     assert KeyedTable(spark, f"{store}/movies").latest_commit() is None
     sync.run_sync(spark, root, "movies", store)
-    sync.run_sync(spark, str(tmp_path / "catalog"), "movies", str(tmp_path / "clean"))
+    sync.run_sync(spark, root, "movies", str(tmp_path / "clean"))
     a = KeyedTable(spark, f"{store}/movies").read()
     b = KeyedTable(spark, str(tmp_path / "clean/movies")).read()
     assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
 
 
+def test_bucketed_upsert(spark, tmp_path):
+    t = KeyedTable(spark, str(tmp_path / "t"), "id")
+    schema = "id string, v int"
+    t.upsert(spark.createDataFrame([(f"k{i}", i) for i in range(100)], schema), buckets=8)
+    c1 = t.latest_commit()
+    t.upsert(spark.createDataFrame([("k1", 1000), ("new", 5)], schema))
+    c2 = t.latest_commit()
+    rows = dict(t.read().collect())
+    assert len(rows) == 101 and rows["k1"] == 1000 and rows["k2"] == 2
+    assert sum(c1.buckets[b] != c2.buckets.get(b) for b in c1.buckets) <= 2  # only touched buckets rewritten
+    t.upsert(spark.createDataFrame([("k2", -1)], schema), newest=["v"])
+    assert dict(t.read().collect())["k2"] == 2  # an older row never wins
+    t.upsert(spark.createDataFrame([], schema), remove=spark.createDataFrame([("k3",)], "id string"))
+    assert "k3" not in dict(t.read().collect())
+    assert dict(t.read_keys(spark.createDataFrame([("k4",)], "id string")).collect()) == {"k4": 4}
+
+
 def test_root_update_is_upserted(spark, tmp_path):
     root = write_catalog(spark, str(tmp_path / "v1"))
     store = str(tmp_path / "store")
