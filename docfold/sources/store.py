@@ -180,7 +180,9 @@ class KeyedTable:
             kept = None if current is None else current.join(keys.distinct(), self.key, "left_anti")
             merged = batch if kept is None else kept.unionByName(batch)
         folder = self._new_folder(version)
-        merged.withColumn("__bucket", bucket_of).write.mode("errorifexists").partitionBy("__bucket") \
+        # One writer per bucket keeps one file per bucket instead of one per task and bucket.
+        out = merged.withColumn("__bucket", bucket_of)
+        out.repartition(len(touched) or 1, "__bucket").write.mode("errorifexists").partitionBy("__bucket") \
             .parquet(f"{self.root}/{folder}")
         written = {name.split("=", 1)[1] for name in self.fs.list_names(f"{self.root}/{folder}")
                    if name.startswith("__bucket=")}
