@@ -90,3 +90,22 @@ def test_continuous_sync_matches_rebuild(spark, sf0001, tmp_dir):
 @pytest.mark.parametrize("fn", [changes.change_feed_dedup, changes.latest_film_versions])
 def test_query_entry_points(spark, sf0001, fn):
     assert fn(spark, sf0001).count() > 0
+
+
+def test_feed_stream_equals_batch(spark, sf001, tmp_dir):
+    from docfold.plans import feed
+    from docfold.streaming.feed import FeedStreamLoad
+    root = os.path.join(tmp_dir, "feed")
+    folder = os.path.join(root, "document_feed.parquet")
+    rows = spark.read.schema(schemas.DOCUMENT_FEED).parquet(os.path.join(sf001, "document_feed.parquet")).collect()
+    for i in range(3):
+        chunk = rows[i * len(rows) // 3:(i + 1) * len(rows) // 3]
+        spark.createDataFrame(chunk, schemas.DOCUMENT_FEED).coalesce(1).write.parquet(f"{folder}/tmp{i}")
+        for f in os.listdir(f"{folder}/tmp{i}"):
+            if f.endswith(".parquet"):
+                os.replace(f"{folder}/tmp{i}/{f}", f"{folder}/part{i}-{f}")
+    load = FeedStreamLoad(spark, root, os.path.join(tmp_dir, "out"))
+    load.run(max_files_per_trigger=1)
+    load.run()  # a restart finds nothing new
+    cols = ["index_name", "id", "feed_id"]
+    assert as_set(load.result(), cols) == as_set(feed.feed_documents_load(spark, sf001), cols)
