@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -137,10 +137,6 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str], ran
     return out.drop("__part", "__idx", "__start", "__n", "__offset", *[f"__g_{c}" for c in ["__part", *group_cols]])
 
 
-def read_cursor_rows(spark: SparkSession, cursors: DataFrame, pipelines: list[str]) -> dict[str, Cursor]:
-    rows = effective_cursor_rows(cursors, pipelines).collect()
-    return {r["pipeline"]: Cursor(r["cursor_updated_at"], r["cursor_id"], r["origin"]) for r in rows}
-
 
 def running_sum(df: DataFrame, order_cols: list[str], weight: str, out: str, index_out: str | None = None) -> DataFrame:
     """Add the running sum of ``weight`` in ``order_cols`` order (and, optionally, the 1-based row index).

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docfold.functions.scalars import default_rating, null_if_empty, pack_pair, reorder_struct, sorted_list
+from docfold.operators.aggregate import aggregate_distinct_objects
 from docfold.operators.links import attach_aggregate, filter_role, resolve_links
 
 MOVIE_ROLES = ["actor", "director", "writer"]
@@ -109,6 +110,7 @@ def genre_film_links(genre_links: DataFrame, films: DataFrame) -> DataFrame:
 
     Repeated links are removed with a shuffle on the whole link value, which
     spreads even the most popular genre evenly before its list is built.
+    Used by the flat child tables; documents use ``aggregate_distinct_objects``.
     """
     links = genre_links.select("genre_id", "filmwork_id").distinct()
     f = films.select(F.col("id").alias("fid"), "title", F.col("rating").alias("imdb_rating"))
@@ -118,9 +120,10 @@ def genre_film_links(genre_links: DataFrame, films: DataFrame) -> DataFrame:
 
 def genre_documents(genres: DataFrame, genre_links: DataFrame, films: DataFrame) -> DataFrame:
     """One genre document per genre row, embedding its distinct films."""
-    films_of = genre_film_links(genre_links, films)
-    agg = films_of.groupBy("genre_id").agg(
-        sorted_list(F.collect_list(F.struct("id", "title", "imdb_rating"))).alias("films"))
+    links = genre_links.select("genre_id", "filmwork_id")
+    f = films.select(F.col("id").alias("fid"), "title", F.col("rating").alias("imdb_rating"))
+    films_of = links.join(f, links["filmwork_id"] == f["fid"], "inner").withColumnRenamed("fid", "id")
+    agg = aggregate_distinct_objects(films_of, ["genre_id"], ["id", "title", "imdb_rating"], "films")
     j = attach_aggregate(genres.select("id", "name", "description"), agg, agg_key="genre_id")
     return j.select("id", "name", "description", null_if_empty(F.col("films")).alias("film_ids"))
 
@@ -135,8 +138,9 @@ def person_film_links(person_links: DataFrame, films: DataFrame) -> DataFrame:
 
 def person_documents(people: DataFrame, person_links: DataFrame, films: DataFrame) -> DataFrame:
     """One person document per person row, listing each distinct film and role."""
-    films_of = person_film_links(person_links, films)
-    agg = films_of.groupBy("person_id").agg(
-        sorted_list(F.collect_list(F.struct("id", "title", "imdb_rating", "role"))).alias("films"))
+    links = person_links.select("person_id", "filmwork_id", "role").distinct()
+    f = films.select(F.col("id").alias("fid"), "title", F.col("rating").alias("imdb_rating"))
+    films_of = links.join(f, links["filmwork_id"] == f["fid"], "inner").withColumnRenamed("fid", "id")
+    agg = aggregate_distinct_objects(films_of, ["person_id"], ["id", "title", "imdb_rating", "role"], "films")
     j = attach_aggregate(people.select("id", "full_name"), agg, agg_key="person_id")
     return j.select("id", F.col("full_name").alias("fullname"), null_if_empty(F.col("films")).alias("film_ids"))
