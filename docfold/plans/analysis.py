@@ -13,7 +13,7 @@ term is very frequent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold import schemas
@@ -119,11 +119,17 @@ def documents_text_postings(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- document postings --------------------------------------------------------------
 
+def _tagged(field: str, element, value) -> Column:
+    return F.struct(F.lit(field).alias("field"), element.cast("int").alias("element"), value.alias("text"))
+
+
 def field_values(docs: DataFrame, schema, key: str = "id") -> DataFrame:
     """Every analyzed text value of the documents: (doc_id, field, element, text).
 
     Single-valued fields have element 0; list elements and nested objects
-    carry their 0-based index in the document's list.
+    carry their 0-based index in the document's list.  All values of a
+    document are gathered into one array and exploded once, so the
+    documents are read in a single pass.
     """
     parts = []
     for f in schema.fields:
@@ -131,21 +137,23 @@ def field_values(docs: DataFrame, schema, key: str = "id") -> DataFrame:
         inner = schemas.element_struct(f)
         if kind in ("text", "text+raw") and inner is None:
             if f.dataType.typeName() == "array":
-                parts.append(docs.select(F.col(key).alias("doc_id"), F.lit(f.name).alias("field"),
-                                         F.posexplode(f.name).alias("element", "text")))
+                parts.append(F.transform(F.col(f.name), _index_values(f.name, None)))
             else:
-                parts.append(docs.select(F.col(key).alias("doc_id"), F.lit(f.name).alias("field"),
-                                         F.lit(0).alias("element"), F.col(f.name).alias("text")))
+                parts.append(F.array(_tagged(f.name, F.lit(0), F.col(f.name))))
         elif inner is not None:
             for g in inner.fields:
                 if g.metadata.get("kind") == "text":
-                    parts.append(docs.select(F.col(key).alias("doc_id"), F.lit(f"{f.name}.{g.name}").alias("field"),
-                                             F.posexplode(f.name).alias("element", "__o"))
-                                 .select("doc_id", "field", "element", F.col(f"__o.{g.name}").alias("text")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("text").isNotNull()).withColumn("element", F.col("element").cast("int"))
+                    parts.append(F.transform(F.col(f.name), _index_values(f"{f.name}.{g.name}", g.name)))
+    values = F.flatten(F.array(*[F.coalesce(p, F.array().cast(_VALUES_TYPE)) for p in parts]))
+    out = docs.select(F.col(key).alias("doc_id"), F.explode(values).alias("__v"))
+    return out.select("doc_id", "__v.field", "__v.element", "__v.text").where(F.col("text").isNotNull())
+
+
+_VALUES_TYPE = "array<struct<field:string,element:int,text:string>>"
+
+
+def _index_values(field: str, inner: str | None):
+    return lambda x, i: _tagged(field, i, x if inner is None else x[inner])
 
 
 def text_postings(docs: DataFrame, schema, key: str = "id") -> DataFrame:
@@ -180,30 +188,42 @@ def term_document_frequency(spark: SparkSession, root: str) -> DataFrame:
 # ---- exact values and nested children -------------------------------------------------
 
 def exact_value_index(docs: DataFrame, schema, index_name: str, key: str = "id") -> DataFrame:
-    """Distinct (index_name, doc_id, field, value, number) entries of the keyword and float fields."""
+    """Distinct (index_name, doc_id, field, value, number) entries of the keyword and float fields.
+
+    All entries of a document are gathered into one array and exploded
+    once, so the documents are read in a single pass.
+    """
+    def entry(field: str, value, number) -> Column:
+        return F.struct(F.lit(field).alias("field"), value.cast("string").alias("value"),
+                        number.cast("float").alias("number"))
+    none = F.lit(None)
     parts = []
-    base = [F.lit(index_name).alias("index_name"), F.col(key).alias("doc_id")]
     for f in schema.fields:
         kind = f.metadata.get("kind")
         if kind == "keyword":
             if f.dataType.typeName() == "array":
-                parts.append(docs.select(*base, F.lit(f.name).alias("field"), F.explode(f.name).alias("value"),
-                                         F.lit(None).cast("float").alias("number")))
+                parts.append(F.transform(F.col(f.name), _keyword_entry(f.name)))
             else:
-                parts.append(docs.select(*base, F.lit(f.name).alias("field"), F.col(f.name).alias("value"),
-                                         F.lit(None).cast("float").alias("number")))
+                parts.append(F.array(entry(f.name, F.col(f.name), none)))
         elif kind == "text+raw":
-            parts.append(docs.select(*base, F.lit(f"{f.name}.raw").alias("field"), F.col(f.name).alias("value"),
-                                     F.lit(None).cast("float").alias("number")))
+            parts.append(F.array(entry(f"{f.name}.raw", F.col(f.name), none)))
         elif kind == "float":
-            parts.append(docs.select(*base, F.lit(f.name).alias("field"), F.lit(None).cast("string").alias("value"),
-                                     F.col(f.name).cast("float").alias("number")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+            parts.append(F.array(entry(f.name, none, F.col(f.name))))
+    entries = F.flatten(F.array(*[F.coalesce(p, F.array().cast(_ENTRY_TYPE)) for p in parts]))
+    out = docs.select(F.lit(index_name).alias("index_name"), F.col(key).alias("doc_id"),
+                      F.explode(entries).alias("__e"))
+    out = out.select("index_name", "doc_id", "__e.field", "__e.value", "__e.number")
     return out.where(F.col("value").isNotNull() | F.col("number").isNotNull()).distinct()
 
 
+_ENTRY_TYPE = "array<struct<field:string,value:string,number:float>>"
+
+
+def _keyword_entry(field: str):
+    return lambda x: F.struct(F.lit(field).alias("field"), x.cast("string").alias("value"),
+                              F.lit(None).cast("float").alias("number"))
+
+
 def keyword_index_all(spark: SparkSession, root: str) -> DataFrame:
     """Exact-value index entries of all three indices."""
     m = exact_value_index(C.movies_full_build(spark, root), schemas.MOVIE, "movies")

@@ -193,14 +193,15 @@ def stale_embeds_after_film_change(spark: SparkSession, root: str) -> DataFrame:
 # ---- flat forms of nested children ------------------------------------------
 
 def movie_nested_credits(spark: SparkSession, root: str) -> DataFrame:
-    """One row per actor and writer object of each valid movie document."""
+    """One row per actor and writer object of each valid movie document (one pass over the documents)."""
     docs = movies_full_build(spark, root)
-    parts = []
-    for path in ("actors", "writers"):
-        parts.append(docs.select(F.col("id").alias("doc_id"), F.lit(path).alias("path"),
-                                 F.posexplode(path).alias("ordinal", "c"))
-                     .select("doc_id", "path", "ordinal", "c.id", "c.name"))
-    return parts[0].unionByName(parts[1])
+
+    def tagged(path: str):
+        return F.coalesce(F.transform(F.col(path), lambda x, i: F.struct(
+            F.lit(path).alias("path"), i.alias("ordinal"), x["id"].alias("id"), x["name"].alias("name"))),
+            F.array().cast("array<struct<path:string,ordinal:int,id:string,name:string>>"))
+    out = docs.select(F.col("id").alias("doc_id"), F.explode(F.concat(tagged("actors"), tagged("writers"))).alias("c"))
+    return out.select("doc_id", "c.path", "c.ordinal", "c.id", "c.name")
 
 
 def legacy_genre_split(spark: SparkSession, root: str) -> DataFrame:
@@ -210,12 +211,13 @@ def legacy_genre_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def legacy_credit_unpack(spark: SparkSession, root: str) -> DataFrame:
-    """The legacy packed credit strings parsed back into (person_id, name) per piece."""
+    """The legacy packed credit strings parsed back into (person_id, name) per piece (one pass over the rows)."""
     rows = movie_source_rows(spark, root)
-    parts = []
-    for path in ("actors", "writers"):
-        p = rows.select("id", F.lit(path).alias("path"), F.posexplode(split_list(F.col(path))).alias("ordinal", "piece"))
-        fields = F.split(F.col("piece"), ",", -1)
-        parts.append(p.select("id", "path", "ordinal", F.get(fields, 0).alias("person_id"),
-                              F.get(fields, 1).alias("name")))
-    return parts[0].unionByName(parts[1])
+
+    def pieces(path: str):
+        return F.coalesce(F.transform(split_list(F.col(path)), lambda x, i: F.struct(
+            F.lit(path).alias("path"), i.alias("ordinal"), x.alias("piece"))),
+            F.array().cast("array<struct<path:string,ordinal:int,piece:string>>"))
+    p = rows.select("id", F.explode(F.concat(pieces("actors"), pieces("writers"))).alias("p"))
+    fields = F.split(F.col("p.piece"), ",", -1)
+    return p.select("id", "p.path", "p.ordinal", F.get(fields, 0).alias("person_id"), F.get(fields, 1).alias("name"))
