@@ -92,3 +92,29 @@ def test_conform_typed(spark):
     assert rows["g1"].rating == 7.5 and rows["g1"].cast_errors == []
     assert rows["g2"].rating is None and rows["g2"].cast_errors == ["bad_type:rating"]
     assert "budget" not in conform_documents(df, schema).columns
+
+
+def test_pivot_and_expand(spark):
+    from docfold.operators.links import expand_links, pivot_roles
+    credits = spark.createDataFrame([("f1", "actor", "Ann"), ("f1", "director", "Cy"), ("f1", "producer", "X"),
+                                     ("f2", "actor", "Bo")], "filmwork_id string, role string, name string")
+    p = {r.filmwork_id: r for r in pivot_roles(credits, "filmwork_id", "role", ["actor", "director"],
+                                               {"names": F.col("name")}).collect()}
+    assert p["f1"].actor_names == ["Ann"] and p["f1"].director_names == ["Cy"] and p["f2"].director_names == []
+    roots = spark.createDataFrame([("g1",), ("g2",)], "id string")
+    links = spark.createDataFrame([("g1", "f1"), ("g1", "f9")], "genre_id string, filmwork_id string")
+    films = spark.createDataFrame([("f1", "T")], "id string, title string")
+    rows = {(r.id, r.filmwork_id, r.film_title) for r in expand_links(roots, links, films, "genre_id", "filmwork_id")
+            .collect()}
+    assert rows == {("g1", "f1", "T"), ("g1", "f9", None), ("g2", None, None)}
+
+
+def test_nested_children_and_objects(spark):
+    from docfold.functions.scalars import build_object
+    from docfold.plans.analysis import nested_children
+    docs = spark.createDataFrame([("m1", [("p1", "Ann"), ("p2", None)]), ("m2", None)],
+                                 "id string, actors array<struct<id:string,name:string>>")
+    rows = [(r.doc_id, r.ordinal, r.id, r.name) for r in nested_children(docs, "actors").orderBy("ordinal").collect()]
+    assert rows == [("m1", 0, "p1", "Ann"), ("m1", 1, "p2", None)]
+    obj = docs.select(build_object(id=F.col("id"), n=F.lit(None).cast("string")).alias("o")).collect()[0].o
+    assert obj.asDict() == {"id": "m1", "n": None}
