@@ -17,6 +17,8 @@ from docfold.plans import documents as D
 from docfold.sources.tables import Catalog
 
 PIPELINES = ("movies", "genre", "person")
+# A person credited on more than 1/HOT_SHARE of all links is joined on its own (see ``resolve_links``).
+HOT_SHARE = 1000
 
 
 # ---- documents -------------------------------------------------------------
@@ -25,7 +27,8 @@ def build_documents(spark: SparkSession, root: str, pipeline: str) -> DataFrame:
     """All documents of one index, before validation."""
     c = Catalog(spark, root)
     if pipeline == "movies":
-        return D.movie_documents(c.filmwork, c.genre, c.person, c.genre_filmwork, c.person_filmwork)
+        return D.movie_documents(c.filmwork, c.genre, c.person, c.genre_filmwork, c.person_filmwork,
+                                 split_hot=HOT_SHARE)
     if pipeline == "genre":
         return D.genre_documents(c.genre, c.genre_filmwork, c.filmwork)
     if pipeline == "person":
@@ -99,7 +102,7 @@ def credits_by_film_role(spark: SparkSession, root: str) -> DataFrame:
     links = c.person_filmwork.select("person_id", "filmwork_id", "role")
     links = links.join(c.filmwork.select(F.col("id").alias("fid")), F.col("filmwork_id") == F.col("fid"),
                        "left_semi")
-    j = resolve_links(links, c.person.select("id", "full_name"), "person_id")
+    j = resolve_links(links, c.person.select("id", "full_name"), "person_id", split_hot=HOT_SHARE)
     pair = F.struct(F.col("full_name").alias("name"), F.col("person_id").alias("id"))
     agg = j.groupBy("filmwork_id", "role").agg(sorted_list(F.collect_list(pair)).alias("m"),
                                                F.count(F.lit(1)).alias("credits"))

@@ -31,17 +31,19 @@ GENRE_TAG = "genre"  # kind of genre rows in the children union; credits carry o
 
 
 def movie_children(genres: DataFrame, people: DataFrame, genre_links: DataFrame,
-                   person_links: DataFrame) -> DataFrame:
+                   person_links: DataFrame, split_hot: int | None = None) -> DataFrame:
     """Genres and movie credits of each film as one tagged table.
 
     Columns: ``filmwork_id``, ``kind`` (the genre tag or the role), ``name``
     and ``pid`` (the person id, null for genres).  Links whose genre or person
     is missing are dropped by the inner joins; repeated links repeat.
+    ``split_hot`` joins the most credited people separately (see
+    ``resolve_links``).
     """
     g = resolve_links(genre_links.select("genre_id", "filmwork_id"), genres.select("id", "name"), "genre_id")
     g = g.select("filmwork_id", F.lit(GENRE_TAG).alias("kind"), "name", F.lit(None).cast("string").alias("pid"))
     c = filter_role(person_links.select("person_id", "filmwork_id", "role"), MOVIE_ROLES)
-    c = resolve_links(c, people.select("id", "full_name"), "person_id")
+    c = resolve_links(c, people.select("id", "full_name"), "person_id", split_hot=split_hot)
     c = c.select("filmwork_id", F.col("role").alias("kind"), F.col("full_name").alias("name"),
                  F.col("person_id").alias("pid"))
     return g.unionByName(c)
@@ -59,9 +61,9 @@ def aggregate_movie_children(children: DataFrame) -> DataFrame:
 
 
 def movie_documents(films: DataFrame, genres: DataFrame, people: DataFrame, genre_links: DataFrame,
-                    person_links: DataFrame) -> DataFrame:
+                    person_links: DataFrame, split_hot: int | None = None) -> DataFrame:
     """One movie document per film row (see ``docfold.schemas.MOVIE``)."""
-    agg = aggregate_movie_children(movie_children(genres, people, genre_links, person_links))
+    agg = aggregate_movie_children(movie_children(genres, people, genre_links, person_links, split_hot))
     root = films.select("id", "title", "description", "rating")
     j = attach_aggregate(root, agg)
     return j.select(

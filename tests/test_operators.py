@@ -118,3 +118,15 @@ def test_nested_children_and_objects(spark):
     assert rows == [("m1", 0, "p1", "Ann"), ("m1", 1, "p2", None)]
     obj = docs.select(build_object(id=F.col("id"), n=F.lit(None).cast("string")).alias("o")).collect()[0].o
     assert obj.asDict() == {"id": "m1", "n": None}
+
+
+def test_hot_key_split_matches_plain_join(spark):
+    from docfold.operators.links import hot_keys, resolve_links
+    # One made-up person holds most links; a dangling key and a null-free rest.
+    links = spark.createDataFrame([("hot", f"f{i}") for i in range(300)] + [("p1", "f1"), ("p2", "f2"), ("gone", "f3")],
+                                  "person_id string, filmwork_id string")
+    people = spark.createDataFrame([("hot", "H"), ("p1", "A"), ("p2", "B"), ("p3", "C")], "id string, full_name string")
+    assert hot_keys(links, "person_id", 10) == ["hot"]
+    plain = sorted(map(tuple, resolve_links(links, people, "person_id").collect()))
+    split = sorted(map(tuple, resolve_links(links, people, "person_id", split_hot=10).collect()))
+    assert plain == split and len(plain) == 302
