@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docfold import schemas
-from docfold.operators.cursor import (Cursor, advance_cursor, at_or_before_cursor, effective_cursor_rows,
+from docfold.operators.cursor import (Cursor, at_or_before_cursor, effective_cursor_rows,
                                       rank_within, read_cursor, running_sum, scan_changed)
 from docfold.operators.links import restrict_to
 from docfold.operators.validate import reject_rows, with_errors
@@ -186,14 +186,18 @@ def run_sync(spark: SparkSession, root: str, pipeline: str, store: str, page_siz
             changed = changed.orderBy("updated_at", "id").limit(page_size)
         # One stable batch: documents, rejects and cursor all describe these rows.
         changed = changed.checkpoint(eager=True)
-        if changed.isEmpty():
+        # One pass over the staged batch gives both its size and the cursor it advances to.
+        size_and_end = changed.agg(F.count(F.lit(1)).alias("n"),
+                                   F.max(F.struct(F.col("updated_at").alias("t"), F.col("id").alias("k"))).alias("m"))
+        stats = size_and_end.collect()[0]
+        if stats["n"] == 0:
             break
         tagged = with_errors(documents_for_roots(spark, root, pipeline, changed), schema).checkpoint(eager=True)
         counts = tagged.agg(F.count(F.when(F.size("errors") == 0, 1)).alias("ok"),
                             F.count(F.when(F.size("errors") > 0, 1)).alias("bad")).collect()[0]
         valid = tagged.where(F.size("errors") == 0).select(*[f.name for f in schema.fields])
         rejects = reject_rows(tagged, schema, pipeline)
-        new_cursor = advance_cursor(changed, cursor)
+        new_cursor = Cursor(stats["m"]["t"], stats["m"]["k"], "stored")
         rejects_path = f"{table.root}/rejects/{new_cursor.updated_at:%Y%m%dT%H%M%S%f}-{counts['bad']}"
         rejects.write.mode("overwrite").parquet(rejects_path)
         table.upsert(valid, {
