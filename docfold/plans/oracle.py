@@ -38,12 +38,13 @@ FLAT = {
     "reject_reasons_summary": "reject_reasons_summary",
 }
 
-# query name -> reference file; the results hold lists and nested objects.
+# query name -> reference file; the results hold lists, nested objects or 32-bit floats.
 NESTED = {
     "movies_full_build": "movie_documents",
     "genres_full_build": "genre_documents",
     "persons_full_build": "person_documents",
     "credits_by_film_role": "credits_by_film_role",
+    "keyword_index_all": "keyword_index_all",
 }
 
 
