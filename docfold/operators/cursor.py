@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docfold.session import ensure_checkpoint_dir
+
 EPOCH = dt.datetime(1970, 1, 1)
 
 
@@ -120,6 +122,7 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str], ran
     supplies the offsets.  The range-partitioned table is checkpointed first
     so the task assignment is fixed even if a task is retried.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     keys = [*group_cols, *order_cols]
     sorted_df = df.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys)
     sorted_df = sorted_df.withColumn("__part", F.spark_partition_id())
@@ -146,6 +149,7 @@ def running_sum(df: DataFrame, order_cols: list[str], weight: str, out: str, ind
     supplies the offsets, broadcast back to every task.  No step sorts the
     whole table in one task.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     s = df.repartitionByRange(*[F.col(c) for c in order_cols]).sortWithinPartitions(*order_cols)
     s = s.withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
     w = Window.partitionBy("__part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)

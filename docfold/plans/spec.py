@@ -22,7 +22,7 @@ from docfold import schemas
 from docfold.operators.cursor import Cursor, advance_cursor, read_cursor, scan_changed
 from docfold.operators.links import attach_aggregate, resolve_links, restrict_to
 from docfold.operators.validate import reject_rows, with_errors
-from docfold.session import work_dir
+from docfold.session import ensure_checkpoint_dir, work_dir
 from docfold.sources.store import KeyedTable
 from docfold.sources.tables import Catalog, read_table
 
@@ -42,6 +42,7 @@ class DocumentSpec:
 
 def sync_spec(spark: SparkSession, spec: DocumentSpec, root: str, store: str) -> dict:
     """One sync of a user-defined document kind into ``store``; returns its metrics."""
+    ensure_checkpoint_dir(spark)
     table = KeyedTable(spark, f"{store.rstrip('/')}/{spec.index}", spec.key)
     prev = table.latest_commit()
     if prev and prev.meta.get("cursor"):

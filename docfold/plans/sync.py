@@ -26,7 +26,7 @@ from docfold.operators.cursor import (Cursor, at_or_before_cursor, effective_cur
 from docfold.operators.links import restrict_to
 from docfold.operators.validate import reject_rows, with_errors
 from docfold.plans import documents as D
-from docfold.session import work_dir
+from docfold.session import ensure_checkpoint_dir, work_dir
 from docfold.sources.store import KeyedTable, upsert_documents
 from docfold.sources.tables import Catalog
 
@@ -173,6 +173,7 @@ def run_sync(spark: SparkSession, root: str, pipeline: str, store: str, page_siz
     force, so a rerun produces the same target.  With no pending root nothing
     is written.  ``page_size`` None takes the whole backlog as one batch.
     """
+    ensure_checkpoint_dir(spark)
     schema = schemas.DOCUMENT_SCHEMAS[pipeline]
     table = KeyedTable(spark, f"{store.rstrip('/')}/{pipeline}", "id")
     prev = table.latest_commit()
@@ -269,6 +270,7 @@ def timestamp_cursor_losses(spark: SparkSession, root: str, size: int = PAGE_SIZ
        doubles both the jump table and the set of known pages, so
        log2(pages) rounds of joins find every page.
     """
+    ensure_checkpoint_dir(spark)
     f = Catalog(spark, root).filmwork.where(F.col("updated_at").isNotNull())
     counts = f.groupBy("updated_at").agg(F.count(F.lit(1)).alias("c"))
     pts = running_sum(counts, ["updated_at"], "c", "S", "j")

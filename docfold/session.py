@@ -48,18 +48,29 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return jd.get() if jd.isDefined() else None
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run's tables, streaming checkpoints and exports.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder, set on the context if needed.
 
-    It lives under the cluster's checkpoint folder so that every executor sees
-    it and it survives the loss of any one machine.  In local mode, when no
-    checkpoint folder is configured, a new temporary folder is used instead.
+    The cluster's ``spark.checkpoint.dir`` is used when given; only in local
+    mode is a new temporary folder created when none is configured.
     """
     base = checkpoint_root(spark)
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="docfold-")
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run's tables, streaming checkpoints and exports.
+
+    It lives under the cluster's checkpoint folder so that every executor sees
+    it and it survives the loss of any one machine.  In local mode, when no
+    checkpoint folder is configured, a new temporary folder is used instead.
+    """
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/docfold/{purpose}-{uuid.uuid4().hex[:12]}"
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold.plans import feed
+from docfold.session import ensure_checkpoint_dir
 from docfold.sources.store import KeyedTable
 from docfold.streaming.changes import read_table_stream, run_stream
 
@@ -30,6 +31,7 @@ class FeedStreamLoad:
         done = self.quarantine.latest_commit()
         if done and int(done.meta.get("batch_id", -1)) >= batch_id:
             return
+        ensure_checkpoint_dir(self.spark)
         checked = feed.checked_feed(feed.parsed_feed(batch)).checkpoint(eager=True)
         newest = feed.newest_valid(checked)
         for index, table in self.indexes.items():
