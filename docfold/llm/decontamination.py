@@ -16,7 +16,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docfold.llm.rows import read_documents, stored, tag_rows, text_or_empty
+from docfold.llm.rows import read_documents, stored, tag_rows, text_or_empty, without_rows
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # applied after A-Z are lower-cased
 BLOCK_WORDS = 200_000  # benchmark words joined, and broadcast, at a time
@@ -122,7 +122,7 @@ def _covered(ranges: Column) -> Column:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` without the documents that repeat a benchmark window, all columns unchanged."""
     dropped = benchmark_hits(docs, benchmark, window).where("n_hit > 0").select("_row")
-    return tag_rows(docs).join(dropped, "_row", "left_anti").drop("_row")
+    return without_rows(docs, dropped)
 
 
 def read_benchmark(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfold.llm.rows import WHITE_SPACE, read_documents, saved, tag_rows, text_or_empty
+from docfold.llm.rows import WHITE_SPACE, read_documents, saved, tag_rows, text_or_empty, without_rows
 
 HEAVY = 1000  # digests settled by broadcast, at most
 COUNTERS = 16384  # counters of the summary
@@ -55,7 +55,7 @@ def _winners(keyed: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of every group of equal texts, all columns unchanged."""
     dropped = exact_groups(docs, id_col, text_col).where(~F.col("kept")).select("_row")
-    return tag_rows(docs).join(dropped, "_row", "left_anti").drop("_row")
+    return without_rows(docs, dropped)
 
 
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

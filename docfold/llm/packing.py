@@ -54,8 +54,11 @@ def pieces_of(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, id_col
     return texts.mapInArrow(convert, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
-def best_filling(room: int, counts: list[int], lengths: int) -> list[int]:
-    """Lengths, in decreasing order, that fill ``room`` with the least waste found; ``lengths`` has a bit for each left."""
+def best_filling(room: int, counts: list[int], lengths: int, enough: int) -> list[int]:
+    """Lengths, in decreasing order, that fill ``room`` but for a waste of ``enough``, or else the least waste found.
+
+    ``lengths`` has a bit for each length that is left.
+    """
     best, waste, steps = [], room, 0
 
     def fill(room: int, top: int, chosen: list[int]) -> None:
@@ -63,7 +66,7 @@ def best_filling(room: int, counts: list[int], lengths: int) -> list[int]:
         if room < waste:
             best, waste = list(chosen), room
         length = (lengths & ((1 << (min(room, top) + 1)) - 1)).bit_length() - 1
-        while length > 0 and waste and steps < STEPS:
+        while length > 0 and waste > enough and steps < STEPS:
             steps += 1
             left = counts[length]
             if left * length + _most_below(length, counts, lengths, room) <= room - waste:
@@ -88,7 +91,26 @@ def _most_below(length: int, counts: list[int], lengths: int, enough: int) -> in
 
 
 def packing_plan(histogram: dict[int, int], capacity: int = CAPACITY) -> np.ndarray:
-    """Rows ``(length, first rank, uses, first sequence, offset)``, sorted by length and rank.
+    """The best of several plans, from one without tolerated waste to plain best fit.
+
+    Filling sequences completely can use up short pieces that later sequences
+    need.  The search ends with the first plan that no other can beat.
+    """
+    bound = -(-sum(n * c for n, c in histogram.items()) // capacity)
+    best, fewest = None, None
+    for enough in (0, capacity // 512, capacity // 128, capacity // 32, capacity):
+        plan, sequences = plan_with(histogram, capacity, enough)
+        if fewest is None or sequences < fewest:
+            best, fewest = plan, sequences
+        if fewest <= bound:
+            break
+    return best
+
+
+def plan_with(histogram: dict[int, int], capacity: int, enough: int) -> tuple[np.ndarray, int]:
+    """A plan and its number of sequences.
+
+    Rows ``(length, first rank, uses, first sequence, offset)``, sorted by length and rank.
 
     Pieces of a length take, from ``first rank`` on, ``uses`` places in each
     of the sequences that follow ``first sequence``, starting at ``offset``.
@@ -101,7 +123,7 @@ def packing_plan(histogram: dict[int, int], capacity: int = CAPACITY) -> np.ndar
         largest = lengths.bit_length() - 1
         counts[largest] -= 1
         left = lengths if counts[largest] else lengths & ~(1 << largest)
-        filling = [largest, *best_filling(capacity - largest, counts, left)]
+        filling = [largest, *best_filling(capacity - largest, counts, left, enough)]
         counts[largest] += 1
         uses = {n: filling.count(n) for n in filling}
         copies = min(counts[n] // k for n, k in uses.items())
@@ -114,7 +136,7 @@ def packing_plan(histogram: dict[int, int], capacity: int = CAPACITY) -> np.ndar
             if not counts[n]:
                 lengths &= ~(1 << n)
         sequence += copies
-    return np.array(sorted(plan), np.int64).reshape(-1, 5)
+    return np.array(sorted(plan), np.int64).reshape(-1, 5), sequence
 
 
 def pack(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, id_col: str = "doc_id",

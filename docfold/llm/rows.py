@@ -13,6 +13,7 @@ from docfold.session import ensure_checkpoint_dir, work_dir
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 NUMBERING_BUCKETS = 1024
+BROADCAST_ROWS = 1_000_000  # row numbers, eight megabytes
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -33,6 +34,18 @@ def tag_rows(docs: DataFrame, tag: str = "_row") -> DataFrame:
     return docs.withColumn(tag, F.monotonically_increasing_id())
 
 
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs``, a stored table, without the rows whose numbers ``dropped(_row)`` lists.
+
+    A list of up to ``BROADCAST_ROWS`` numbers goes to every task, so that the
+    texts stay where they are; a longer one is joined by a shuffle.
+    """
+    dropped = saved(dropped)
+    if dropped.count() <= BROADCAST_ROWS:
+        dropped = F.broadcast(dropped)
+    return tag_rows(docs).join(dropped, "_row", "left_anti").drop("_row")
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and go on from there."""
     ensure_checkpoint_dir(df.sparkSession)

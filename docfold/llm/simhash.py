@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold.llm.components import connected_components
-from docfold.llm.rows import read_documents, saved, slices, tag_rows, text_or_empty
+from docfold.llm.rows import read_documents, saved, slices, tag_rows, text_or_empty, without_rows
 
 SEED = 42
 BLOCKS = 6
@@ -145,7 +145,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          max_bits: int = 2) -> DataFrame:
     """``docs`` with one row of every component of near duplicates, all columns unchanged."""
     dropped = near_duplicates(docs, id_col, text_col, shingle_words, max_bits).where(~F.col("stays")).select("_row")
-    return tag_rows(docs).join(dropped, "_row", "left_anti").drop("_row")
+    return without_rows(docs, dropped)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfold.llm.rows import read_documents, saved, slices, tag_rows, text_or_empty
+from docfold.llm.rows import read_documents, saved, slices, tag_rows, text_or_empty, without_rows
 
 LABELLED_DOCUMENTS = 10_000  # texts used for fitting, at most about this many
 BEGINNINGS = range(4, 8)  # word beginnings of these lengths are candidates besides whole words and phrases of two words
@@ -171,7 +171,7 @@ def read_labels(spark: SparkSession, root: str) -> DataFrame:
 def drop_toxic(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``docs`` without those that score 0.5 or more, all columns unchanged."""
     dropped = toxicity_scores(docs, lexicon).where("score >= 0.5").select("_row")
-    return tag_rows(docs).join(dropped, "_row", "left_anti").drop("_row")
+    return without_rows(docs, dropped)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
