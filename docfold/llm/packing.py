@@ -59,7 +59,7 @@ def best_filling(room: int, counts: list[int], lengths: int, enough: int) -> lis
 
     ``lengths`` has a bit for each length that is left.
     """
-    best, waste, steps = [], room, 0
+    best, waste, steps = [], 1 << 30, 0
 
     def fill(room: int, top: int, chosen: list[int]) -> None:
         nonlocal best, waste, steps
