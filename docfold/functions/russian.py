@@ -76,7 +76,8 @@ P, R, P2 = "__rp", "__rr", "__rp2"
 def russian_stem(df: DataFrame, term: str, out: str) -> DataFrame:
     """Add column ``out`` holding the Snowball Russian stem of ``term``."""
     t = F.col(term)
-    pv = F.regexp_extract(t, f"^{_nv}*{_v}", 0)
+    # The part up to the first vowel never changes; a term without a vowel is all prefix.
+    pv = F.when(t.rlike(_v), F.regexp_extract(t, f"^{_nv}*{_v}", 0)).otherwise(t)
     r2_prefix = F.regexp_extract(t, f"^{_nv}*{_v}{_v}*{_nv}{_nv}*{_v}{_v}*{_nv}", 0)
     d = (df.withColumn(P, pv)
          .withColumn(R, F.expr(f"substring(`{term}`, length({P}) + 1)"))

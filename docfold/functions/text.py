@@ -40,9 +40,16 @@ _MID_LETTER = r"[:\x{00B7}\x{0387}\x{055F}\x{05F4}\x{2027}\x{FE13}\x{FE55}\x{FF1
 _MID_NUM_LET = r"[.\x{2018}\x{2019}\x{2024}\x{FE52}\x{FF07}\x{FF0E}]"
 _MID_NUM = r"[,;\x{037E}\x{0589}\x{060C}\x{060D}\x{066C}\x{07F8}\x{2044}\x{FE10}\x{FE14}\x{FE50}\x{FE54}\x{FF0C}\x{FF1B}]"
 _SINGLE = r"[\p{IsIdeographic}\p{IsHiragana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
-_EMOJI = (r"[\x{00A9}\x{00AE}\x{203C}\x{2049}\x{2122}\x{2139}\x{2194}-\x{21AA}\x{231A}-\x{23FF}\x{24C2}"
-          r"\x{25AA}-\x{27BF}\x{2934}\x{2935}\x{2B05}-\x{2BFF}\x{3030}\x{303D}\x{3297}\x{3299}"
-          r"\x{1F000}-\x{1F1E5}\x{1F200}-\x{1FAFF}]")
+# Code points with the Unicode property Emoji, except digits, # and *; other symbols separate words.
+_EMOJI_RANGES = (
+    "00A9 00AE 203C 2049 2122 2139 2194-2199 21A9-21AA 231A-231B 2328 23CF 23E9-23F3 23F8-23FA 24C2 25AA-25AB "
+    "25B6 25C0 25FB-25FE 2600-2604 260E 2611 2614-2615 2618 261D 2620 2622-2623 2626 262A 262E-262F 2638-263A "
+    "2640 2642 2648-2653 265F-2660 2663 2665-2666 2668 267B 267E-267F 2692-2697 2699 269B-269C 26A0-26A1 26A7 "
+    "26AA-26AB 26B0-26B1 26BD-26BE 26C4-26C5 26C8 26CE-26CF 26D1 26D3-26D4 26E9-26EA 26F0-26F5 26F7-26FA 26FD "
+    "2702 2705 2708-270D 270F 2712 2714 2716 271D 2721 2728 2733-2734 2744 2747 274C 274E 2753-2755 2757 "
+    "2763-2764 2795-2797 27A1 27B0 27BF 2934-2935 2B05-2B07 2B1B-2B1C 2B50 2B55 3030 303D 3297 3299 "
+    "1F000-1F1E5 1F200-1FAFF")
+_EMOJI = "[" + "".join("-".join(rf"\x{{{c}}}" for c in r.split("-")) for r in _EMOJI_RANGES.split()) + "]"
 _RI = r"[\x{1F1E6}-\x{1F1FF}]"
 
 # Runs of letters (or digits) with their combining marks are matched possessively, one class test per
@@ -53,7 +60,7 @@ _XNL_UNIT = rf"{_XNL}{_EXT}*"
 # A word holds at least one letter or digit; connector punctuation joins on either side.  A match never
 # starts right after connector punctuation (that position is inside a run already tried), which keeps
 # long runs of underscores linear.
-_WORD = rf"(?<!{_XNL})(?:{_XNL_UNIT})*+(?:{_LET_RUN}|{_DIG_RUN})(?:{_LET_RUN}|{_DIG_RUN}|{_XNL_UNIT})*"
+_WORD = rf"(?<!{_XNL})(?:{_XNL_UNIT})*+(?:{_LET_RUN}|{_DIG_RUN})(?:{_LET_RUN}|{_DIG_RUN}|{_XNL_UNIT})*+"
 # Kana, ideographs, South-East Asian letters and emoji all lie above U+00A8; the lookahead lets every
 # ASCII separator fail without testing those script properties.
 TOKEN_PATTERN = (

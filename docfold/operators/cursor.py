@@ -22,6 +22,11 @@ from docfold.session import ensure_checkpoint_dir
 EPOCH = dt.datetime(1970, 1, 1)
 
 
+def time_literal(t: dt.datetime) -> Column:
+    """``t`` as a constant without zone; going through text keeps the driver's own time zone out of it."""
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 @dataclass(frozen=True)
 class Cursor:
     updated_at: dt.datetime
@@ -37,12 +42,12 @@ def effective_cursor_rows(cursors: DataFrame, pipelines: list[str]) -> DataFrame
     """One row per pipeline: the stored cursor, or the epoch when none (or a null time) is stored."""
     spark = cursors.sparkSession
     names = spark.createDataFrame([(p,) for p in pipelines], "pipeline string")
-    stored = cursors.select(F.col("pipeline").alias("p"), F.col("updated_at").alias("t"), F.col("id").alias("k"))
+    stored = cursors.where(F.col("pipeline").isin(pipelines)).select(F.col("pipeline").alias("p"), F.col("updated_at").alias("t"), F.col("id").alias("k"))
     j = names.join(F.broadcast(stored), names["pipeline"] == stored["p"], "left")
     has = F.col("t").isNotNull()
     return j.select(
         "pipeline",
-        F.when(has, F.col("t")).otherwise(F.lit(EPOCH).cast("timestamp_ntz")).alias("cursor_updated_at"),
+        F.when(has, F.col("t")).otherwise(time_literal(EPOCH)).alias("cursor_updated_at"),
         F.when(has, F.col("k")).alias("cursor_id"),
         F.when(has, "stored").otherwise("epoch").alias("origin"))
 
@@ -56,7 +61,7 @@ def read_cursor(cursors: DataFrame, pipeline: str) -> Cursor:
 
 def after_cursor(cursor: Cursor, ts: str = "updated_at", key: str = "id") -> Column:
     """Rows with a non-null time strictly after the cursor: keyset comparison on (time, id)."""
-    t = F.lit(cursor.updated_at).cast("timestamp_ntz")
+    t = time_literal(cursor.updated_at)
     c = F.col(ts)
     if cursor.id is None:
         return c.isNotNull() & (c > t)
@@ -66,7 +71,7 @@ def after_cursor(cursor: Cursor, ts: str = "updated_at", key: str = "id") -> Col
 
 def at_or_before_cursor(cursor: Cursor, ts: str = "updated_at", key: str = "id") -> Column:
     """Rows with a non-null time at or before the cursor (the complement of ``after_cursor``)."""
-    t = F.lit(cursor.updated_at).cast("timestamp_ntz")
+    t = time_literal(cursor.updated_at)
     c = F.col(ts)
     if cursor.id is None:
         return c.isNotNull() & (c <= t)

@@ -158,7 +158,7 @@ def _index_values(field: str, inner: str | None):
 
 def text_postings(docs: DataFrame, schema, key: str = "id") -> DataFrame:
     """Positional postings of every analyzed field: (doc_id, field, term, tf, positions)."""
-    vals = spread(field_values(docs, schema, key))
+    vals = field_values(docs, schema, key)
     toks = vals.select("doc_id", "field", "element", F.posexplode(word_tokens(F.col("text"))).alias("pos", "token"))
     t = analyze_terms(toks)
     return t.groupBy("doc_id", "field", "term").agg(

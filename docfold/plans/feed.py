@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docfold import schemas
-from docfold.operators.partitioning import spread
 from docfold.operators.validate import missing_rules
 from docfold.sources.tables import Catalog
 
@@ -38,7 +37,9 @@ def _empty() -> Column:
 
 def parsed_feed(feed: DataFrame) -> DataFrame:
     """Distinct messages with their body parsed: adds ``v`` (variant) and ``is_object``."""
-    d = spread(feed.dropDuplicates(["feed_id"]))
+    # A repeated key in an object is legal JSON: the last value counts.
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    d = feed.dropDuplicates(["feed_id"])
     v = F.try_parse_json(F.col("body"))
     return d.withColumn("v", v).withColumn(
         "is_object", F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT"), F.lit(False)))

@@ -44,6 +44,7 @@ def sync_spec(spark: SparkSession, spec: DocumentSpec, root: str, store: str) ->
     """One sync of a user-defined document kind into ``store``; returns its metrics."""
     ensure_checkpoint_dir(spark)
     table = KeyedTable(spark, f"{store.rstrip('/')}/{spec.index}", spec.key)
+    rejected = KeyedTable(spark, f"{store.rstrip('/')}/{spec.index}_rejects", ["pipeline", "id"])
     prev = table.latest_commit()
     if prev and prev.meta.get("cursor"):
         cur = Cursor(dt.datetime.fromisoformat(prev.meta["cursor"]["updated_at"]), prev.meta["cursor"]["id"], "stored")
@@ -64,10 +65,9 @@ def sync_spec(spark: SparkSession, spec: DocumentSpec, root: str, store: str) ->
         n = tagged.agg(F.count(F.when(F.size("errors") == 0, 1)).alias("ok"),
                        F.count(F.when(F.size("errors") > 0, 1)).alias("bad")).collect()[0]
         new_cur = advance_cursor(changed, cur, spec.ts, spec.key)
-        rejects_path = f"{table.root}/rejects/{new_cur.updated_at:%Y%m%dT%H%M%S%f}-{n['bad']}"
-        bad.write.mode("overwrite").parquet(rejects_path)
+        rejected.upsert(bad, remove=changed.select(F.lit(spec.index).alias("pipeline"), F.col(spec.key).alias("id")))
         table.upsert(ok, {"cursor": {"updated_at": new_cur.updated_at.isoformat(), "id": new_cur.id},
-                          "rejects": rejects_path, "loaded": n["ok"], "rejected": n["bad"]}, schema=spec.schema)
+                          "loaded": n["ok"], "rejected": n["bad"]}, schema=spec.schema)
         totals["pending"] += n["ok"] + n["bad"]
         totals["loaded"] += n["ok"]
         totals["rejected"] += n["bad"]

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docfold import schemas
-from docfold.operators.cursor import (Cursor, at_or_before_cursor, effective_cursor_rows,
-                                      rank_within, read_cursor, running_sum, scan_changed)
+from docfold.operators.cursor import (EPOCH, Cursor, at_or_before_cursor, effective_cursor_rows,
+                                      rank_within, read_cursor, running_sum, scan_changed, time_literal)
 from docfold.operators.links import restrict_to
 from docfold.operators.validate import reject_rows, with_errors
 from docfold.plans import documents as D
@@ -96,7 +96,7 @@ def missed_late_changes(spark: SparkSession, root: str) -> DataFrame:
     """Film changes that landed after the movies cursor had passed their version time."""
     c = Catalog(spark, root)
     cur = read_cursor(c.sync_cursors, "movies")
-    t = F.lit(cur.updated_at).cast("timestamp_ntz")
+    t = time_literal(cur.updated_at)
     ch = c.filmwork_changes.select("change_id", "id", "updated_at", "arrived_at").dropDuplicates(["change_id"])
     late = ch.where((F.col("arrived_at") > t) & at_or_before_cursor(cur))
     return late.select("change_id", "id", "updated_at", "arrived_at",
@@ -176,6 +176,7 @@ def run_sync(spark: SparkSession, root: str, pipeline: str, store: str, page_siz
     ensure_checkpoint_dir(spark)
     schema = schemas.DOCUMENT_SCHEMAS[pipeline]
     table = KeyedTable(spark, f"{store.rstrip('/')}/{pipeline}", "id")
+    rejected = KeyedTable(spark, f"{store.rstrip('/')}/{pipeline}_rejects", ["pipeline", "id"])
     prev = table.latest_commit()
     cursor = (_cursor_from_meta(prev.meta) if prev else None) or pipeline_cursor(spark, root, pipeline)
     start_cursor = cursor
@@ -199,11 +200,11 @@ def run_sync(spark: SparkSession, root: str, pipeline: str, store: str, page_siz
         valid = tagged.where(F.size("errors") == 0).select(*[f.name for f in schema.fields])
         rejects = reject_rows(tagged, schema, pipeline)
         new_cursor = Cursor(stats["m"]["t"], stats["m"]["k"], "stored")
-        rejects_path = f"{table.root}/rejects/{new_cursor.updated_at:%Y%m%dT%H%M%S%f}-{counts['bad']}"
-        rejects.write.mode("overwrite").parquet(rejects_path)
+        # Every root of the page first loses its old rejection, so a document that became valid is no longer listed.
+        rejected.upsert(rejects, remove=changed.select(F.lit(pipeline).alias("pipeline"), "id"))
         table.upsert(valid, {
             "cursor": {"updated_at": new_cursor.updated_at.isoformat(), "id": new_cursor.id},
-            "rejects": rejects_path, "loaded": counts["ok"], "rejected": counts["bad"]}, schema=schema)
+            "loaded": counts["ok"], "rejected": counts["bad"]}, schema=schema)
         totals["pending"] += counts["ok"] + counts["bad"]
         totals["loaded"] += counts["ok"]
         totals["rejected"] += counts["bad"]
@@ -220,14 +221,16 @@ METRICS_SCHEMA = ("pipeline string, pending bigint, loaded bigint, rejected bigi
                   "cursor_updated_at timestamp_ntz, cursor_id string")
 
 
-def run_round(spark: SparkSession, root: str, store: str) -> DataFrame:
+def run_round(spark: SparkSession, root: str, store: str, page_sizes: dict[str, int] | None = None) -> DataFrame:
     """One round of the service: movies, then genre, then person, each from its own cursor.
 
+    With ``page_sizes`` (by pipeline) progress is saved after every page, so a large first load can stop and resume.
+
     Returns the per-pipeline metrics, which are also written under ``store``.
     """
     rows = []
     for p in PIPELINES:
-        m = run_sync(spark, root, p, store)
+        m = run_sync(spark, root, p, store, (page_sizes or {}).get(p))
         rows.append((m["pipeline"], m["pending"], m["loaded"], m["rejected"], m["cursor_updated_at"], m["cursor_id"]))
     metrics = spark.createDataFrame(rows, METRICS_SCHEMA)
     path = f"{store.rstrip('/')}/_metrics/round-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
@@ -271,7 +274,7 @@ def timestamp_cursor_losses(spark: SparkSession, root: str, size: int = PAGE_SIZ
        log2(pages) rounds of joins find every page.
     """
     ensure_checkpoint_dir(spark)
-    f = Catalog(spark, root).filmwork.where(F.col("updated_at").isNotNull())
+    f = Catalog(spark, root).filmwork.where(F.col("updated_at") > time_literal(EPOCH))
     counts = f.groupBy("updated_at").agg(F.count(F.lit(1)).alias("c"))
     pts = running_sum(counts, ["updated_at"], "c", "S", "j")
     # The virtual start before every film: position 0, nothing counted yet.

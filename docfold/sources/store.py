@@ -25,10 +25,15 @@ import json
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+LEAST_BUCKETS = 64
+BUCKET_ROWS = 1_000_000
+
+
 class HadoopFS:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -49,15 +54,27 @@ class HadoopFS:
         return [s.getPath().getName() for s in self.fs.listStatus(self.path(p))]
 
     def create_exclusive(self, p: str, text: str) -> bool:
-        """Create ``p`` holding ``text``; False when it already exists."""
-        try:
-            out = self.fs.create(self.path(p), False)
-        except Exception:
-            return False
+        """Create ``p`` holding ``text``; False when it already exists.
+
+        The text goes to a temporary file first, so a crash never leaves ``p`` half written.
+        """
+        made = self.path(f"{p}.{uuid.uuid4().hex}.tmp")
+        out = self.fs.create(made, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        kind = getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(kind, 1)
+        options[0] = kind.NONE
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(made.toUri(), self._conf)
+        try:
+            context.rename(self.fs.makeQualified(made), self.fs.makeQualified(self.path(p)), options)
+        except Py4JJavaError as e:
+            self.fs.delete(made, False)
+            if "FileAlreadyExistsException" in e.java_exception.getClass().getName():
+                return False
+            raise
         return True
 
     def read_text(self, p: str) -> str:
@@ -88,7 +105,8 @@ class KeyedTable:
     # -- reading -----------------------------------------------------------
 
     def latest_commit(self) -> Commit | None:
-        names = sorted(n for n in self.fs.list_names(f"{self.root}/_log") if n.endswith(".json"))
+        names = sorted((n for n in self.fs.list_names(f"{self.root}/_log") if n.endswith(".json")),
+                       key=lambda n: int(n.split(".")[0]))
         if not names:
             return None
         d = json.loads(self.fs.read_text(f"{self.root}/_log/{names[-1]}"))
@@ -104,7 +122,7 @@ class KeyedTable:
 
     def _load(self, paths: list[str], schema=None) -> DataFrame | None:
         if not paths:
-            return None
+            return None if schema is None else self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -118,7 +136,7 @@ class KeyedTable:
         """The committed rows whose key appears in ``keys``, reading only the buckets those keys fall in."""
         c = self.latest_commit()
         if c is None:
-            return None
+            return self._load([], schema)
         paths = self._paths(c)
         if c.buckets is not None:
             n = int(c.meta.get("bucket_count", 64))
@@ -148,10 +166,11 @@ class KeyedTable:
         return self._write_log(version, data, buckets, meta)
 
     def upsert(self, batch: DataFrame, meta: dict | None = None, newest: list[str] | None = None,
-               remove: DataFrame | None = None, buckets: int = 64, schema=None) -> Commit:
+               remove: DataFrame | None = None, buckets: int | None = None, schema=None) -> Commit:
         """Merge ``batch`` into the table by key, rewriting only the buckets it touches.
 
-        Rows are placed in ``buckets`` hash buckets of the key; the commit
+        Rows are placed in ``buckets`` hash buckets of the key, by default as
+        many as the first batch needs; the commit
         maps each bucket to the folder holding its current rows.  Only the
         touched buckets (a list of at most ``buckets`` numbers, the one thing
         fetched to the driver) are read, merged and written again, so the
@@ -162,6 +181,8 @@ class KeyedTable:
         """
         prev = self.latest_commit()
         version = (prev.version if prev else 0) + 1
+        if buckets is None:
+            buckets = max(LEAST_BUCKETS, batch.count() // BUCKET_ROWS) if prev is None or prev.buckets is None else 0
         n = int(prev.meta.get("bucket_count", buckets)) if prev and prev.buckets is not None else buckets
         bucket_of = F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(n))
         keys = batch.select(*self.key)
@@ -180,9 +201,9 @@ class KeyedTable:
             kept = None if current is None else current.join(keys.distinct(), self.key, "left_anti")
             merged = batch if kept is None else kept.unionByName(batch)
         folder = self._new_folder(version)
-        # One writer per bucket keeps one file per bucket instead of one per task and bucket.
+        # Small buckets get one file each; large ones are split over several writers.
         out = merged.withColumn("__bucket", bucket_of)
-        out.repartition(len(touched) or 1, "__bucket").write.mode("errorifexists").partitionBy("__bucket") \
+        out.hint("rebalance", "__bucket").write.mode("errorifexists").partitionBy("__bucket") \
             .parquet(f"{self.root}/{folder}")
         written = {name.split("=", 1)[1] for name in self.fs.list_names(f"{self.root}/{folder}")
                    if name.startswith("__bucket=")}

@@ -69,7 +69,7 @@ ENGLISH = [("caresses", "caress"), ("ponies", "poni"), ("ties", "ti"), ("cats",
 RUSSIAN = [("старые", "стар"), ("книги", "книг"), ("фильмы", "фильм"), ("важнейшими", "важн"),
            ("бесконечности", "бесконечн"), ("разговаривавшими", "разговарива"), ("любовью", "любов"),
            ("проститься", "прост"), ("красивейший", "красив"), ("подлинность", "подлин"), ("играющий", "игра"),
-           ("денный", "ден"), ("hello", "hello"), ("2024", "2024")]
+           ("денный", "ден"), ("кль", "кль"), ("всь", "всь"), ("ь", "ь"), ("hello", "hello"), ("2024", "2024")]
 
 
 def test_porter(spark):
@@ -111,3 +111,10 @@ def test_postings_positions(spark):
     assert rows == {("title", "ship"): (1, [(0, 1)]), ("director", "ann"): (2, [(0, 0), (0, 2)]),
                     ("director", "lee"): (1, [(0, 1)]), ("actors_names", "ship"): (1, [(0, 0)]),
                     ("actors_names", "ahoi"): (1, [(0, 1)])}
+
+
+def test_long_runs_and_symbols(spark):
+    df = spark.createDataFrame([("a1" * 50_000,), ("● one ✓ two 🎬 ❤",)], "t string")
+    long, signs = [r.w for r in df.select(word_tokens(F.col("t")).alias("w")).collect()]
+    assert "".join(long) == "a1" * 50_000 and max(map(len, long)) == 255
+    assert signs == ["one", "two", "🎬", "❤"]

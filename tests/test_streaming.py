@@ -9,6 +9,8 @@ from docfold.operators.validate import with_errors
 from docfold.sources.store import KeyedTable
 from docfold.streaming import changes
 
+from fixture_tables import write_catalog
+
 
 def split_changes(spark, src_root, dst_root, parts=4):
     """Copy a catalog, with the change table stored as several files in a folder (arrival order kept)."""
@@ -109,3 +111,9 @@ def test_feed_stream_equals_batch(spark, sf001, tmp_dir):
     load.run()  # a restart finds nothing new
     cols = ["index_name", "id", "feed_id"]
     assert as_set(load.result(), cols) == as_set(feed.feed_documents_load(spark, sf001), cols)
+
+
+def test_an_empty_change_feed_gives_empty_results(spark, tmp_path):
+    root = write_catalog(spark, str(tmp_path / "catalog"), filmwork_changes=[])
+    assert changes.latest_film_versions(spark, root).count() == 0
+    assert changes.movies_continuous_sync(spark, root).count() == 0

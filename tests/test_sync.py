@@ -1,12 +1,13 @@
 """Cursor semantics and the sync job: paging, ties, replay, recovery and no-change runs."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from docfold.operators.cursor import Cursor, after_cursor, rank_within, running_sum
-from docfold.plans import catalog, sync
+from docfold.plans import catalog, jobs, sync
 from docfold.sources.store import KeyedTable
 
 from fixture_tables import SYNC_CURSORS, write_catalog
@@ -148,3 +149,47 @@ def test_cursor_filter_reaches_the_scan(spark, sf001):
     plan = sync.changed_roots_of(spark, sf001, "movies")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(updated_at), GreaterThanOrEqual(updated_at" in plan
     _ = F
+
+
+@pytest.mark.parametrize("page_size", [None, 2])
+def test_every_reject_is_kept(spark, tmp_path, page_size):
+    # Six films without genre share one timestamp, so pages end on equal times with equal counts.
+    films = [(f"x{k}", "No genre", None, 1.0, None, dt.datetime(2021, 1, 1)) for k in range(6)]
+    root = write_catalog(spark, str(tmp_path / "catalog"), filmwork=films)
+    m = sync.run_sync(spark, root, "movies", str(tmp_path / "store"), page_size=page_size)
+    rejects = KeyedTable(spark, str(tmp_path / "store/movies_rejects")).read()
+    assert m["rejected"] == 6 and {r.id for r in rejects.collect()} == {f[0] for f in films}
+
+
+def test_sync_goes_on_after_a_full_build(spark, root, tmp_path):
+    store = str(tmp_path / "store")
+    jobs.run_full_build(spark, root, "movies", store)
+    assert sync.run_sync(spark, root, "movies", store)["pending"] == 0
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo"])
+def test_cursors_ignore_the_time_zone_of_the_process(spark, root, monkeypatch, zone):
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        rows = sync.effective_cursors(spark, root).collect()
+        assert {r.cursor_updated_at for r in rows} == {dt.datetime(1970, 1, 1)}
+        films = spark.createDataFrame([("f1", "2021-01-01 00:00:00"), ("f2", "2021-01-01 01:00:00")], "id string, t string")
+        films = films.select("id", F.col("t").cast("timestamp_ntz").alias("updated_at"))
+        cursor = Cursor(dt.datetime(2021, 1, 1), "f1", "stored")
+        assert [r.id for r in films.where(after_cursor(cursor)).collect()] == ["f2"]
+    finally:
+        monkeypatch.delenv("TZ")
+        time.tzset()
+
+
+def test_commits_are_whole_and_ordered_as_numbers(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"))
+    rows = spark.createDataFrame([("a", 1)], "id string, v int")
+    table.commit(rows)
+    for version in (999_999, 1_000_000):
+        table._write_log(version, table.latest_commit().data, None, {})
+    assert table.latest_commit().version == 1_000_000
+    (tmp_path / "t/_log/1000001.json.cut.tmp").write_text("")  # left by a commit that broke off
+    assert table.commit(rows).version == 1_000_001
+    assert not table.fs.create_exclusive(f"{table.root}/_log/1000001.json", "{}")
