@@ -63,9 +63,9 @@ def best_filling(room: int, counts: list[int], lengths: int, enough: int) -> lis
 
     def fill(room: int, top: int, chosen: list[int]) -> None:
         nonlocal best, waste, steps
-        if room < waste:
-            best, waste = list(chosen), room
         length = (lengths & ((1 << (min(room, top) + 1)) - 1)).bit_length() - 1
+        if length <= 0 and room < waste:  # nothing more fits
+            best, waste = list(chosen), room
         while length > 0 and waste > enough and steps < STEPS:
             steps += 1
             left = counts[length]
