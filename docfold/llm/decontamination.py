@@ -16,7 +16,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docfold.llm.rows import read_documents, stored, tag_rows, text_or_empty, without_rows
+from docfold.llm.rows import read_documents, row_list, stored, tag_rows, text_or_empty, without_rows
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # applied after A-Z are lower-cased
 BLOCK_WORDS = 200_000  # benchmark words joined, and broadcast, at a time
@@ -54,7 +54,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_c
         anchors = stored(_anchors(part, sets, window), "anchors")
         rare = [r[0] for r in anchors.select("anchor").distinct().collect()]
         suspects = sets.where(F.expr(f"exists(shared, w -> {_is_one_of('w', rare)})")).select("_row")
-        found.append(_occurrences(texts.join(suspects, "_row"), anchors, rare, window))
+        found.append(_occurrences(texts.join(row_list(suspects), "_row", "left_semi"), anchors, rare, window))
     hits = found[0]
     for more in found[1:]:
         hits = hits.unionByName(more)

@@ -34,16 +34,19 @@ def tag_rows(docs: DataFrame, tag: str = "_row") -> DataFrame:
     return docs.withColumn(tag, F.monotonically_increasing_id())
 
 
-def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs``, a stored table, without the rows whose numbers ``dropped(_row)`` lists.
+def row_list(rows: DataFrame) -> DataFrame:
+    """The row numbers ``rows(_row)``, written once and ready to be joined with a stored table.
 
-    A list of up to ``BROADCAST_ROWS`` numbers goes to every task, so that the
-    texts stay where they are; a longer one is joined by a shuffle.
+    Up to ``BROADCAST_ROWS`` numbers go to every task, so that the texts stay
+    where they are; a longer list is joined by a shuffle.
     """
-    dropped = saved(dropped)
-    if dropped.count() <= BROADCAST_ROWS:
-        dropped = F.broadcast(dropped)
-    return tag_rows(docs).join(dropped, "_row", "left_anti").drop("_row")
+    rows = saved(rows)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs``, a stored table, without the rows whose numbers ``dropped(_row)`` lists."""
+    return tag_rows(docs).join(row_list(dropped), "_row", "left_anti").drop("_row")
 
 
 def saved(df: DataFrame) -> DataFrame:
