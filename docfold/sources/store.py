@@ -104,14 +104,22 @@ class KeyedTable:
 
     # -- reading -----------------------------------------------------------
 
-    def latest_commit(self) -> Commit | None:
-        names = sorted((n for n in self.fs.list_names(f"{self.root}/_log") if n.endswith(".json")),
-                       key=lambda n: int(n.split(".")[0]))
-        if not names:
-            return None
-        d = json.loads(self.fs.read_text(f"{self.root}/_log/{names[-1]}"))
+    def _versions(self) -> list[str]:
+        return sorted((n for n in self.fs.list_names(f"{self.root}/_log") if n.endswith(".json")),
+                      key=lambda n: int(n.split(".")[0]))
+
+    def _commit_named(self, name: str) -> Commit:
+        d = json.loads(self.fs.read_text(f"{self.root}/_log/{name}"))
         return Commit(int(d["version"]), d.get("data"), d.get("meta", {}), d.get("buckets"))
 
+    def latest_commit(self) -> Commit | None:
+        names = self._versions()
+        return self._commit_named(names[-1]) if names else None
+
+    def commits(self) -> list[Commit]:
+        """Every commit, oldest first."""
+        return [self._commit_named(n) for n in self._versions()]
+
     def _paths(self, c: Commit | None, buckets=None) -> list[str]:
         if c is None:
             return []
