@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfold.llm.rows import numbered, read_documents, saved, slices, tag_rows, text_or_empty
+from docfold.llm.rows import numbered, read_documents, saved, slices, text_or_empty
 from docfold.llm.tokens import WordEncoder, tokenizer_file
 
 CAPACITY = 4096
@@ -148,7 +148,7 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, id_col: str
     token.  Null and repeated ids are packed like any others.  No rows give no
     rows.  The driver sees one count per length, ``capacity`` numbers at most.
     """
-    pieces = tag_rows(saved(pieces_of(docs, vocabulary, capacity, id_col, text_col)))
+    pieces = saved(pieces_of(docs, vocabulary, capacity, id_col, text_col).withColumn("_row", F.monotonically_increasing_id()))
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = packing_plan(histogram, capacity)
     starts = (plan[:, 0] << RANK_BITS) + plan[:, 1]

@@ -13,7 +13,8 @@ from docfold.session import ensure_checkpoint_dir, work_dir
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 NUMBERING_BUCKETS = 1024
-BROADCAST_ROWS = 1_000_000  # row numbers, eight megabytes
+BROADCAST_ROWS = 1_000_000  # row marks, some tens of megabytes
+ROW_MARK = "struct<file:bigint,place:bigint>"  # the type of what ``tag_rows`` adds
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -25,19 +26,21 @@ def text_or_empty(column: str | Column) -> Column:
 
 
 def tag_rows(docs: DataFrame, tag: str = "_row") -> DataFrame:
-    """Give every row a unique number that a second read of the same stored table repeats.
+    """Give every row a unique mark that any later read of the same stored table repeats.
 
     Rows can then be matched with decisions taken about them although ids may
-    be null or repeated.  ``docs`` must be a stored table, not a shuffled
-    result, whose row order could differ when it is computed again.
+    be null or repeated.  The mark is the row's file, as a hash of its path,
+    and its place there, so it does not depend on how a scan is split.
+    ``docs`` must be a stored Parquet table, columns chosen and rows filtered at most.
     """
-    return docs.withColumn(tag, F.monotonically_increasing_id())
+    file = docs.metadataColumn("_metadata")
+    return docs.withColumn(tag, F.struct(F.xxhash64(file["file_path"]).alias("file"), file["row_index"].alias("place")))
 
 
 def row_list(rows: DataFrame) -> DataFrame:
-    """The row numbers ``rows(_row)``, written once and ready to be joined with a stored table.
+    """The row marks ``rows(_row)``, written once and ready to be joined with a stored table.
 
-    Up to ``BROADCAST_ROWS`` numbers go to every task, so that the texts stay
+    Up to ``BROADCAST_ROWS`` marks go to every task, so that the texts stay
     where they are; a longer list is joined by a shuffle.
     """
     rows = saved(rows)
@@ -45,8 +48,11 @@ def row_list(rows: DataFrame) -> DataFrame:
 
 
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs``, a stored table, without the rows whose numbers ``dropped(_row)`` lists."""
-    return tag_rows(docs).join(row_list(dropped), "_row", "left_anti").drop("_row")
+    """``docs``, a stored table, without the rows whose marks ``dropped(_row)`` lists."""
+    tag = "_row"
+    while tag in map(str.lower, docs.columns):
+        tag += "_"
+    return tag_rows(docs, tag).join(row_list(dropped.select(F.col("_row").alias(tag))), tag, "left_anti").drop(tag)
 
 
 def saved(df: DataFrame) -> DataFrame:

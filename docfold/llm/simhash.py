@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold.llm.components import connected_components
-from docfold.llm.rows import read_documents, saved, slices, tag_rows, text_or_empty, without_rows
+from docfold.llm.rows import ROW_MARK, read_documents, saved, slices, tag_rows, text_or_empty, without_rows
 
 SEED = 42
 BLOCKS = 6
@@ -54,7 +54,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
                                              ["_row", "doc_id", "fingerprint"])
 
     rows = tag_rows(docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text")))
-    return rows.mapInArrow(convert, f"_row long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, fingerprint long")
+    return rows.mapInArrow(convert, f"_row {ROW_MARK}, doc_id {rows.schema['doc_id'].dataType.simpleString()}, fingerprint long")
 
 
 def block_masks(max_bits: int) -> list[int]:

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docfold.llm.rows import read_documents, slices, tag_rows, text_or_empty
+from docfold.llm.rows import ROW_MARK, read_documents, slices, tag_rows, text_or_empty
 from docfold.llm.tokens import byte_encoder, tokenizer_file
 from docfold.session import work_dir
 
@@ -74,7 +74,7 @@ def sequences_of(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
 
     texts = tag_rows(docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text")))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(convert, f"_row long, doc_id {kind}, piece int, n_tokens int, ids binary")
+    return texts.mapInArrow(convert, f"_row {ROW_MARK}, doc_id {kind}, piece int, n_tokens int, ids binary")
 
 
 def write_training_order(docs: DataFrame, vocabulary: str, path: str, key: int = 1, id_col: str = "doc_id",

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfold.llm.rows import read_documents, saved, slices, tag_rows, text_or_empty, without_rows
+from docfold.llm.rows import ROW_MARK, read_documents, saved, slices, tag_rows, text_or_empty, without_rows
 
 LABELLED_DOCUMENTS = 10_000  # texts used for fitting, at most about this many
 BEGINNINGS = range(4, 8)  # word beginnings of these lengths are candidates besides whole words and phrases of two words
@@ -156,7 +156,7 @@ def toxicity_scores(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", t
 
     texts = tag_rows(docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text")))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(convert, f"_row long, doc_id {kind}, score double")
+    return texts.mapInArrow(convert, f"_row {ROW_MARK}, doc_id {kind}, score double")
 
 
 def held_out(id_col: str = "doc_id"):

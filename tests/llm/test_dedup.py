@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from docfold.llm.cuckoo import CuckooFilter
 from docfold.llm.exact_dedup import drop_copies, exact_groups
 from docfold.llm.line_dedup import LineIndex
+from docfold.llm.rows import saved, tag_rows, without_rows
 from docfold.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
 
 LONG = "a long sentence that goes on and on with many different words in it " * 300
@@ -68,3 +69,16 @@ def test_lines_come_back_when_their_owner_leaves(spark, stored_docs):
     gone = both.remove(spark.createDataFrame([(1,), (2,)], "id long"))
     assert texts(gone)[3] == "a SHARED line of text \nshort"
     assert LineIndex().add(first.where(F.lit(False))).clean(first.limit(0)).count() == 0
+
+
+def test_dropped_rows_do_not_depend_on_how_a_scan_is_split(spark, stored_docs):
+    docs = stored_docs([(k, f"text {k}") for k in range(3000)])
+    dropped = saved(tag_rows(docs.select("doc_id")).where("doc_id % 3 = 0").select("_row"))
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        left = without_rows(docs, dropped)
+        assert left.columns == docs.columns  # among them one that is called _row
+        assert sorted(r.doc_id for r in left.where("_row = 'own column'").collect()) == [k for k in range(3000) if k % 3]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
