@@ -20,6 +20,7 @@ from docfold.llm.rows import slices, text_or_empty
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("audio canvas datalist head iframe noscript object script style svg template textarea title video".split())
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 BLOCKS = SPACED | frozenset("address article aside body center dd details div dt fieldset figcaption footer form "
                             "header hr html legend li main nav option section summary tr".split())
@@ -51,7 +52,14 @@ class TreeBuilder(HTMLParser):
         self.root = Node("#root", {})
         self.open = [self.root]
 
+    def end_head(self) -> None:
+        """Content that may not stand in a head belongs to the body, although neither was marked."""
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         ended, walls = IMPLIED_ENDS.get(tag, ((), ()))
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in walls:
@@ -75,6 +83,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if SPACES.sub("", data):
+            self.end_head()
         self.open[-1].children.append(data)
 
 

@@ -57,3 +57,9 @@ def test_page_layout():
     assert visible_text(page) == ("Head\n\nOne boldtext\n\nTwo\nlines\n\n- a\n- b\n  - c\n\n1. x\n\n"
                                   "Name     N\nAl       12\nBarbara  3\n\n  a\n   b\n\n& end")
     assert visible_text("") == "" and visible_text("<div>" * 5000 + "deep") == "deep" and visible_text("<td>a</b><li>") == "a"
+
+
+def test_content_ends_a_head_that_is_left_open():
+    assert visible_text("<head><title>x</title><p>Hello") == "Hello"
+    assert visible_text("<html><head>\n<meta charset=utf-8><title>x</title>\nHello <b>you</b>") == "Hello you"
+    assert visible_text("<head><noscript><img alt=no></noscript><style>p {}</style><title>x</title></head><body>Hello") == "Hello"
