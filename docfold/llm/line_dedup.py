@@ -2,8 +2,8 @@
 
 The index has three tables.  *References* say which document holds which
 line.  *Counts* say how many documents hold a line and which one keeps it: the
-smallest id.  *Filters* hold a cuckoo filter of the lines for each shard of
-the key space.  When documents arrive, only lines that a filter may know are
+smallest id.  *Filters* hold a cuckoo filter for each shard of the
+lines that a batch brought in; each batch has as many shards as its size needs.  When documents arrive, only lines that a filter may know are
 looked up in the counts, and all others are new.  When documents leave, the
 counts of their lines are made again from the references that remain, and
 lines that nobody holds any more leave the filters, so a line that was dropped
@@ -18,14 +18,14 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold.llm.cuckoo import CuckooFilter
 from docfold.llm.rows import read_documents, slices, stored, text_or_empty
 
 LEAST_CODE_POINTS = 10
-SHARD_LINES = 500_000  # distinct lines in a shard, about
+SHARD_LINES = 500_000  # distinct lines in a shard, at most
 WHITE = b" \t\n\x0b\x0c\r"
 
 
@@ -57,25 +57,29 @@ def _numbers(keys: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(keys.to_pylist()), "<u8")[::2]
 
 
+def _shard(shards: int) -> Column:
+    return F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
+
+
 @dataclass(frozen=True)
 class LineIndex:
     """The lines of all documents added so far.  Every change gives a new index and leaves this one as it was."""
 
     references: DataFrame | None = None  # key, doc_id
     counts: DataFrame | None = None  # key, shard, n_docs, owner, version; the latest version of a key holds
-    filters: DataFrame | None = None  # shard, layer, cells
-    shards: int = 0
+    filters: DataFrame | None = None  # shard, shards (of its layer, a power of two), layer, cells
+    shards: int = 1  # the most that a layer has
     version: int = 0
 
     def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> "LineIndex":
         """The index with more documents, whose ids must be new.  An id that is repeated counts once for each row."""
         references = stored(line_references(docs, id_col, text_col), "line-references")
         lines = references.groupBy("key").agg(F.count(F.lit(1)).alias("n_docs"), F.min("doc_id").alias("owner"))
-        shards = self.shards or 1 + references.count() // SHARD_LINES
-        lines = stored(lines.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")), "new-lines")
+        shards = 1 << (references.count() // SHARD_LINES).bit_length()
+        lines = stored(lines.withColumn("shard", _shard(shards)), "new-lines")
         new = lines
         if self.filters is not None:
-            tested = stored(self._tested(lines), "tested-lines")
+            tested = stored(self._tested(lines, max(shards, self.shards)), "tested-lines")
             new = tested.where("not known").drop("known")
             old = self._latest(tested.where("known").select("key")).select("key", F.col("n_docs").alias("n"), F.col("owner").alias("o"))
             known = tested.where("known").join(old, "key", "left")
@@ -87,22 +91,29 @@ class LineIndex:
         counts = stored(lines.select("key", "shard", "n_docs", "owner", F.lit(version).alias("version")), "line-counts") \
             if self.filters is not None else lines.withColumn("version", F.lit(version))
         layer = stored(new.select("shard", "key").groupBy("shard").applyInArrow(
-            lambda t: pa.table({"shard": t["shard"][:1], "layer": pa.array([version], pa.int32()),
+            lambda t: pa.table({"shard": t["shard"][:1], "shards": pa.array([shards], pa.int32()), "layer": pa.array([version], pa.int32()),
                                 "cells": [CuckooFilter.of(_numbers(t["key"])).cells.tobytes()]}),
-            "shard int, layer int, cells binary"), "line-filters")
-        return LineIndex(_with(self.references, references), _with(self.counts, counts), _with(self.filters, layer), shards, version)
+            "shard int, shards int, layer int, cells binary"), "line-filters")
+        return LineIndex(_with(self.references, references), _with(self.counts, counts), _with(self.filters, layer),
+                         max(shards, self.shards), version)
 
-    def _tested(self, lines: DataFrame) -> DataFrame:
-        """``lines`` with a column ``known``: whether a filter of their shard may hold them."""
+    def _tested(self, lines: DataFrame, parts: int) -> DataFrame:
+        """``lines`` with a column ``known``: whether a filter may hold them.
+
+        Lines are dealt over ``parts``, a power of two that no layer's number of shards exceeds,
+        and a filter goes to every part that may have lines of its shard.
+        """
         def test(lines: pa.Table, filters: pa.Table) -> pa.Table:
             keys = _numbers(lines["key"])
             known = np.zeros(len(keys), bool)
             for cells in filters["cells"].to_pylist():
                 known |= CuckooFilter(np.frombuffer(cells, np.uint16)).holds(keys)
-            return lines.append_column("known", pa.array(known))
+            return lines.drop_columns("part").append_column("known", pa.array(known))
 
         kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lines.schema)
-        return lines.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInArrow(test, f"{kinds}, known boolean")
+        filters = self.filters.select(F.explode(F.sequence("shard", F.lit(parts - 1), "shards")).alias("part"), "cells")
+        return lines.withColumn("part", _shard(parts)).groupBy("part").cogroup(filters.groupBy("part")).applyInArrow(
+            test, f"{kinds}, known boolean")
 
     def _latest(self, keys: DataFrame | None = None) -> DataFrame:
         """The current counts, of all lines or of some."""
@@ -121,7 +132,7 @@ class LineIndex:
             F.count(F.lit(1)).alias("n_docs"), F.min("doc_id").alias("owner"))
         version = self.version + 1
         counts = stored(touched.join(left, "key", "left").select(
-            "key", F.pmod(F.xxhash64("key"), F.lit(self.shards)).cast("int").alias("shard"),
+            "key", _shard(self.shards).alias("shard"),
             F.coalesce("n_docs", F.lit(0).cast("long")).alias("n_docs"), "owner", F.lit(version).alias("version")), "line-counts")
 
         def forget(filters: pa.Table, lines: pa.Table) -> pa.Table:
@@ -132,7 +143,7 @@ class LineIndex:
                 layer.remove(keys[held])
                 keys = keys[~held]
                 cells.append(layer.cells.tobytes())
-            return filters.set_column(2, "cells", pa.array(cells, pa.binary()))
+            return filters.set_column(3, "cells", pa.array(cells, pa.binary()))
 
         # With several layers a mistaken hit could take another line's place, so only a single layer forgets lines;
         # otherwise they stay as hits that the counts refute.
@@ -140,7 +151,7 @@ class LineIndex:
         if self.version == 1:
             gone = counts.where("n_docs = 0").select("shard", "key")
             filters = stored(filters.groupBy("shard").cogroup(gone.groupBy("shard")).applyInArrow(
-                forget, "shard int, layer int, cells binary"), "line-filters")
+                forget, "shard int, shards int, layer int, cells binary"), "line-filters")
         return replace(self, references=references, counts=_with(self.counts, counts), filters=filters, version=version)
 
     def clean(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

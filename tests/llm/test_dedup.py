@@ -82,3 +82,14 @@ def test_dropped_rows_do_not_depend_on_how_a_scan_is_split(spark, stored_docs):
         assert sorted(r.doc_id for r in left.where("_row = 'own column'").collect()) == [k for k in range(3000) if k % 3]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
+def test_line_filters_grow_with_each_batch(stored_docs, monkeypatch):
+    monkeypatch.setattr("docfold.llm.line_dedup.SHARD_LINES", 50)
+    batches = [stored_docs([(k, f"the numbered line {k % 300}") for k in ids], f"batch{ids[0]}") for ids in (range(3), range(3, 303), range(303, 313))]
+    index = LineIndex()
+    for docs in batches:
+        index = index.add(docs)
+    assert [r["count"] for r in index.filters.groupBy("layer").count().orderBy("layer").collect()][:2] == [1, 8]
+    dropped = {r.doc_id for docs in batches for r in index.clean(docs).where("n_dropped = 1").collect()}
+    assert dropped == set(range(300, 313))
