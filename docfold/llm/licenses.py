@@ -1,82 +1,151 @@
-"""Find licence notices in documents by the Dice coefficient over word bigrams.
+"""Find licence notices and licence texts in documents by the Dice coefficient over word bigrams.
 
-Every line is compared with short licence templates after both are reduced to
-lower-case words.  A coefficient of ``t`` needs sizes within a factor of
-``t / (2 - t)`` of each other, so most lines are left out by their number of
-words alone, and of the rest each line meets only the templates of its size.
+Texts and templates are reduced to lower-case words.  Every run of as many
+words as a template has is compared with it, wherever lines break.  Most
+documents are left out beforehand, since they hold too few of a template's
+bigrams for any run to match.  In the others, each bigram counts for a range
+of runs, so running sums over these ranges give the coefficient of every run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import Counter
+from math import ceil
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docfold.llm.rows import read_documents, tag_rows, text_or_empty
+from docfold.llm.rows import read_documents, row_list, stored, tag_rows, text_or_empty
 
 LEAST_DICE = 0.8
-# Usual wordings of licence notices, by SPDX identifier.
+TEXTS = Path(__file__).parent / "licence_texts"  # full texts, named by SPDX identifier
+GNU_GRANT = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General Public "
+             "License as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version.")
+GNU_HEADER = GNU_GRANT + (" This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+                          "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0}General Public License "
+                          "for more details.")
+# Usual wordings of licence notices and file headers, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
-                   "This project is licensed under the Apache License, Version 2.0"],
+                   "This project is licensed under the Apache License, Version 2.0",
+                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
+                   "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by "
+                   "applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, "
+                   "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
+                   "governing permissions and limitations under the License."],
+    "AGPL-3.0": [GNU_HEADER.format("Affero ", 3), GNU_GRANT.format("Affero ", 3)],
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License"],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License",
                      "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License",
+                  "Creative Commons Attribution 4.0 International Public License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+                     "Creative Commons Attribution-NonCommercial 4.0 International Public License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3"],
-    "MIT": ["Released under the MIT License", "This project is licensed under the MIT License"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+                     "Creative Commons Attribution-ShareAlike 4.0 International Public License"],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2",
+                "Licensed under the GNU General Public License, version 2", GNU_HEADER.format("", 2), GNU_GRANT.format("", 2)],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
+                "Licensed under the GNU General Public License, version 3", GNU_HEADER.format("", 3), GNU_GRANT.format("", 3)],
+    "LGPL-2.1": [GNU_HEADER.format("Lesser ", "2.1"), GNU_GRANT.format("Lesser ", "2.1")],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3",
+                 "Licensed under the GNU Lesser General Public License, version 3", GNU_HEADER.format("Lesser ", 3), GNU_GRANT.format("Lesser ", 3)],
+    "MIT": ["Released under the MIT License", "Licensed under the MIT License", "This project is licensed under the MIT License"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
 }
 
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
+def usual_templates() -> dict[str, list[str]]:
+    """The wordings of ``TEMPLATES`` and the full licence texts."""
+    texts = {p.stem: [p.read_text(encoding="utf-8")] for p in sorted(TEXTS.glob("*.txt"))}
+    return {k: TEMPLATES.get(k, []) + texts.get(k, []) for k in sorted(TEMPLATES.keys() | texts.keys())}
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+
+
+def _pairs(words: str) -> Column:
+    """Pairs of neighbouring words, in order."""
+    following = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
+    return F.slice(F.zip_with(words, following, lambda a, b: F.concat_ws(" ", a, b)), 1, F.greatest(F.size(words) - 1, F.lit(0)))
 
 
-def _bigrams(words: Column) -> Column:
-    """Distinct pairs of neighbouring words; a single word counts as a pair with nothing."""
-    following = F.concat(F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), F.array(F.lit("")))
-    pairs = F.zip_with(words, following, lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(1))))
+def _is_one_of(name: str, pairs: list[str]) -> str:
+    """SQL that looks ``name`` up in a fixed set; words hold no quotes or backslashes."""
+    return f"{name} in ({', '.join(f'{chr(39)}{p}{chr(39)}' for p in pairs)})"
 
 
-def licence_notices(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, least: float = LEAST_DICE,
+def licence_notices(docs: DataFrame, templates: dict[str, list[str]] | None = None, least: float = LEAST_DICE,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: the licence notices in its text.
 
-    Columns: ``_row`` (see ``tag_rows``), ``doc_id``, ``n_notices`` (lines
-    that match), ``licences`` (their sorted identifiers, each once) and
-    ``best_dice`` (null without a match).  A line takes the template with the
-    highest coefficient, then the first identifier.  Null and empty texts have
-    no notices.
+    Columns: ``_row`` (see ``tag_rows``), ``doc_id``, ``n_notices`` (separate
+    passages that match), ``licences`` (their sorted identifiers, each once)
+    and ``best_dice`` (null without a match).  Of matches that overlap, the one
+    that shares the most bigrams, weighted by its coefficient, stands, then
+    the first identifier.  Null and empty texts have no notices.  Without
+    ``templates``, those of ``usual_templates`` are used.
     """
     spark = docs.sparkSession
-    listed = spark.createDataFrame([(k, t) for k, texts in templates.items() for t in texts], "licence string, wording string")
-    listed = [(r[0], r[1]) for r in listed.select("licence", _bigrams(_words(F.col("wording")))).collect()]
-    low, high = least / (2 - least), (2 - least) / least
-    longest = max(len(b) for _, b in listed) * high
-    rows = tag_rows(docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text")))
-    # A line has at least as many distinct pairs as distinct words less one, so long lines go before pairs are made.
-    lines = F.filter(F.transform(F.split("text", "\n"), _words),
-                     lambda w: (F.size(w) > 1) & (F.size(F.array_distinct(w)) <= longest + 1))
-    pairs = rows.select("_row", F.explode(F.transform(lines, _bigrams)).alias("pairs"))
-    size = F.size("pairs")
-    matches = [F.when(size.between(low * len(b), high * len(b)), F.struct(
-        (2 * F.size(F.array_intersect("pairs", F.array(*[F.lit(x) for x in b]))) / (size + len(b))).alias("dice"),
-        F.lit(-k).alias("place"), F.lit(name).alias("licence"))) for k, (name, b) in enumerate(sorted(listed))]
-    best = pairs.select("_row", F.greatest(*matches).alias("m")).where(F.col("m.dice") >= least)
-    found = best.groupBy("_row").agg(F.count(F.lit(1)).alias("n_notices"), F.array_sort(F.collect_set("m.licence")).alias("licences"),
-                                     F.max("m.dice").alias("best_dice"))
-    return rows.select("_row", "doc_id").join(found, "_row", "left").select(
-        "_row", "doc_id", F.coalesce("n_notices", F.lit(0).cast("long")).alias("n_notices"),
-        F.coalesce("licences", F.array().cast("array<string>")).alias("licences"), "best_dice")
+    given = [(k, t) for k, texts in (templates or usual_templates()).items() for t in texts]
+    listed = spark.createDataFrame(given, "licence string, wording string").select("licence", _words(F.col("wording")).alias("words"))
+    listed = [(r[0], Counter(r[1])) for r in listed.select("licence", _pairs("words")).collect()]
+    known = sorted({p for _, pairs in listed for p in pairs})
+    texts = tag_rows(docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))).select(
+        "_row", "doc_id", _words(F.col("text")).alias("words"))
+    shared = texts.select("_row", "doc_id", _pairs("words").alias("pairs")).select(
+        "_row", "doc_id", F.expr(f"array_distinct(filter(pairs, p -> {_is_one_of('p', known)}))").alias("shared"))
+    shared = stored(shared, "shared-bigrams")
+    # A run that matches lacks few of a template's bigrams, so its document has at least the others.
+    enough = [F.when(F.expr(f"size(filter(shared, p -> {_is_one_of('p', sorted(pairs))}))")
+                     >= len(pairs) - pairs.total() + ceil(least * pairs.total() - 1e-9), F.lit(k)) for k, (_, pairs) in enumerate(listed)]
+    suspects = stored(shared.where(F.size("shared") > 0).select("_row", F.explode(F.array_compact(F.array(*enough))).alias("k")), "suspects")
+    wanted = F.broadcast(spark.createDataFrame(
+        [(k, name, pairs.total(), p, n) for k, (name, pairs) in enumerate(listed) for p, n in pairs.items()],
+        "k int, licence string, size int, pair string, uses int"))
+    places = texts.join(row_list(suspects.select("_row").distinct()), "_row", "left_semi").select(
+        "_row", F.posexplode(_pairs("words")).alias("at", "pair"))
+    matches = _matches(places.join(wanted, "pair").join(suspects, ["_row", "k"], "left_semi"), least)
+    found = matches.groupBy("_row").agg(_separate(F.array_sort(F.collect_list("match"))).alias("m"))
+    return shared.select("_row", "doc_id").join(found, "_row", "left").select(
+        "_row", "doc_id", F.coalesce(F.size("m"), F.lit(0)).cast("long").alias("n_notices"),
+        F.coalesce(F.array_sort(F.array_distinct("m.licence")), F.array().cast("array<string>")).alias("licences"),
+        F.array_max("m.dice").alias("best_dice"))
+
+
+def _matches(places: DataFrame, least: float) -> DataFrame:
+    """The best runs for each template, from the places of its bigrams in texts."""
+    template = ["_row", "k", "licence", "size"]
+    # A bigram counts as often as the template has it: for runs that begin after its place so many uses ago.
+    uses = places.groupBy(*template, "pair", "uses").agg(F.array_sort(F.collect_list("at")).alias("all")).select(
+        *template, "uses", "all", F.posexplode("all").alias("n", "at"))
+    earlier = F.when(F.col("n") >= F.col("uses"), F.get("all", F.col("n") - F.col("uses")) + 1)
+    first = F.greatest(earlier, F.col("at") - F.col("size") + 1, F.lit(0))
+    steps = uses.select(*template, F.explode(F.array(F.struct(first.alias("start"), F.lit(1).alias("step")),
+                                                     F.struct((F.col("at") + 1).alias("start"), F.lit(-1).alias("step")))).alias("x"))
+    upto = Window.partitionBy(*template).orderBy("x.start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = steps.select(*template, F.col("x.start").alias("start"), F.sum("x.step").over(upto).alias("n"))
+    dice = F.col("n") / F.col("size")
+    # Separate runs begin at least a template's length apart, so one in each such stretch is enough.
+    return runs.where(dice >= least).groupBy(*template, F.floor(F.col("start") / F.col("size"))).agg(
+        F.min(F.struct((-F.col("n") * dice).alias("weight"), "licence", "start", (F.col("start") + F.col("size")).alias("end"),
+                       dice.alias("dice"))).alias("match"))
+
+
+def _separate(matches: Column) -> Column:
+    """Of sorted matches, those that overlap none before them that stands."""
+    def add(kept, x):
+        return F.when(F.exists(kept, lambda y: (x["start"] <= y["end"]) & (y["start"] <= x["end"])), kept).otherwise(
+            F.concat(kept, F.array(x)))
+    return F.aggregate(matches, F.slice(matches, 1, 0), add)
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with the licences that its lines name."""
+    """Every document with the licences that it names or holds."""
     return licence_notices(read_documents(spark, root)).drop("_row")

@@ -2,7 +2,7 @@
 
 from docfold.llm.decontamination import benchmark_hits, drop_contaminated
 from docfold.llm.html_text import visible_text
-from docfold.llm.licenses import licence_notices
+from docfold.llm.licenses import GNU_HEADER, licence_notices, usual_templates
 from docfold.llm.toxicity import fit_lexicon, fold, toxicity_scores
 
 
@@ -63,3 +63,14 @@ def test_content_ends_a_head_that_is_left_open():
     assert visible_text("<head><title>x</title><p>Hello") == "Hello"
     assert visible_text("<html><head>\n<meta charset=utf-8><title>x</title>\nHello <b>you</b>") == "Hello you"
     assert visible_text("<head><noscript><img alt=no></noscript><style>p {}</style><title>x</title></head><body>Hello") == "Hello"
+
+
+def test_licence_texts_headers_and_wrapped_notices(stored_docs):
+    full = {k: texts[-1] for k, texts in usual_templates().items() if len(texts[-1]) > 600}
+    rows = [(1, "the tool is licensed under the MIT License. See LICENSE for details."), (2, "Released under\n  the MIT\nLicense"),
+            (3, "This project is licensed under the Walnut License"), (4, "# " + GNU_HEADER.format("", 3).replace(" you ", "\n# you ")),
+            (5, "Released under the MIT License. " * 3), *((10 + k, f"before\n{text}\nafter") for k, text in enumerate(full.values()))]
+    got = {r.doc_id: (r.n_notices, r.licences) for r in licence_notices(stored_docs(rows)).collect()}
+    assert got == {1: (1, ["MIT"]), 2: (1, ["MIT"]), 3: (0, []), 4: (1, ["GPL-3.0"]), 5: (3, ["MIT"]),
+                   **{10 + k: (1, [name]) for k, name in enumerate(full)}}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0"} <= full.keys()
