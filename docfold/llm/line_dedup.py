@@ -66,7 +66,7 @@ class LineIndex:
     """The lines of all documents added so far.  Every change gives a new index and leaves this one as it was."""
 
     references: DataFrame | None = None  # key, doc_id
-    counts: DataFrame | None = None  # key, shard, n_docs, owner, version; the latest version of a key holds
+    counts: DataFrame | None = None  # key, shard and layer (its filter), n_docs, owner, version; the latest version of a key holds
     filters: DataFrame | None = None  # shard, shards (of its layer, a power of two), layer, cells
     shards: int = 1  # the most that a layer has
     version: int = 0
@@ -76,19 +76,21 @@ class LineIndex:
         references = stored(line_references(docs, id_col, text_col), "line-references")
         lines = references.groupBy("key").agg(F.count(F.lit(1)).alias("n_docs"), F.min("doc_id").alias("owner"))
         shards = 1 << (references.count() // SHARD_LINES).bit_length()
-        lines = stored(lines.withColumn("shard", _shard(shards)), "new-lines")
+        version = self.version + 1
+        lines = stored(lines.select("key", "n_docs", "owner", _shard(shards).alias("shard"), F.lit(version).alias("layer")), "new-lines")
         new = lines
         if self.filters is not None:
             tested = stored(self._tested(lines, max(shards, self.shards)), "tested-lines")
             new = tested.where("not known").drop("known")
-            old = self._latest(tested.where("known").select("key")).select("key", F.col("n_docs").alias("n"), F.col("owner").alias("o"))
+            old = self._latest(tested.where("known").select("key")).where("n_docs > 0").select(
+                "key", F.col("n_docs").alias("n"), F.col("owner").alias("o"), F.col("shard").alias("s"), F.col("layer").alias("l"))
             known = tested.where("known").join(old, "key", "left")
             # A line that the filter took for known by mistake has no count yet and is new as well.
             new = new.unionByName(known.where("n is null").select(*new.columns))
             lines = new.unionByName(known.where("n is not null").select(
-                "key", (F.col("n_docs") + F.col("n")).alias("n_docs"), F.least("owner", "o").alias("owner"), "shard"))
-        version = self.version + 1
-        counts = stored(lines.select("key", "shard", "n_docs", "owner", F.lit(version).alias("version")), "line-counts") \
+                "key", (F.col("n_docs") + F.col("n")).alias("n_docs"), F.least("owner", "o").alias("owner"),
+                F.col("s").alias("shard"), F.col("l").alias("layer")))
+        counts = stored(lines.select("key", "n_docs", "owner", "shard", "layer", F.lit(version).alias("version")), "line-counts") \
             if self.filters is not None else lines.withColumn("version", F.lit(version))
         layer = stored(new.select("shard", "key").groupBy("shard").applyInArrow(
             lambda t: pa.table({"shard": t["shard"][:1], "shards": pa.array([shards], pa.int32()), "layer": pa.array([version], pa.int32()),
@@ -120,7 +122,7 @@ class LineIndex:
         counts = self.counts if keys is None else self.counts.join(keys, "key", "left_semi")
         if self.version == 1:
             return counts
-        newest = F.max_by(F.struct("n_docs", "owner", "shard"), "version").alias("x")
+        newest = F.max_by(F.struct("n_docs", "owner", "shard", "layer"), "version").alias("x")
         return counts.groupBy("key").agg(newest).select("key", "x.*")
 
     def remove(self, ids: DataFrame) -> "LineIndex":
@@ -131,27 +133,19 @@ class LineIndex:
         left = references.join(touched, "key", "left_semi").groupBy("key").agg(
             F.count(F.lit(1)).alias("n_docs"), F.min("doc_id").alias("owner"))
         version = self.version + 1
-        counts = stored(touched.join(left, "key", "left").select(
-            "key", _shard(self.shards).alias("shard"),
-            F.coalesce("n_docs", F.lit(0).cast("long")).alias("n_docs"), "owner", F.lit(version).alias("version")), "line-counts")
+        filed = self._latest(touched).select("key", "shard", "layer")
+        counts = stored(filed.join(left, "key", "left").select(
+            "key", F.coalesce("n_docs", F.lit(0).cast("long")).alias("n_docs"), "owner", "shard", "layer",
+            F.lit(version).alias("version")), "line-counts")
 
         def forget(filters: pa.Table, lines: pa.Table) -> pa.Table:
-            keys, cells = _numbers(lines["key"]), []
-            for old in filters["cells"].to_pylist():
-                layer = CuckooFilter(np.frombuffer(old, np.uint16).copy())
-                held = layer.holds(keys)
-                layer.remove(keys[held])
-                keys = keys[~held]
-                cells.append(layer.cells.tobytes())
-            return filters.set_column(3, "cells", pa.array(cells, pa.binary()))
-
-        # With several layers a mistaken hit could take another line's place, so only a single layer forgets lines;
-        # otherwise they stay as hits that the counts refute.
-        filters = self.filters
-        if self.version == 1:
-            gone = counts.where("n_docs = 0").select("shard", "key")
-            filters = stored(filters.groupBy("shard").cogroup(gone.groupBy("shard")).applyInArrow(
-                forget, "shard int, shards int, layer int, cells binary"), "line-filters")
+            kept = CuckooFilter(np.frombuffer(filters["cells"][0].as_py(), np.uint16).copy())
+            kept.remove(_numbers(lines["key"]))
+            return filters.set_column(3, "cells", pa.array([kept.cells.tobytes()], pa.binary()))
+
+        gone = counts.where("n_docs = 0").select("shard", "layer", "key")
+        filters = stored(self.filters.groupBy("shard", "layer").cogroup(gone.groupBy("shard", "layer")).applyInArrow(
+            forget, "shard int, shards int, layer int, cells binary"), "line-filters")
         return replace(self, references=references, counts=_with(self.counts, counts), filters=filters, version=version)
 
     def clean(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

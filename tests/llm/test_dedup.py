@@ -93,3 +93,20 @@ def test_line_filters_grow_with_each_batch(stored_docs, monkeypatch):
     assert [r["count"] for r in index.filters.groupBy("layer").count().orderBy("layer").collect()][:2] == [1, 8]
     dropped = {r.doc_id for docs in batches for r in index.clean(docs).where("n_dropped = 1").collect()}
     assert dropped == set(range(300, 313))
+
+
+def test_lines_leave_the_filter_that_took_them_in(spark, stored_docs):
+    first, more = stored_docs([(1, "the first line of all"), (2, "a line to be shared")], "first"), stored_docs([(3, "a line to be shared\nthe last line of all")], "more")
+    index = LineIndex().add(first).add(more)
+
+    def held(index):
+        return {r.layer: int(np.count_nonzero(np.frombuffer(r.cells, np.uint16))) for r in index.filters.collect()}
+
+    assert held(index) == {1: 2, 2: 1}
+    index = index.remove(spark.createDataFrame([(3,)], "id long"))
+    assert held(index) == {1: 2, 2: 0}
+    index = index.remove(spark.createDataFrame([(2,)], "id long"))
+    assert held(index) == {1: 1, 2: 0}
+    again = index.add(more)
+    assert sum(held(again).values()) == 3
+    assert again.clean(more).first().n_dropped == 0
