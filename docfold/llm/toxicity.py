@@ -31,14 +31,15 @@ LEAST_WEIGHT = 4.0  # log-odds an entry must reach
 # Cyrillic and Greek letters that look like Latin ones.
 HOMOGLYPHS = str.maketrans("авекмнорстухіјѕԁɡοαεικνρτυχ", "abekmhopctyxijsdgoaeiknptux")
 IMITATIONS = str.maketrans("013457@$!", "oieastasi")
-BEFORE_LETTER = re.compile(r"[0-9@$!]+(?=[^\W\d_])")
+# Beside a letter; exclamation marks that end a word are punctuation.
+IN_WORD = re.compile(r"[0-9@$!]+(?=[^\W\d_])|(?<=[^\W\d_])[0-9@$!]*[0-9@$]")
 PUNCTUATION = {c: " " for c in range(192) if not chr(c).isalnum()}
 WIDE = HOMOGLYPHS | PUNCTUATION
 
 
 def fold(text: str) -> str:
     """Lower-case words, each between single spaces, with imitated letters restored."""
-    text = BEFORE_LETTER.sub(lambda m: m[0].translate(IMITATIONS), text.lower())
+    text = IN_WORD.sub(lambda m: m[0].replace("11", "ll").translate(IMITATIONS), text.lower())
     text = text.translate(PUNCTUATION if text.isascii() else WIDE)
     return f" {' '.join(text.split())} "
 

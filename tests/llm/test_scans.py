@@ -41,6 +41,7 @@ def test_toxicity_learns_words_and_sees_through_disguise(spark, stored_docs):
     assert min(scores[1], scores[2]) > 0.5 and max(scores[3], scores[4], scores[5]) < 0.5
     assert fit_lexicon(docs, labels.limit(0)).weights == {}
     assert fold("L0SER, yоu!") == " loser you "
+    assert fold("gra$$, ki11! on 11 may for $5, hell0!!") == " grass kill on 11 may for 5 hello "
 
 
 def test_licence_notices(stored_docs):
