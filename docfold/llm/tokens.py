@@ -29,8 +29,8 @@ class WordEncoder:
 
     The vocabulary marks the last character of a word.  Here one space follows
     every word instead, so that the faster byte-level encoder applies the same
-    merges.  Words with letters beyond the Latin ones go to the vocabulary's
-    own library.
+    merges.  Words with letters beyond the Latin ones, and texts that hold a
+    special token, go to the vocabulary's own library.
     """
 
     # Below code point 592: runs without letters or spaces, and what such a run holds.
@@ -42,9 +42,11 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.whole = Tokenizer.from_file(path)
-        self.whole.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
-            vocab = json.load(file)["model"]["vocab"]
+            content = json.load(file)
+        vocab = content["model"]["vocab"]
+        special = [re.escape(t["content"]) for t in content.get("added_tokens", [])]
+        self.special = re.compile("|".join(special) or "(?!)", re.IGNORECASE)
         letters = byte_letters()
         ranks = {}
         for token, rank in vocab.items():
@@ -55,6 +57,8 @@ class WordEncoder:
         self.codec = tiktoken.Encoding("words", pat_str=r"\S+ ", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
+        if self.special.search(text):
+            return self.whole.encode(text, add_special_tokens=False).ids
         if not self.wide.search(text):
             return self._plain(text)
         # Plain text and words with other letters take turns.

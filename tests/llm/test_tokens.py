@@ -15,8 +15,8 @@ from docfold.llm.tokens import WordEncoder, byte_encoder, tokenizer_file
 def test_word_encoder_equals_the_library():
     path = tokenizer_file("word_bpe_49k.json")
     whole, fast, rng = Tokenizer.from_file(path), WordEncoder(path), random.Random(2)
-    whole.encode_special_tokens = True
     letters = "abcxyzÉéßñΣςİK 's'll'd0123½²_\t\n\r\x1c\x85  ́あア😀</w><|endoftext|>.,!?ABCTHE"
+    letters = [*letters, "<|endoftext|>"]
     for _ in range(3000):
         text = "".join(rng.choices(letters, k=rng.randint(0, 60)))
         assert fast.encode(text) == whole.encode(text, add_special_tokens=False).ids, repr(text)
