@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from docfold.llm.rows import slices, text_or_empty
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio canvas datalist head iframe noscript object script style svg template textarea title video".split())
+UNSEEN = frozenset("audio canvas datalist head iframe noscript object script style template title video".split())
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 BLOCKS = SPACED | frozenset("address article aside body center dd details div dt fieldset figcaption footer form "
@@ -72,7 +72,9 @@ class TreeBuilder(HTMLParser):
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID and any(node.tag == "svg" for node in self.open):  # elsewhere the slash means nothing
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -152,17 +154,31 @@ def render(top: Node) -> str:
             if item.tag == "img" and item.attrs.get("alt"):
                 out.write(item.attrs["alt"], indent)
             below, number = [], 0
-            for child in item.children:
+            for child in drawn_texts(item) if item.tag == "svg" else item.children:
                 if isinstance(child, Node) and child.tag == "li" and not hidden(child):
                     number += 1
                     mark = f"{number}. " if item.tag == "ol" else "- "
                     below += [((mark,), indent), (child, indent + " " * len(mark))]
                 else:
                     below.append((child, indent))
-            stack += [(*x, kept or item.tag == "pre") for x in reversed(below)]
+            stack += [(*x, kept or item.tag in ("pre", "textarea")) for x in reversed(below)]
     return out.text()
 
 
+def drawn_texts(drawing: Node) -> list[Node]:
+    """The texts of an SVG drawing, each as a block of its own."""
+    found, stack = [], [drawing]
+    while stack:
+        node = stack.pop()
+        if node.tag in ("text", "foreignobject"):
+            block = Node("div", node.attrs)
+            block.children = [c for c in node.children if isinstance(c, str) or c.tag not in ("desc", "metadata")]
+            found.append(block)
+        elif node.tag in ("svg", "g", "a", "switch"):
+            stack += [c for c in reversed(node.children) if isinstance(c, Node) and not hidden(c)]
+    return found
+
+
 def table_lines(table: Node) -> list[str]:
     """Rows of a table with the cells padded to the width of their column; line breaks in cells become spaces."""
     rows, stack, lines = [], [table], []
@@ -185,7 +201,7 @@ def table_lines(table: Node) -> list[str]:
     for row in rows:
         for k, cell in enumerate(row):
             widths[k] = max(widths.get(k, 0), len(cell))
-    return lines + ["  ".join(c.ljust(min(widths[k], 40)) for k, c in enumerate(row)).rstrip() for row in rows if any(row)]
+    return lines + ["  ".join([*(c.ljust(widths[k]) for k, c in enumerate(row[:-1])), row[-1]]).rstrip() for row in rows if any(row)]
 
 
 def render_cell(cell: Node) -> str:

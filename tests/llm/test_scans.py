@@ -75,3 +75,11 @@ def test_licence_texts_headers_and_wrapped_notices(stored_docs):
     assert got == {1: (1, ["MIT"]), 2: (1, ["MIT"]), 3: (0, []), 4: (1, ["GPL-3.0"]), 5: (3, ["MIT"]),
                    **{10 + k: (1, [name]) for k, name in enumerate(full)}}
     assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0"} <= full.keys()
+
+
+def test_form_text_drawn_text_and_wide_columns():
+    assert visible_text("<p>Say:</p><textarea>two\n  lines</textarea>") == "Say:\n\ntwo\n  lines"
+    drawing = "<svg><title>no</title><defs><text>no</text></defs><path d=''/><g><text x=1>One <tspan>axis</tspan></text><text>Two</text></g></svg>"
+    assert visible_text(f"a{drawing}b<svg/>c") == "a\nOne axis\nTwo\nbc"
+    wide = "w" * 60
+    assert visible_text(f"<table><tr><td>{wide}<td>1<tr><td>a<td>2</table>") == f"{wide}  1\n{'a'.ljust(60)}  2"
