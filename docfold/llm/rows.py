@@ -87,6 +87,23 @@ def numbered(df: DataFrame, group: str, row: str, out: str, buckets: int = NUMBE
             .drop("_bucket", "_g", "_b", "_n", "_shift", "_place"))
 
 
+def running_totals(df: DataFrame, group: str, order: list[str], weight: Column) -> DataFrame:
+    """Add ``before``, the sum of ``weight`` over earlier rows of the group, and ``total``, the group's sum.
+
+    ``order`` must tell all rows of a group apart.  A group may hold most rows:
+    ranges of rows are summed on their own, and a table with one row for each
+    range and group shifts them.  ``group`` must not be null.
+    """
+    placed = saved(df.withColumn("_weight", weight.cast("long")).repartitionByRange(group, *order).withColumn("_part", F.spark_partition_id()))
+    upto = Window.partitionBy("_part", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = placed.groupBy("_part", group).agg(F.sum("_weight").alias("_sum")).withColumns({
+        "_shift": F.coalesce(F.sum("_sum").over(earlier), F.lit(0)), "total": F.sum("_sum").over(Window.partitionBy(group))})
+    return (placed.withColumn("_upto", F.sum("_weight").over(upto)).join(ranges, ["_part", group])
+            .withColumn("before", F.col("_shift") + F.col("_upto") - F.col("_weight"))
+            .drop("_part", "_weight", "_upto", "_sum", "_shift"))
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into short ones, so that Python holds few texts at a time."""
     for batch in batches:
