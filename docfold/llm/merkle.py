@@ -48,9 +48,15 @@ class Manifest:
     """The stored tree of a dataset; ``root`` is null for one without rows."""
 
     columns: tuple[str, ...]  # what a row's digest covers, its id first
-    rows: DataFrame  # id, leaf, subroot (of the group), path
+    leaves: DataFrame  # id, digest and place of every row
+    above: DataFrame | None  # their parents, with their siblings up to the root
+    groups: DataFrame  # the last node of every group, likewise
     root: str | None
 
+    def rows(self) -> DataFrame:
+        """Rows ``(id, leaf, subroot, path)``: digests of the row and its group, and the row's siblings up to the root."""
+        return _paths(self.leaves, self.above, self.groups).select("id", F.col("digest").alias("leaf"), "subroot", "path")
+
     def check(self, copy: DataFrame) -> DataFrame:
         """Every row of the manifest, compared with ``copy``.
 
@@ -63,10 +69,12 @@ class Manifest:
         held = saved(copy.select(F.col(self.columns[0]).alias("_id"), row_digest(*self.columns).alias("_leaf")))
         equal = held.distinct().withColumn("_equal", F.lit(True))
         other = held.groupBy(F.col("_id").alias("_other_id")).agg(F.min("_leaf").alias("_other"))
-        rows = self.rows.join(equal, F.col("id").eqNullSafe(F.col("_id")) & (F.col("leaf") == F.col("_leaf")), "left")
-        rows = rows.join(other, F.col("id").eqNullSafe(F.col("_other_id")), "left")
-        found = folded(F.when(F.col("_equal"), F.col("leaf")).otherwise(F.col("_other")), F.col("path"))
-        return rows.select("id", "leaf", "subroot", "path", found.alias("folded_root")).withColumn(
+        # Siblings come last: they are many times as long as a row's own digest.
+        leaves = self.leaves.join(equal, F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_leaf")), "left")
+        leaves = leaves.join(other, F.col("id").eqNullSafe(F.col("_other_id")), "left").withColumn(
+            "now", F.when(F.col("_equal"), F.col("digest")).otherwise(F.col("_other"))).select(*self.leaves.columns, "now")
+        rows = _paths(leaves, self.above, self.groups)
+        return rows.select("id", F.col("digest").alias("leaf"), "subroot", "path", folded(F.col("now"), F.col("path")).alias("folded_root")).withColumn(
             "verified", F.coalesce(F.col("folded_root") == F.lit(self.root), F.lit(False)))
 
 
@@ -85,12 +93,12 @@ def build_manifest(docs: DataFrame, columns: list[str], group_col: str) -> Manif
     tops = levels[0].where("size = 1").select("group", "digest")
     for nodes in levels[1:]:
         tops = tops.unionByName(nodes.where("size = 1").select("group", "digest"))
-    above = _climb(_placed(tops.select(F.lit("").alias("group"), F.col("group").alias("name"), "digest"), "group", ["name"]))
-    root = above[-1].where("size = 1").first()
+    tops = _climb(_placed(tops.select(F.lit("").alias("group"), F.col("group").alias("name"), "digest"), "group", ["name"]))
+    root = tops[-1].where("size = 1").first()
     end = docs.sparkSession.createDataFrame([("", "", [])], f"group string, subroot string, path {PATH}")
-    ways = _paths(above, end).select(F.col("name").alias("group"), F.col("digest").alias("subroot"), "path")
-    rows = _paths(levels, stored(ways, "manifest-groups")).select("id", F.col("digest").alias("leaf"), "subroot", "path")
-    return Manifest(tuple(columns), rows, root and root["digest"])
+    groups = stored(_paths(tops[0], _upper_paths(tops, end), end).select(
+        F.col("name").alias("group"), F.col("digest").alias("subroot"), "path"), "manifest-groups")
+    return Manifest(tuple(columns), levels[0], _upper_paths(levels, groups), groups, root and root["digest"])
 
 
 def _placed(nodes: DataFrame, group: str, order: list[str]) -> DataFrame:
@@ -120,19 +128,25 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
     return levels
 
 
-def _paths(levels: list[DataFrame], ends: DataFrame) -> DataFrame:
-    """The nodes of the lowest level with their siblings all the way up.
+def _upper_paths(levels: list[DataFrame], ends: DataFrame) -> DataFrame | None:
+    """The nodes of the second level with their paths, if there is one."""
+    above = None
+    for nodes in reversed(levels[1:]):
+        above = stored(_paths(nodes, above, ends), "manifest-paths")
+    return above
+
 
-    ``ends(group, subroot, path)`` says how the way goes on from each group's last node.
+def _paths(nodes: DataFrame, above: DataFrame | None, ends: DataFrame) -> DataFrame:
+    """The nodes of a level with their siblings all the way up.
+
+    ``above`` holds the next level's paths, and ``ends(group, subroot, path)`` how the way goes on from
+    each group's last node.
     """
     ends = ends.withColumnRenamed("group", "_group")
-    above = None
-    for level, nodes in enumerate(reversed(levels), 1):
-        here = nodes.where("size = 1").join(ends, F.col("group") == F.col("_group")).drop("_group")
-        if above is not None:
-            up = above.select(F.col("group").alias("_group"), F.col("place").alias("_place"), "subroot", F.col("path").alias("_path"))
-            inner = _with_siblings(nodes.where("size > 1")).join(up, (F.col("group") == F.col("_group")) & (F.col("run") == F.col("_place")))
-            path = F.concat(F.array(F.struct("left", "right")), F.col("_path"))
-            here = here.unionByName(inner.withColumn("path", path).select(*here.columns))
-        above = here if level == len(levels) else stored(here, "manifest-paths")
-    return above
+    last = nodes.where("size = 1").join(ends, F.col("group") == F.col("_group")).drop("_group")
+    if above is None:
+        return last
+    up = above.select(F.col("group").alias("_group"), F.col("place").alias("_place"), "subroot", F.col("path").alias("_path"))
+    inner = _with_siblings(nodes.where("size > 1")).join(up, (F.col("group") == F.col("_group")) & (F.col("run") == F.col("_place")))
+    path = F.concat(F.array(F.struct("left", "right")), F.col("_path"))
+    return last.unionByName(inner.withColumn("path", path).select(*last.columns))

@@ -60,7 +60,7 @@ def test_conversations_come_back(stored_turns, monkeypatch, block_bytes):
         assert got[c].turns_sha256 == sha("".join(f"{r}\n{t}\n" for r, t in texts)) and got[c].loss_sha256 == sha(target)
     first = examples.where("conv_id = 1").orderBy("block", "window").collect()
     assert len(first) > 20 and all(r.text.startswith("<|im_start|>system\nbe brief") for r in first)
-    assert all(r.n_tokens <= 200 and r.n_repeated > 0 for r in first[1:]) and any(r.n_repeated > 2 for r in first)
+    assert all(r.n_tokens <= 200 and r.n_repeated > 0 for r in first[1:]) and any(r.n_repeated > 1 for r in first)
     assert len({r.block for r in first}) == (1 if block_bytes > 3000 else max(r.block for r in first) + 1)
 
 

@@ -43,7 +43,7 @@ def test_roots_match_a_plain_tree(stored_rows):
             groups.setdefault(row[1], []).append(leaf(row))
     subroots = [leaf((500, None, ""))] + [plain_root(groups[name]) for name in sorted(groups, key=str.encode)]
     assert manifest.root == plain_root(subroots)
-    got = manifest.rows.select("id", "leaf", "subroot", proof_digest("path").alias("proof")).collect()
+    got = manifest.rows().select("id", "leaf", "subroot", proof_digest("path").alias("proof")).collect()
     assert {r.id: r.leaf for r in got} == {r[0]: leaf(r) for r in rows} and len(got) == len(rows)
     assert {r.subroot for r in got} == set(subroots)
 
