@@ -1,18 +1,23 @@
-"""Keyed Parquet tables with atomic, versioned commits.
+"""Keyed Parquet tables with atomic commits, for jobs that replace rows by key.
 
 Plain Parquet has no ``MERGE``.  A keyed table is therefore a folder of
 immutable data folders plus a commit log:
 
-    <root>/data/v000001-<id>/...          a full snapshot, or the buckets one upsert rewrote
-    <root>/_log/000001.json               written last; names the data (a snapshot, or one
-                                          folder per hash bucket of the key) and any metadata
+    <root>/data/v000001-<id>/...          the rows that one write added
+    <root>/_log/000001.json               written last; names the data in force and any metadata
                                           such as the sync cursor
 
+Most rows lie in hash buckets of the key.  A batch is first written as a page
+of its own and laid over the buckets when the table is read, so a small batch
+costs no more than its own rows.  Pages of a size are joined now and then, and
+once all pages hold a good part of the table, they are merged into the buckets
+that they touch.  The number of buckets doubles as the table grows; a bucket is
+split when it is written anyway.
+
 A commit file is created with create-if-absent, so a version is either
 fully committed or invisible.  A job that fails after writing data but
-before its commit leaves an orphan snapshot that no reader sees, and the
-rerun writes a fresh snapshot.  Because the cursor travels inside the same
-commit file as the snapshot it describes, the table version and the cursor
+before its commit leaves a folder that no reader sees.  Because the cursor
+travels inside the commit file, the rows and the cursor that describes them
 are committed together.
 
 All file access goes through the Hadoop ``FileSystem`` of the path, so the
@@ -23,15 +28,18 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-
-LEAST_BUCKETS = 64
-BUCKET_ROWS = 1_000_000
+BUCKET_ROWS = 1_000_000  # in a bucket, about, before their number doubles
+JOINED_PAGES = 16  # pages of a size that are joined into one
+MERGED_ROWS = 10_000  # pages with fewer rows are never merged into the buckets
+MERGED_SHARE = 0.1  # of the table that pages may hold
+GONE = T.StructField("__gone", T.BooleanType())  # marks the keys that a page removes
 
 
 class HadoopFS:
@@ -88,9 +96,11 @@ class HadoopFS:
 @dataclass
 class Commit:
     version: int
-    data: str | None
-    meta: dict
-    buckets: dict | None = None
+    meta: dict = field(default_factory=dict)
+    buckets: dict[str, list] = field(default_factory=dict)  # "count:number" to its folder and rows; hash % count is the number
+    pages: list[list] = field(default_factory=list)  # folder, rows and how often it was joined; oldest first
+    newest: list[str] | None = None  # columns that say which row of a key holds; without them the last one written does
+    buckets_in: int | None = None  # the commit that lists the buckets, if not this one
 
 
 class KeyedTable:
@@ -109,128 +119,156 @@ class KeyedTable:
                       key=lambda n: int(n.split(".")[0]))
 
     def _commit_named(self, name: str) -> Commit:
-        d = json.loads(self.fs.read_text(f"{self.root}/_log/{name}"))
-        return Commit(int(d["version"]), d.get("data"), d.get("meta", {}), d.get("buckets"))
+        return Commit(**json.loads(self.fs.read_text(f"{self.root}/_log/{name}")))
 
     def latest_commit(self) -> Commit | None:
         names = self._versions()
-        return self._commit_named(names[-1]) if names else None
+        if not names:
+            return None
+        last = self._commit_named(names[-1])
+        if last.buckets_in:
+            last.buckets = self._commit_named(f"{last.buckets_in:06d}.json").buckets
+        return last
 
     def commits(self) -> list[Commit]:
         """Every commit, oldest first."""
         return [self._commit_named(n) for n in self._versions()]
 
-    def _paths(self, c: Commit | None, buckets=None) -> list[str]:
-        if c is None:
-            return []
-        if c.buckets is not None:
-            wanted = c.buckets if buckets is None else {b: c.buckets[b] for b in buckets if b in c.buckets}
-            return [f"{self.root}/{p}" for p in wanted.values()]
-        return [f"{self.root}/{c.data}"] if c.data else []
-
-    def _load(self, paths: list[str], schema=None) -> DataFrame | None:
-        if not paths:
-            return None if schema is None else self.spark.createDataFrame([], schema)
-        reader = self.spark.read
+    def _load(self, folders: list[str], schema=None, page: bool = False) -> DataFrame | None:
+        if isinstance(schema, str):
+            schema = T.StructType.fromDDL(schema)
         if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
+            schema = T.StructType([*schema.fields, *[GONE] * page])
+        if not folders:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        rows = reader.parquet(*[f"{self.root}/{f}" for f in folders])
+        return rows if page else rows.drop(GONE.name)
 
     def read(self, schema=None) -> DataFrame | None:
         """The committed table, or None when nothing was committed yet."""
-        return self._load(self._paths(self.latest_commit()), schema)
+        c = self.latest_commit()
+        return self._load([], schema) if c is None else self._current(c, c.buckets.values(), schema)
 
     def read_keys(self, keys: DataFrame, schema=None) -> DataFrame | None:
         """The committed rows whose key appears in ``keys``, reading only the buckets those keys fall in."""
         c = self.latest_commit()
         if c is None:
             return self._load([], schema)
-        paths = self._paths(c)
-        if c.buckets is not None:
-            n = int(c.meta.get("bucket_count", 64))
-            b = F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(n))
-            touched = sorted(str(r[0]) for r in keys.select(*self.key).select(b.alias("b")).distinct().collect())
-            paths = self._paths(c, touched)
-        rows = self._load(paths, schema)
+        rows = self._current(c, [c.buckets[b] for b in self._touched(c.buckets, keys)], schema)
         return None if rows is None else rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
 
-    def read_or_empty(self, schema) -> DataFrame:
-        df = self.read(schema)
-        return df if df is not None else self.spark.createDataFrame([], schema)
+    def _current(self, c: Commit, buckets, schema) -> DataFrame | None:
+        below = self._load([folder for folder, _ in buckets], schema)
+        return self._laid_over(below, self._last_rows(c.pages, c.newest, schema), c.newest) if c.pages else below
+
+    def _last_rows(self, pages: list[list], newest: list[str] | None, schema=None) -> DataFrame:
+        """For each key in ``pages``, the rows that hold, removed keys included."""
+        parts = [self._load([folder], schema, page=True).withColumn("__turn", F.lit(turn)) for turn, (folder, *_) in enumerate(pages)]
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        if newest:
+            return upsert_newest(None, rows.drop("__turn"), self.key, newest)
+        last = F.max("__turn").over(Window.partitionBy(*self.key))
+        return (rows if len(pages) == 1 else rows.withColumn("__last", last).where("__turn = __last").drop("__last")).drop("__turn")
+
+    def _laid_over(self, below: DataFrame | None, rows: DataFrame, newest: list[str] | None) -> DataFrame:
+        """The rows ``below`` with those of ``_last_rows`` in place of their keys' rows."""
+        live = rows.where(f"not {GONE.name}").drop(GONE.name)
+        if below is None:
+            return live
+        keys = rows.select(*[F.col(k).alias(f"__{k}") for k in self.key]).distinct()
+        same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in self.key]
+        if newest:
+            live = upsert_newest(below.join(keys, same, "left_semi"), live, self.key, newest)
+        return below.join(keys, same, "left_anti").unionByName(live)
+
+    def _touched(self, buckets: dict[str, list], keys: DataFrame) -> list[str]:
+        """The buckets that may hold ``keys``: a list of names, the one thing fetched to the driver."""
+        counts = sorted({int(b.split(":")[0]) for b in buckets})
+        names = [F.concat(F.lit(f"{n}:"), self._bucket_of(n).cast("string")) for n in counts]
+        found = keys.select(F.explode(F.array(*names)).alias("b")).distinct().collect() if names else []
+        return sorted({r[0] for r in found} & buckets.keys())
+
+    def _bucket_of(self, count: int):
+        return F.pmod(F.xxhash64(*self.key), F.lit(count))
 
     # -- writing -----------------------------------------------------------
 
     def commit(self, df: DataFrame | None, meta: dict | None = None) -> Commit:
-        """Write ``df`` as the next version and commit it with ``meta``.
+        """Replace all rows by ``df`` and commit them with ``meta``; None keeps the rows.
 
-        ``df`` None commits metadata only, keeping the current snapshot.
+        Metadata stays in force until a later commit sets the same name.
         """
-        prev = self.latest_commit()
-        version = (prev.version if prev else 0) + 1
-        data, buckets = (prev.data, prev.buckets) if prev else (None, None)
-        if df is not None:
-            data, buckets = self._new_folder(version), None
-            df.write.mode("errorifexists").parquet(f"{self.root}/{data}")
-        return self._write_log(version, data, buckets, meta)
+        prev = self.latest_commit() or Commit(0)
+        if df is None:
+            return self._write_log(prev, prev.buckets, prev.pages, prev.newest, meta)
+        folder, rows = self._write(df, prev.version + 1)
+        return self._write_log(prev, {"1:0": [folder, rows]}, [], None, meta)
 
     def upsert(self, batch: DataFrame, meta: dict | None = None, newest: list[str] | None = None,
-               remove: DataFrame | None = None, buckets: int | None = None, schema=None) -> Commit:
-        """Merge ``batch`` into the table by key, rewriting only the buckets it touches.
-
-        Rows are placed in ``buckets`` hash buckets of the key, by default as
-        many as the first batch needs; the commit
-        maps each bucket to the folder holding its current rows.  Only the
-        touched buckets (a list of at most ``buckets`` numbers, the one thing
-        fetched to the driver) are read, merged and written again, so the
-        cost of a small batch does not grow with the table.  Without
-        ``newest`` a batch row replaces every row of its key; with ``newest``
-        the row with the greatest ``newest`` columns wins, so late or repeated
-        rows change nothing.  Keys in ``remove`` lose their rows first.
+               remove: DataFrame | None = None, schema=None) -> Commit:
+        """Merge ``batch``, which is computed once, into the table by key.
+
+        Without ``newest`` the rows of a batch replace all rows of their keys; with
+        ``newest`` the row with the greatest ``newest`` columns holds, so late or
+        repeated rows change nothing.  Keys in ``remove`` lose their rows first.
         """
-        prev = self.latest_commit()
-        version = (prev.version if prev else 0) + 1
-        if buckets is None:
-            buckets = max(LEAST_BUCKETS, batch.count() // BUCKET_ROWS) if prev is None or prev.buckets is None else 0
-        n = int(prev.meta.get("bucket_count", buckets)) if prev and prev.buckets is not None else buckets
-        bucket_of = F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(n))
-        keys = batch.select(*self.key)
+        prev = self.latest_commit() or Commit(0)
+        rows = batch.withColumn(GONE.name, F.lit(False))
         if remove is not None:
-            keys = keys.unionByName(remove.select(*self.key))
-        touched = sorted(str(r[0]) for r in keys.select(bucket_of.alias("b")).distinct().collect())
-        if prev is not None and prev.buckets is None and prev.data:
-            # First upsert after a full snapshot: rewrite it once as buckets.
-            current, files, touched = self._load(self._paths(prev), schema), {}, [str(b) for b in range(n)]
-        else:
-            files = dict(prev.buckets) if prev and prev.buckets is not None else {}
-            current = self._load(self._paths(prev, touched), schema) if prev else None
-        if newest:
-            merged = upsert_newest(current, batch, self.key, newest)
-        else:
-            kept = None if current is None else current.join(keys.distinct(), self.key, "left_anti")
-            merged = batch if kept is None else kept.unionByName(batch)
+            gone = remove.select(*self.key).distinct().withColumn(GONE.name, F.lit(True))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        folder, n = self._write(rows.hint("rebalance"), prev.version + 1)
+        if not prev.buckets and not prev.pages and remove is None:
+            return self._write_log(prev, {"1:0": [folder, n]}, [], newest, meta)
+        buckets, pages = prev.buckets, prev.pages + [[folder, n, 0]] * (n > 0)
+        while len(pages) >= JOINED_PAGES and len({times for *_, times in pages[-JOINED_PAGES:]}) == 1:
+            last = pages[-JOINED_PAGES:]
+            folder, n = self._write(self._last_rows(last, newest, schema).hint("rebalance"), prev.version + 1)
+            pages = pages[:-JOINED_PAGES] + [[folder, n, last[0][2] + 1]]
+        held, waiting = (sum(x[1] for x in part) for part in (buckets.values(), pages))
+        if waiting > max(MERGED_ROWS, MERGED_SHARE * held):
+            buckets, pages = self._merged(buckets, pages, newest, schema, prev.version + 1), []
+        return self._write_log(prev, buckets, pages, newest, meta)
+
+    def _merged(self, buckets: dict[str, list], pages: list[list], newest: list[str] | None, schema, version: int) -> dict[str, list]:
+        """The buckets after writing those that ``pages`` touch again, split as far as the table's size asks."""
+        rows = self._last_rows(pages, newest, schema)
+        touched = self._touched(buckets, rows)
+        count, total = max([1, *(int(b.split(":")[0]) for b in buckets)]), sum(x[1] for x in [*buckets.values(), *pages])
+        while total > count * BUCKET_ROWS:
+            count *= 2
+        merged = self._laid_over(self._load([buckets[b][0] for b in touched], schema), rows, newest)
         folder = self._new_folder(version)
         # Small buckets get one file each; large ones are split over several writers.
-        out = merged.withColumn("__bucket", bucket_of)
-        out.hint("rebalance", "__bucket").write.mode("errorifexists").partitionBy("__bucket") \
-            .parquet(f"{self.root}/{folder}")
-        written = {name.split("=", 1)[1] for name in self.fs.list_names(f"{self.root}/{folder}")
-                   if name.startswith("__bucket=")}
-        for b in touched:
-            if b in written:
-                files[b] = f"{folder}/__bucket={b}"
-            else:
-                files.pop(b, None)
-        return self._write_log(version, None, files, {**(meta or {}), "bucket_count": n})
+        merged.withColumn("__bucket", self._bucket_of(count)).hint("rebalance", "__bucket").write.mode("errorifexists") \
+            .partitionBy("__bucket").parquet(f"{self.root}/{folder}")
+        written = {}
+        if any(name.startswith("__bucket=") for name in self.fs.list_names(f"{self.root}/{folder}")):
+            sizes = self.spark.read.parquet(f"{self.root}/{folder}").groupBy("__bucket").count().collect()
+            written = {f"{count}:{b}": [f"{folder}/__bucket={b}", n] for b, n in sizes}
+        return {b: x for b, x in buckets.items() if b not in touched} | written
+
+    def _write(self, df: DataFrame, version: int) -> tuple[str, int]:
+        """Write rows to a new folder; its name and their number."""
+        folder = self._new_folder(version)
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        return folder, self.spark.read.schema(df.schema).parquet(f"{self.root}/{folder}").count()
 
     def _new_folder(self, version: int) -> str:
         # A unique name, so a rerun after a failed commit never meets the folder it left behind.
         return f"data/v{version:06d}-{uuid.uuid4().hex[:8]}"
 
-    def _write_log(self, version: int, data, buckets, meta) -> Commit:
-        body = json.dumps({"version": version, "data": data, "buckets": buckets, "meta": meta or {}}, default=str)
-        if not self.fs.create_exclusive(f"{self.root}/_log/{version:06d}.json", body):
-            raise RuntimeError(f"concurrent commit of version {version} in {self.root}")
-        return Commit(version, data, meta or {}, buckets)
+    def _write_log(self, prev: Commit, buckets: dict, pages: list, newest: list[str] | None, meta: dict | None) -> Commit:
+        made = Commit(prev.version + 1, {**prev.meta, **(meta or {})}, buckets, pages, newest)
+        if prev.version and buckets is prev.buckets:  # a long list is not repeated for every page
+            made.buckets_in = prev.buckets_in or prev.version
+        body = json.dumps({**vars(made), "buckets": {} if made.buckets_in else buckets}, default=str)
+        if not self.fs.create_exclusive(f"{self.root}/_log/{made.version:06d}.json", body):
+            raise RuntimeError(f"concurrent commit of version {made.version} in {self.root}")
+        return made
 
 
 def upsert_documents(target: DataFrame | None, batch: DataFrame, key: str | list[str] = "id") -> DataFrame:

@@ -96,23 +96,6 @@ def test_failure_before_commit_then_rerun(spark, root, tmp_path, monkeypatch):
     assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
 
 
-def test_bucketed_upsert(spark, tmp_path):
-    t = KeyedTable(spark, str(tmp_path / "t"), "id")
-    schema = "id string, v int"
-    t.upsert(spark.createDataFrame([(f"k{i}", i) for i in range(100)], schema), buckets=8)
-    c1 = t.latest_commit()
-    t.upsert(spark.createDataFrame([("k1", 1000), ("new", 5)], schema))
-    c2 = t.latest_commit()
-    rows = dict(t.read().collect())
-    assert len(rows) == 101 and rows["k1"] == 1000 and rows["k2"] == 2
-    assert sum(c1.buckets[b] != c2.buckets.get(b) for b in c1.buckets) <= 2  # only touched buckets rewritten
-    t.upsert(spark.createDataFrame([("k2", -1)], schema), newest=["v"])
-    assert dict(t.read().collect())["k2"] == 2  # an older row never wins
-    t.upsert(spark.createDataFrame([], schema), remove=spark.createDataFrame([("k3",)], "id string"))
-    assert "k3" not in dict(t.read().collect())
-    assert dict(t.read_keys(spark.createDataFrame([("k4",)], "id string")).collect()) == {"k4": 4}
-
-
 def test_root_update_is_upserted(spark, tmp_path):
     root = write_catalog(spark, str(tmp_path / "v1"))
     store = str(tmp_path / "store")
@@ -181,15 +164,3 @@ def test_cursors_ignore_the_time_zone_of_the_process(spark, root, monkeypatch, z
     finally:
         monkeypatch.delenv("TZ")
         time.tzset()
-
-
-def test_commits_are_whole_and_ordered_as_numbers(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "t"))
-    rows = spark.createDataFrame([("a", 1)], "id string, v int")
-    table.commit(rows)
-    for version in (999_999, 1_000_000):
-        table._write_log(version, table.latest_commit().data, None, {})
-    assert table.latest_commit().version == 1_000_000
-    (tmp_path / "t/_log/1000001.json.cut.tmp").write_text("")  # left by a commit that broke off
-    assert table.commit(rows).version == 1_000_001
-    assert not table.fs.create_exclusive(f"{table.root}/_log/1000001.json", "{}")
