@@ -98,18 +98,42 @@ def conform_documents(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast a typed table to ``schema``: declared fields only, in order, missing ones null.
 
     A non-null value whose cast fails becomes null and adds ``bad_type:NAME``
-    to ``cast_errors``.  Unknown columns are dropped.  JSON input is conformed
-    field by field in ``docfold.plans.feed``.
+    to ``cast_errors``; so does a list in which an item fails.  In a list of
+    objects only the failing field becomes null, and the code is
+    ``bad_type:NAME.FIELD``.  Unknown columns are dropped.  JSON input is
+    conformed field by field in ``docfold.plans.feed``.
     """
     cols, errs = [], []
-    present = set(df.columns)
     for f in schema.fields:
-        if f.name in present:
-            c = F.col(f.name).try_cast(f.dataType) if not isinstance(f.dataType, T.ArrayType) \
-                else F.col(f.name).cast(f.dataType)
-            errs.append(F.when(F.col(f.name).isNotNull() & c.isNull(), F.lit(f"bad_type:{f.name}")))
-            cols.append(c.alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        have = df.schema[f.name].dataType if f.name in df.columns else None
+        value, failed = (F.lit(None).cast(f.dataType), []) if have is None else _conformed(F.col(f.name), have, f)
+        cols.append(value.alias(f.name))
+        errs += [F.when(bad, F.lit(f"bad_type:{path}")) for path, bad in failed]
     cast_errors = F.array_sort(F.array_compact(F.array(*errs))) if errs else F.array().cast("array<string>")
     return df.select(*cols, cast_errors.alias("cast_errors"))
+
+
+def _conformed(value: Column, have: T.DataType, f: T.StructField) -> tuple[Column, list[tuple[str, Column]]]:
+    """The value as the type of ``f``, and per path that can fail whether it did."""
+    if have.simpleString() == f.dataType.simpleString():
+        return value, []
+    if not isinstance(f.dataType, T.ArrayType):
+        return value.try_cast(f.dataType), [(f.name, value.isNotNull() & value.try_cast(f.dataType).isNull())]
+    if not isinstance(have, T.ArrayType) or isinstance(have.elementType, T.StructType) != isinstance(f.dataType.elementType, T.StructType):
+        return F.lit(None).cast(f.dataType), [(f.name, value.isNotNull())]
+    inner = element_struct(f)
+    if inner is None:
+        bad = F.coalesce(F.exists(value, _fails_as(f.dataType.elementType)), F.lit(False))
+        return F.when(~bad, F.transform(value, lambda x: x.try_cast(f.dataType.elementType))), [(f.name, bad)]
+    held = {g.name for g in have.elementType.fields}
+    items = F.transform(value, lambda x: F.when(x.isNotNull(), F.struct(*[
+        (x[g.name].try_cast(g.dataType) if g.name in held else F.lit(None).cast(g.dataType)).alias(g.name) for g in inner.fields])))
+    return items, [(f"{f.name}.{g.name}", F.coalesce(F.exists(value, _fails_as(g.dataType, g.name)), F.lit(False)))
+                   for g in inner.fields if g.name in held]
+
+
+def _fails_as(dtype: T.DataType, name: str | None = None):
+    def fails(x: Column) -> Column:
+        x = x if name is None else x[name]
+        return x.isNotNull() & x.try_cast(dtype).isNull()
+    return fails

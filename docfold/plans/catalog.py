@@ -23,22 +23,22 @@ HOT_SHARE = 1000
 
 # ---- documents -------------------------------------------------------------
 
-def build_documents(spark: SparkSession, root: str, pipeline: str) -> DataFrame:
-    """All documents of one index, before validation."""
+def build_documents(spark: SparkSession, root: str, pipeline: str, roots: DataFrame | None = None) -> DataFrame:
+    """All documents of one index, before validation; ``roots`` stands for the root table when given."""
     c = Catalog(spark, root)
     if pipeline == "movies":
-        return D.movie_documents(c.filmwork, c.genre, c.person, c.genre_filmwork, c.person_filmwork,
+        return D.movie_documents(c.filmwork if roots is None else roots, c.genre, c.person, c.genre_filmwork, c.person_filmwork,
                                  split_hot=HOT_SHARE)
     if pipeline == "genre":
-        return D.genre_documents(c.genre, c.genre_filmwork, c.filmwork)
+        return D.genre_documents(c.genre if roots is None else roots, c.genre_filmwork, c.filmwork)
     if pipeline == "person":
-        return D.person_documents(c.person, c.person_filmwork, c.filmwork)
+        return D.person_documents(c.person if roots is None else roots, c.person_filmwork, c.filmwork)
     raise ValueError(pipeline)
 
 
-def tagged_documents(spark: SparkSession, root: str, pipeline: str) -> DataFrame:
+def tagged_documents(spark: SparkSession, root: str, pipeline: str, roots: DataFrame | None = None) -> DataFrame:
     """Documents with their validation ``errors`` (empty when valid)."""
-    return with_errors(build_documents(spark, root, pipeline), schemas.DOCUMENT_SCHEMAS[pipeline])
+    return with_errors(build_documents(spark, root, pipeline, roots), schemas.DOCUMENT_SCHEMAS[pipeline])
 
 
 def valid_documents(spark: SparkSession, root: str, pipeline: str) -> DataFrame:

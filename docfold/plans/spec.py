@@ -1,80 +1,24 @@
-"""User-defined document kinds run through the same sync machinery.
+"""An example of a user-defined document kind.
 
-A ``DocumentSpec`` names a root table, a function that builds documents
-for a set of roots, the document schema (with ``required`` metadata), the
-index name, the cursor pipeline key and a page size.  ``sync_spec`` then
-pages through the roots changed since the stored cursor exactly like the
-built-in pipelines: build, validate, upsert by id, set rejects aside, and
-commit the cursor with the table version.
+A ``DocumentSpec`` names a root table, a function that builds documents for a
+set of roots, the document schema (with ``required`` metadata), the index name,
+the cursor pipeline key and a page size.  ``sync_documents`` then runs it like
+the built-in kinds: build, conform to the schema, validate, upsert by id, set
+rejects aside, and commit the cursor with the rows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docfold import schemas
-from docfold.operators.cursor import Cursor, advance_cursor, read_cursor, scan_changed
 from docfold.operators.links import attach_aggregate, resolve_links, restrict_to
-from docfold.operators.validate import reject_rows, with_errors
-from docfold.session import ensure_checkpoint_dir, work_dir
+from docfold.plans.sync import DocumentSpec, sync_documents
+from docfold.session import work_dir
 from docfold.sources.store import KeyedTable
-from docfold.sources.tables import Catalog, read_table
-
-
-@dataclass
-class DocumentSpec:
-    """A document kind: where its roots live and how one document is built."""
-    index: str
-    root_table: str
-    build: Callable[[SparkSession, str, DataFrame], DataFrame]  # (spark, source root, changed roots) -> documents
-    schema: T.StructType
-    cursor_key: str
-    page_size: int | None = None
-    ts: str = "updated_at"
-    key: str = "id"
-
-
-def sync_spec(spark: SparkSession, spec: DocumentSpec, root: str, store: str) -> dict:
-    """One sync of a user-defined document kind into ``store``; returns its metrics."""
-    ensure_checkpoint_dir(spark)
-    table = KeyedTable(spark, f"{store.rstrip('/')}/{spec.index}", spec.key)
-    rejected = KeyedTable(spark, f"{store.rstrip('/')}/{spec.index}_rejects", ["pipeline", "id"])
-    prev = table.latest_commit()
-    if prev and prev.meta.get("cursor"):
-        cur = Cursor(dt.datetime.fromisoformat(prev.meta["cursor"]["updated_at"]), prev.meta["cursor"]["id"], "stored")
-    else:
-        cur = read_cursor(Catalog(spark, root).sync_cursors, spec.cursor_key)
-    roots_all = read_table(spark, root, spec.root_table)
-    totals = {"index": spec.index, "pending": 0, "loaded": 0, "rejected": 0}
-    while True:
-        changed = scan_changed(roots_all, cur, spec.ts, spec.key)
-        if spec.page_size:
-            changed = changed.orderBy(spec.ts, spec.key).limit(spec.page_size)
-        changed = changed.checkpoint(eager=True)
-        if changed.isEmpty():
-            break
-        tagged = with_errors(spec.build(spark, root, changed), spec.schema).checkpoint(eager=True)
-        ok = tagged.where(F.size("errors") == 0).select(*[f.name for f in spec.schema.fields])
-        bad = reject_rows(tagged, spec.schema, spec.index, spec.key)
-        n = tagged.agg(F.count(F.when(F.size("errors") == 0, 1)).alias("ok"),
-                       F.count(F.when(F.size("errors") > 0, 1)).alias("bad")).collect()[0]
-        new_cur = advance_cursor(changed, cur, spec.ts, spec.key)
-        rejected.upsert(bad, remove=changed.select(F.lit(spec.index).alias("pipeline"), F.col(spec.key).alias("id")))
-        table.upsert(ok, {"cursor": {"updated_at": new_cur.updated_at.isoformat(), "id": new_cur.id},
-                          "loaded": n["ok"], "rejected": n["bad"]}, schema=spec.schema)
-        totals["pending"] += n["ok"] + n["bad"]
-        totals["loaded"] += n["ok"]
-        totals["rejected"] += n["bad"]
-        cur = new_cur
-        if not spec.page_size:
-            break
-    return totals
+from docfold.sources.tables import Catalog
 
 
 # ---- an example kind: genre cards ---------------------------------------------------------
@@ -89,14 +33,14 @@ GENRE_CARD = T.StructType([
 ])
 
 
-def build_genre_cards(spark: SparkSession, root: str, genres: DataFrame) -> DataFrame:
+def build_genre_cards(spark: SparkSession, source: str | dict, genres: DataFrame) -> DataFrame:
     """A compact card per genre: how many distinct films it holds, how many are rated, their mean rating
     and when its newest film last changed.
 
     Every figure is a partial aggregate, so a popular genre is summed
     map-side before the shuffle and no task holds a whole genre.
     """
-    c = Catalog(spark, root)
+    c = Catalog(spark, source)
     gl = restrict_to(c.genre_filmwork.select("genre_id", "filmwork_id").distinct(), genres, "genre_id")
     films = resolve_links(gl, c.filmwork.select("id", "rating", "updated_at"), "filmwork_id")
     stats = films.groupBy("genre_id").agg(F.count(F.lit(1)).alias("films"), F.count("rating").alias("rated_films"),
@@ -115,6 +59,6 @@ GENRE_CARDS = DocumentSpec(index="genre_cards", root_table="genre", build=build_
 def custom_document_spec(spark: SparkSession, root: str) -> DataFrame:
     """Run the example ``genre_cards`` kind through the paged sync and return its index table."""
     store = work_dir(spark, "custom-spec")
-    sync_spec(spark, GENRE_CARDS, root, store)
+    sync_documents(spark, GENRE_CARDS, root, store)
     t = KeyedTable(spark, f"{store}/{GENRE_CARDS.index}", "id").read(GENRE_CARD)
     return t if t is not None else spark.createDataFrame([], GENRE_CARD)

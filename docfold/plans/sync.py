@@ -16,19 +16,25 @@ old timestamp is never loaded (see ``missed_late_changes``).
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import time
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docfold import schemas
-from docfold.operators.cursor import (EPOCH, Cursor, at_or_before_cursor, effective_cursor_rows,
+from docfold.operators.cursor import (EPOCH, Cursor, advance_cursor, at_or_before_cursor, effective_cursor_rows,
                                       rank_within, read_cursor, running_sum, scan_changed, time_literal)
 from docfold.operators.links import restrict_to
-from docfold.operators.validate import reject_rows, with_errors
+from docfold.operators.validate import conform_documents, reject_rows, with_errors
 from docfold.plans import documents as D
 from docfold.session import ensure_checkpoint_dir, work_dir
 from docfold.sources.store import KeyedTable, upsert_documents
-from docfold.sources.tables import Catalog
+from docfold.sources.tables import Catalog, scan_table
 
 PIPELINES = ["movies", "genre", "person"]
 ROOT_TABLE = {"movies": "filmwork", "genre": "genre", "person": "person"}
@@ -157,6 +163,25 @@ def valid_documents_for_roots(spark: SparkSession, root: str, pipeline: str, roo
 
 # ---- the sync job -------------------------------------------------------------------
 
+@dataclass(frozen=True)
+class DocumentSpec:
+    """A document kind: where its roots live and how their documents are built."""
+    index: str
+    root_table: str
+    build: Callable[[SparkSession, str | dict, DataFrame], DataFrame]  # (spark, source, changed roots) -> documents
+    schema: T.StructType
+    cursor_key: str
+    page_size: int | None = None
+    ts: str = "updated_at"
+    key: str = "id"
+
+
+def pipeline_spec(pipeline: str, page_size: int | None = None) -> DocumentSpec:
+    """One of the three built-in kinds."""
+    return DocumentSpec(pipeline, ROOT_TABLE[pipeline], lambda spark, source, roots: documents_for_roots(spark, source, pipeline, roots),
+                        schemas.DOCUMENT_SCHEMAS[pipeline], pipeline, page_size)
+
+
 def _cursor_from_meta(meta: dict) -> Cursor | None:
     c = meta.get("cursor")
     if not c:
@@ -164,75 +189,70 @@ def _cursor_from_meta(meta: dict) -> Cursor | None:
     return Cursor(dt.datetime.fromisoformat(c["updated_at"]), c.get("id"), "stored")
 
 
-def run_sync(spark: SparkSession, root: str, pipeline: str, store: str, page_size: int | None = None) -> dict:
-    """Sync one pipeline into the keyed tables under ``store`` and return its metrics.
+def sync_documents(spark: SparkSession, spec: DocumentSpec, source: str | dict, store: str) -> dict:
+    """Sync one kind of document into the keyed tables under ``store`` and return its metrics.
 
-    Order of effects for each page: the new index snapshot and the rejects
-    are written, then one commit file records both with the new cursor.
+    Order of effects for each page: the rejects and the new rows of the index
+    are written, then one commit file records the rows with the new cursor.
     A failure before that commit leaves the previous version and cursor in
     force, so a rerun produces the same target.  With no pending root nothing
-    is written.  ``page_size`` None takes the whole backlog as one batch.
+    is written.  Without a page size the whole backlog is one batch.
     """
     ensure_checkpoint_dir(spark)
-    schema = schemas.DOCUMENT_SCHEMAS[pipeline]
-    table = KeyedTable(spark, f"{store.rstrip('/')}/{pipeline}", "id")
-    rejected = KeyedTable(spark, f"{store.rstrip('/')}/{pipeline}_rejects", ["pipeline", "id"])
+    table = KeyedTable(spark, f"{store.rstrip('/')}/{spec.index}", spec.schema.fields[0].name)
+    rejected = KeyedTable(spark, f"{store.rstrip('/')}/{spec.index}_rejects", ["pipeline", "id"])
     prev = table.latest_commit()
-    cursor = (_cursor_from_meta(prev.meta) if prev else None) or pipeline_cursor(spark, root, pipeline)
-    start_cursor = cursor
-    totals = {"pipeline": pipeline, "pending": 0, "loaded": 0, "rejected": 0}
-    roots_all = getattr(Catalog(spark, root), ROOT_TABLE[pipeline])
+    cursor = (_cursor_from_meta(prev.meta) if prev else None) or read_cursor(Catalog(spark, source).sync_cursors, spec.cursor_key)
+    totals = {"pipeline": spec.index, "pages": 0, "pending": 0, "loaded": 0, "rejected": 0}
+    roots = scan_table(spark, source, spec.root_table)
     while True:
-        changed = scan_changed(roots_all, cursor)
-        if page_size:
-            changed = changed.orderBy("updated_at", "id").limit(page_size)
+        changed = scan_changed(roots, cursor, spec.ts, spec.key)
+        if spec.page_size:
+            changed = changed.orderBy(spec.ts, spec.key).limit(spec.page_size)
         # One stable batch: documents, rejects and cursor all describe these rows.
         changed = changed.checkpoint(eager=True)
-        # One pass over the staged batch gives both its size and the cursor it advances to.
-        size_and_end = changed.agg(F.count(F.lit(1)).alias("n"),
-                                   F.max(F.struct(F.col("updated_at").alias("t"), F.col("id").alias("k"))).alias("m"))
-        stats = size_and_end.collect()[0]
-        if stats["n"] == 0:
+        end = advance_cursor(changed, cursor, spec.ts, spec.key)
+        if end == cursor:
             break
-        tagged = with_errors(documents_for_roots(spark, root, pipeline, changed), schema).checkpoint(eager=True)
-        counts = tagged.agg(F.count(F.when(F.size("errors") == 0, 1)).alias("ok"),
-                            F.count(F.when(F.size("errors") > 0, 1)).alias("bad")).collect()[0]
-        valid = tagged.where(F.size("errors") == 0).select(*[f.name for f in schema.fields])
-        rejects = reject_rows(tagged, schema, pipeline)
-        new_cursor = Cursor(stats["m"]["t"], stats["m"]["k"], "stored")
+        documents = conform_documents(spec.build(spark, source, changed), spec.schema)
+        tagged = with_errors(documents, spec.schema, F.col("cast_errors")).checkpoint(eager=True)
+        loaded, pending = tagged.agg(F.count(F.when(F.size("errors") == 0, 1)), F.count(F.lit(1))).first()
         # Every root of the page first loses its old rejection, so a document that became valid is no longer listed.
-        rejected.upsert(rejects, remove=changed.select(F.lit(pipeline).alias("pipeline"), "id"))
-        table.upsert(valid, {
-            "cursor": {"updated_at": new_cursor.updated_at.isoformat(), "id": new_cursor.id},
-            "loaded": counts["ok"], "rejected": counts["bad"]}, schema=schema)
-        totals["pending"] += counts["ok"] + counts["bad"]
-        totals["loaded"] += counts["ok"]
-        totals["rejected"] += counts["bad"]
-        cursor = new_cursor
-        if not page_size:
+        rejected.upsert(reject_rows(tagged, spec.schema, spec.index, table.key[0]), schema=schemas.REJECTS,
+                        remove=changed.select(F.lit(spec.index).alias("pipeline"), F.col(spec.key).alias("id")))
+        table.upsert(tagged.where(F.size("errors") == 0).select(*[f.name for f in spec.schema.fields]), {
+            "kind": "sync", "cursor": {"updated_at": end.updated_at.isoformat(), "id": end.id},
+            "loaded": loaded, "rejected": pending - loaded}, schema=spec.schema)
+        for name, n in (("pages", 1), ("pending", pending), ("loaded", loaded), ("rejected", pending - loaded)):
+            totals[name] += n
+        cursor = end
+        if not spec.page_size:
             break
-    final = cursor if totals["pending"] else start_cursor
-    totals["cursor_updated_at"] = final.updated_at
-    totals["cursor_id"] = final.id
-    return totals
+    return totals | {"cursor_updated_at": cursor.updated_at, "cursor_id": cursor.id}
+
+
+def run_sync(spark: SparkSession, source: str | dict, pipeline: str, store: str, page_size: int | None = None) -> dict:
+    """Sync one of the built-in kinds (see ``sync_documents``)."""
+    return sync_documents(spark, pipeline_spec(pipeline, page_size), source, store)
 
 
 METRICS_SCHEMA = ("pipeline string, pending bigint, loaded bigint, rejected bigint, "
                   "cursor_updated_at timestamp_ntz, cursor_id string")
+METRICS_COLUMNS = ["pipeline", "pending", "loaded", "rejected", "cursor_updated_at", "cursor_id"]
 
 
-def run_round(spark: SparkSession, root: str, store: str, page_sizes: dict[str, int] | None = None) -> DataFrame:
-    """One round of the service: movies, then genre, then person, each from its own cursor.
+def round_metrics(spark: SparkSession, source: str | dict, store: str, page_sizes: dict[str, int] | None = None) -> list[dict]:
+    """One round of the service: movies, then genre, then person, each from its own cursor."""
+    return [run_sync(spark, source, p, store, (page_sizes or {}).get(p)) for p in PIPELINES]
 
-    With ``page_sizes`` (by pipeline) progress is saved after every page, so a large first load can stop and resume.
 
-    Returns the per-pipeline metrics, which are also written under ``store``.
+def run_round(spark: SparkSession, source: str | dict, store: str, page_sizes: dict[str, int] | None = None) -> DataFrame:
+    """Run one round and return the per-pipeline metrics, which are also written under ``store``.
+
+    With ``page_sizes`` (by pipeline) progress is saved after every page, so a large first load can stop and resume.
     """
-    rows = []
-    for p in PIPELINES:
-        m = run_sync(spark, root, p, store, (page_sizes or {}).get(p))
-        rows.append((m["pipeline"], m["pending"], m["loaded"], m["rejected"], m["cursor_updated_at"], m["cursor_id"]))
-    metrics = spark.createDataFrame(rows, METRICS_SCHEMA)
+    metrics = spark.createDataFrame([tuple(m[c] for c in METRICS_COLUMNS) for m in round_metrics(spark, source, store, page_sizes)],
+                                    METRICS_SCHEMA)
     path = f"{store.rstrip('/')}/_metrics/round-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
     metrics.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -243,18 +263,20 @@ def sync_round(spark: SparkSession, root: str) -> DataFrame:
     return run_round(spark, root, work_dir(spark, "sync-round"))
 
 
-def run_continuously(spark: SparkSession, root: str, store: str, interval_seconds: float = 60.0,
-                     rounds: int | None = None) -> None:
-    """Repeat ``run_round`` every ``interval_seconds``; a restart resumes from the committed cursors."""
-    import time
-    n = 0
-    while rounds is None or n < rounds:
-        started = time.monotonic()
-        run_round(spark, root, store)
-        n += 1
-        if rounds is not None and n >= rounds:
-            break
-        time.sleep(max(0.0, interval_seconds - (time.monotonic() - started)))
+def run_continuously(spark: SparkSession, source: str | dict, store: str, page_sizes: dict[str, int] = PAGE_SIZE,
+                     interval_seconds: float = 60.0, rounds: int | None = None) -> None:
+    """Repeat paged rounds, for ever or ``rounds`` times, with a pause after each.
+
+    A round that fails is logged, and the next one goes on from the committed cursors.
+    """
+    for n in count(1):
+        try:
+            run_round(spark, source, store, page_sizes)
+        except Exception:
+            logging.getLogger(__name__).exception("round %d failed", n)
+        if n == rounds:
+            return
+        time.sleep(interval_seconds)
 
 
 def timestamp_cursor_losses(spark: SparkSession, root: str, size: int = PAGE_SIZE["movies"]) -> DataFrame:

@@ -38,7 +38,7 @@ def page_history(spark: SparkSession, store: str) -> DataFrame:
     rows = []
     for pipeline in sync.PIPELINES:
         done = [c.meta for c in KeyedTable(spark, f"{store}/{pipeline}", "id").commits()
-                if "cursor" in c.meta and c.meta.get("kind") != "full_build"]
+                if c.meta.get("kind") == "sync"]
         rows += [(pipeline, page, m["loaded"] + m["rejected"], m["loaded"], m["rejected"],
                   dt.datetime.fromisoformat(m["cursor"]["updated_at"]), m["cursor"]["id"])
                  for page, m in enumerate(done, 1)]
