@@ -22,8 +22,11 @@ from docfold.functions.russian import russian_stem
 from docfold.functions.text import is_english_stop, is_russian_stop, lowercase, strip_possessive, word_tokens
 from docfold.operators.partitioning import spread
 from docfold.plans import catalog as C
+from docfold.session import staged
 from docfold.sources.tables import Catalog
 
+FREQUENT_TERMS = 100_000  # a few megabytes of stems
+
 
 # ---- tokens -------------------------------------------------------------------
 
@@ -92,15 +95,22 @@ def analyze_terms(tokens: DataFrame, token_col: str = "token", out: str = "term"
     """Apply lowercase, English stop, Porter, possessive, Russian stop and Russian stem in order.
 
     Dropped tokens are removed; original positions are kept.  The stemmers
-    run once per distinct term and the result is joined back on the term.
-    No broadcast is forced: adaptive execution measures the vocabulary at
-    runtime and broadcasts it only when it is under the broadcast threshold;
-    a larger vocabulary stays a sort-merge join, whose hot terms adaptive
-    skew handling splits across tasks.
+    run once per distinct term, and the result is joined back on the term.
+    Stems of the ``FREQUENT_TERMS`` most frequent terms are broadcast, so most
+    tokens stay where they are and no task gets all copies of a common word.
+    Only tokens of rarer terms are shuffled.
     """
     t = tokens.withColumn("__t", lowercase(F.col(token_col))).where(~is_english_stop(F.col("__t")))
-    stems = analyze_vocabulary(t.select("__t").distinct(), "__t", "__r")
-    return t.join(stems, "__t", "inner").drop(token_col, "__t").withColumnRenamed("__r", out)
+    counted = t.groupBy("__t").agg(F.count(F.lit(1)).alias("__n"))
+    stems = staged(analyze_vocabulary(counted, "__t", "__r"), "stems")
+    frequent, rare = stems.drop("__n"), None
+    if stems.count() > FREQUENT_TERMS:
+        frequent = staged(stems.orderBy(F.desc("__n"), "__t").limit(FREQUENT_TERMS).drop("__n"), "frequent-stems")
+        rare = stems.drop("__n").join(F.broadcast(frequent), "__t", "left_anti")
+    joined = t.join(F.broadcast(frequent), "__t")
+    if rare is not None:
+        joined = joined.unionByName(t.join(F.broadcast(frequent), "__t", "left_anti").join(rare, "__t"))
+    return joined.drop(token_col, "__t").withColumnRenamed("__r", out)
 
 
 def ru_en_analyzed_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -168,15 +178,15 @@ def text_postings(docs: DataFrame, schema, key: str = "id") -> DataFrame:
 
 
 def movies_text_postings(spark: SparkSession, root: str) -> DataFrame:
-    return text_postings(C.movies_full_build(spark, root), schemas.MOVIE)
+    return text_postings(staged(C.movies_full_build(spark, root), "movies"), schemas.MOVIE)
 
 
 def genres_text_postings(spark: SparkSession, root: str) -> DataFrame:
-    return text_postings(C.genres_full_build(spark, root), schemas.GENRE_DOC)
+    return text_postings(staged(C.genres_full_build(spark, root), "genres"), schemas.GENRE_DOC)
 
 
 def persons_text_postings(spark: SparkSession, root: str) -> DataFrame:
-    return text_postings(C.persons_full_build(spark, root), schemas.PERSON_DOC)
+    return text_postings(staged(C.persons_full_build(spark, root), "persons"), schemas.PERSON_DOC)
 
 
 def term_document_frequency(spark: SparkSession, root: str) -> DataFrame:
@@ -190,8 +200,8 @@ def term_document_frequency(spark: SparkSession, root: str) -> DataFrame:
 def exact_value_index(docs: DataFrame, schema, index_name: str, key: str = "id") -> DataFrame:
     """Distinct (index_name, doc_id, field, value, number) entries of the keyword and float fields.
 
-    All entries of a document are gathered into one array and exploded
-    once, so the documents are read in a single pass.
+    All entries of a document are gathered into one array, made distinct there and
+    exploded once, so entries are never shuffled.  Documents must have unique keys.
     """
     def entry(field: str, value, number) -> Column:
         return F.struct(F.lit(field).alias("field"), value.cast("string").alias("value"),
@@ -211,9 +221,9 @@ def exact_value_index(docs: DataFrame, schema, index_name: str, key: str = "id")
             parts.append(F.array(entry(f.name, none, F.col(f.name))))
     entries = F.flatten(F.array(*[F.coalesce(p, F.array().cast(_ENTRY_TYPE)) for p in parts]))
     out = docs.select(F.lit(index_name).alias("index_name"), F.col(key).alias("doc_id"),
-                      F.explode(entries).alias("__e"))
+                      F.explode(F.array_distinct(entries)).alias("__e"))
     out = out.select("index_name", "doc_id", "__e.field", "__e.value", "__e.number")
-    return out.where(F.col("value").isNotNull() | F.col("number").isNotNull()).distinct()
+    return out.where(F.col("value").isNotNull() | F.col("number").isNotNull())
 
 
 _ENTRY_TYPE = "array<struct<field:string,value:string,number:float>>"
@@ -226,10 +236,11 @@ def _keyword_entry(field: str):
 
 def keyword_index_all(spark: SparkSession, root: str) -> DataFrame:
     """Exact-value index entries of all three indices."""
-    m = exact_value_index(C.movies_full_build(spark, root), schemas.MOVIE, "movies")
-    g = exact_value_index(C.genres_full_build(spark, root), schemas.GENRE_DOC, "genre")
-    p = exact_value_index(C.persons_full_build(spark, root), schemas.PERSON_DOC, "person")
-    return m.unionByName(g).unionByName(p)
+    out = exact_value_index(C.movies_full_build(spark, root), schemas.MOVIE, "movies")
+    for index in ("genre", "person"):
+        roots = C.checked_roots(spark, root, index).where(F.size("errors") == 0)
+        out = out.unionByName(exact_value_index(roots, schemas.without_lists(schemas.DOCUMENT_SCHEMAS[index]), index))
+    return out
 
 
 def nested_children(docs: DataFrame, path: str, key: str = "id") -> DataFrame:

@@ -79,13 +79,29 @@ def persons_rejects(spark: SparkSession, root: str) -> DataFrame:
     return rejected_documents(spark, root, "person")
 
 
+def checked_roots(spark: SparkSession, root: str, pipeline: str) -> DataFrame:
+    """Genres or people with the single-valued fields of their documents and the documents' ``errors``.
+
+    The errors are those of ``tagged_documents``, but they come from the few links
+    that break a rule: no list of films is built.
+    """
+    c = Catalog(spark, root)
+    roots, links, key = ((c.genre, c.genre_filmwork.withColumn("role", F.lit("")), "genre_id") if pipeline == "genre"
+                         else (c.person.withColumnRenamed("full_name", "fullname"), c.person_filmwork, "person_id"))
+    films = c.filmwork.select(F.col("id").alias("filmwork_id"), "title")
+    untitled = links.join(films.where("title is null"), "filmwork_id", "left_semi").select(key, F.lit("missing:film_ids.title").alias("code"))
+    no_role = links.where("role is null").join(films, "filmwork_id", "left_semi").select(key, F.lit("missing:film_ids.role").alias("code"))
+    codes = untitled.unionByName(no_role).groupBy(F.col(key).alias("_id")).agg(F.collect_set("code").alias("codes"))
+    schema = schemas.without_lists(schemas.DOCUMENT_SCHEMAS[pipeline])
+    checked = roots.join(codes, F.col("id") == F.col("_id"), "left")
+    return with_errors(checked, schema, F.col("codes")).select(*schema.fieldNames(), "errors")
+
+
 def reject_reasons_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rejected documents per pipeline and error code, over all three builds."""
-    parts = [tagged_documents(spark, root, p).where(F.size("errors") > 0)
-             .select(F.lit(p).alias("pipeline"), "errors") for p in PIPELINES]
-    allr = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return (allr.select("pipeline", F.explode("errors").alias("error"))
-            .groupBy("pipeline", "error").agg(F.count(F.lit(1)).alias("documents")))
+    tagged = {"movies": tagged_documents(spark, root, "movies"), **{p: checked_roots(spark, root, p) for p in ("genre", "person")}}
+    codes = [t.select(F.lit(p).alias("pipeline"), F.explode("errors").alias("error")) for p, t in tagged.items()]
+    return codes[0].unionByName(codes[1]).unionByName(codes[2]).groupBy("pipeline", "error").agg(F.count(F.lit(1)).alias("documents"))
 
 
 def movie_source_rows(spark: SparkSession, root: str) -> DataFrame:

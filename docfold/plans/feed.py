@@ -36,13 +36,17 @@ def _empty() -> Column:
 
 
 def parsed_feed(feed: DataFrame) -> DataFrame:
-    """Distinct messages with their body parsed: adds ``v`` (variant) and ``is_object``."""
+    """Distinct messages with their body parsed: adds ``v`` (variant), ``is_object`` and ``too_large``.
+
+    A variant holds a bounded number of bytes, so an object can be too large for one.
+    """
     # A repeated key in an object is legal JSON: the last value counts.
     feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     d = feed.dropDuplicates(["feed_id"])
     v = F.try_parse_json(F.col("body"))
-    return d.withColumn("v", v).withColumn(
-        "is_object", F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT"), F.lit(False)))
+    return d.withColumn("v", v).withColumns({
+        "is_object": F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT"), F.lit(False)),
+        "too_large": F.when(F.col("v").isNull(), F.json_object_keys("body").isNotNull()).otherwise(F.lit(False))})
 
 
 def _jtype(x: Column) -> Column:
@@ -205,10 +209,10 @@ def checked_feed(parsed: DataFrame) -> DataFrame:
         tagged.append(F.when(here, F.struct(*cols, cast_errors.alias("cast_errors"),
                                             undeclared_fields(schema).alias("unknown"))).alias(f"__c_{index}"))
     body_id = F.when(obj, _string(_field(F.col("v"), "id"))[0]).alias("__body_id")
-    step = parsed.select("feed_id", "index_name", "doc_id", "received_at", obj, body_id, *tagged)
+    step = parsed.select("feed_id", "index_name", "doc_id", "received_at", obj, "too_large", body_id, *tagged)
     mismatch = F.col("doc_id").isNull() | (F.col("__body_id").isNotNull() & (F.col("__body_id") != F.col("doc_id")))
     id_code = F.array_compact(F.array(F.when(mismatch, F.lit("id_mismatch"))))
-    errors = F.when(~obj, F.array(F.lit("bad_json")))
+    errors = F.when(F.col("too_large"), F.array(F.lit("too_large"))).when(~obj, F.array(F.lit("bad_json")))
     document = F.lit(None).cast("string")
     doc_id = F.col("__body_id")
     for index in INDEXES:

@@ -18,9 +18,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -263,20 +262,22 @@ def sync_round(spark: SparkSession, root: str) -> DataFrame:
     return run_round(spark, root, work_dir(spark, "sync-round"))
 
 
-def run_continuously(spark: SparkSession, source: str | dict, store: str, page_sizes: dict[str, int] = PAGE_SIZE,
-                     interval_seconds: float = 60.0, rounds: int | None = None) -> None:
-    """Repeat paged rounds, for ever or ``rounds`` times, with a pause after each.
+def service_rounds(spark: SparkSession, sources: Iterable[str | dict], store: str, page_sizes: dict[str, int] = PAGE_SIZE,
+                   interval_seconds: float = 60.0) -> Iterator[list[dict]]:
+    """Run a paged round on each source in turn, with a pause in between, and yield its metrics.
 
-    A round that fails is logged, and the next one goes on from the committed cursors.
+    A service that never ends repeats one source: ``itertools.repeat(source)``.  A round
+    that fails is logged and has no metrics; the next one goes on from the committed cursors.
     """
-    for n in count(1):
+    for n, source in enumerate(sources):
+        if n:
+            time.sleep(interval_seconds)
         try:
-            run_round(spark, source, store, page_sizes)
+            metrics = round_metrics(spark, source, store, page_sizes)
         except Exception:
-            logging.getLogger(__name__).exception("round %d failed", n)
-        if n == rounds:
-            return
-        time.sleep(interval_seconds)
+            logging.getLogger(__name__).exception("round %d failed", n + 1)
+            metrics = []
+        yield metrics
 
 
 def timestamp_cursor_losses(spark: SparkSession, root: str, size: int = PAGE_SIZE["movies"]) -> DataFrame:

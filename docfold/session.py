@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for these plans at scale: adaptive execution re-plans
 # joins and coalesces partitions at runtime and splits skewed join partitions
@@ -74,3 +74,9 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/docfold/{purpose}-{uuid.uuid4().hex[:12]}"
 
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it from there, for results that several steps use."""
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

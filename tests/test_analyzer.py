@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from docfold.functions.porter import porter_stem
 from docfold.functions.russian import russian_stem
 from docfold.functions.text import RUSSIAN_STOP_WORDS, strip_possessive, word_tokens
+from docfold.plans import analysis
 from docfold.plans.analysis import analyze_terms, text_postings, tokenize_corpus
 from docfold import schemas
 
@@ -118,3 +119,11 @@ def test_long_runs_and_symbols(spark):
     long, signs = [r.w for r in df.select(word_tokens(F.col("t")).alias("w")).collect()]
     assert "".join(long) == "a1" * 50_000 and max(map(len, long)) == 255
     assert signs == ["one", "two", "🎬", "❤"]
+
+
+def test_rare_and_frequent_terms_give_the_same_tokens(spark, monkeypatch):
+    rows = [(k, "the running ships " * 20 + f"word{k} lucas's книги") for k in range(30)]
+    tokens = analysis.tokenize_corpus(spark.createDataFrame(rows, "id int, text string"), "id", ["text"])
+    want = sorted(map(str, analysis.analyze_terms(tokens).select("id", "pos", "term").collect()))
+    monkeypatch.setattr(analysis, "FREQUENT_TERMS", 3)
+    assert sorted(map(str, analysis.analyze_terms(tokens).select("id", "pos", "term").collect())) == want

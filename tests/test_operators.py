@@ -3,6 +3,7 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docfold import schemas
 from docfold.functions.scalars import pack_pair, split_list, unpack_pairs
@@ -130,3 +131,15 @@ def test_hot_key_split_matches_plain_join(spark):
     plain = sorted(map(tuple, resolve_links(links, people, "person_id").collect()))
     split = sorted(map(tuple, resolve_links(links, people, "person_id", split_hot=10).collect()))
     assert plain == split and len(plain) == 302
+
+
+def test_list_items_that_do_not_convert_are_noted(spark):
+    schema = T.StructType([schemas.field("id", schemas.STR, True), schemas.field("years", T.ArrayType(T.IntegerType())),
+                           schemas.field("films", T.ArrayType(schemas.GENRE_FILM)), schemas.field("tags", T.ArrayType(schemas.STR))])
+    made = "id int, years array<string>, films array<struct<id:int,imdb_rating:string,extra:int>>, tags string"
+    rows = [(1, ["1", "x"], [(7, "8.5", 0), None], None), (2, ["1", None], [(8, "bad", 0)], "not a list"), (3, None, None, None)]
+    got = {r.id: r for r in conform_documents(spark.createDataFrame(rows, made), schema).collect()}
+    assert (got["1"].years, got["1"].cast_errors) == (None, ["bad_type:years"])
+    assert got["1"].films[0].asDict() == {"id": "7", "title": None, "imdb_rating": 8.5} and got["1"].films[1] is None
+    assert (got["2"].years, got["2"].cast_errors) == ([1, None], ["bad_type:films.imdb_rating", "bad_type:tags"])
+    assert got["3"].cast_errors == []

@@ -10,7 +10,7 @@ from docfold.operators.cursor import Cursor, after_cursor, rank_within, running_
 from docfold.plans import catalog, jobs, sync
 from docfold.sources.store import KeyedTable
 
-from fixture_tables import SYNC_CURSORS, write_catalog
+from fixture_tables import FILMWORK, SYNC_CURSORS, write_catalog
 
 
 @pytest.fixture()
@@ -100,7 +100,6 @@ def test_root_update_is_upserted(spark, tmp_path):
     root = write_catalog(spark, str(tmp_path / "v1"))
     store = str(tmp_path / "store")
     sync.run_sync(spark, root, "movies", store)
-    from fixture_tables import FILMWORK
     changed = [("f1", "Star Road Redux", r[2], r[3], r[4], dt.datetime(2021, 2, 1)) if r[0] == "f1" else r
                for r in FILMWORK]
     root2 = write_catalog(spark, str(tmp_path / "v2"), filmwork=changed)
@@ -164,3 +163,24 @@ def test_cursors_ignore_the_time_zone_of_the_process(spark, root, monkeypatch, z
     finally:
         monkeypatch.delenv("TZ")
         time.tzset()
+
+
+def test_a_film_changed_during_a_full_build_is_loaded_by_the_next_sync(spark, root, tmp_path, monkeypatch):
+    store, real = str(tmp_path / "store"), catalog.tagged_documents
+    later = [("f1", "Changed meanwhile", None, 1.0, None, dt.datetime(2021, 5, 5)), *FILMWORK[1:]]
+
+    def build(*args):
+        tagged = real(*args)
+        write_catalog(spark, root, filmwork=later)  # the roots were read before, the rest of the build comes after
+        return tagged
+    monkeypatch.setattr(catalog, "tagged_documents", build)
+    jobs.run_full_build(spark, root, "movies", store)
+    assert sync.run_sync(spark, root, "movies", store)["pending"] == 1
+    assert KeyedTable(spark, f"{store}/movies").read().where("title = 'Changed meanwhile'").count() == 1
+
+
+def test_service_goes_on_after_a_failed_round(spark, root, tmp_path):
+    rounds = list(sync.service_rounds(spark, ["/no/such/folder", root, root], str(tmp_path / "s"), {"movies": 3, "genre": 3, "person": 3}, 0.01))
+    assert rounds[0] == [] and [(m["pipeline"], m["pages"], m["pending"]) for m in rounds[1]] == [
+        ("movies", 2, 4), ("genre", 1, 3), ("person", 2, 4)]
+    assert all(m["pages"] == 0 for m in rounds[2])

@@ -2,7 +2,7 @@
 
 import json
 
-from fixture_tables import FILMWORK, d, write_catalog
+from fixture_tables import FILMWORK, GENRE, d, write_catalog
 
 from docfold.plans import catalog, jobs, sync, upkeep
 from docfold.sources.store import KeyedTable
@@ -53,6 +53,12 @@ def test_cascade_names_causes_and_a_rerun_writes_nothing(spark, tmp_dir):
     assert len(table.commits()) == 1
     assert upkeep.run_cascade_sync(spark, root, f"{tmp_dir}/out").count() == 0
     assert len(table.commits()) == 1
+    # A plain sync in between does not forget up to when children were seen.
+    films = [(*FILMWORK[0][:5], d("2021-06-01")), *FILMWORK[1:]]
+    newer = write_catalog(spark, f"{tmp_dir}/newer", filmwork=films, genre_filmwork=links, person_filmwork=people,
+                          genre=[("g1", "Renamed", None, None, d("2022-02-01")), *GENRE[1:]])
+    assert sync.run_sync(spark, newer, "movies", f"{tmp_dir}/out")["pending"] == 1
+    assert {r.id: r.causes for r in upkeep.run_cascade_sync(spark, newer, f"{tmp_dir}/out").collect()} == {"f1": ["genre"], "f5": ["genre"]}
 
 
 def test_reconciliation_ignores_order_and_names_changed_fields(spark, tmp_dir):
