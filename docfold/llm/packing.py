@@ -2,12 +2,12 @@
 
 Only the number of pieces of each length matters for a packing, and lengths
 are bounded by the capacity, so the plan is made on that short table.  It
-takes the largest remaining length and completes its sequence by bin
-completion: a depth-first search over fillings in decreasing lengths, which
-visits a filling before those it dominates, starts from the best fit as
-incumbent, and leaves branches that cannot waste less.  The filling is
-repeated as often as the counts allow.  Spark then places every piece by its
-rank among pieces of its length.
+starts from plain best fit as the incumbent.  Bin completion then takes the
+largest remaining length and completes its sequence: a depth-first search over
+fillings in decreasing lengths, which visits a filling before those it
+dominates and leaves branches that cannot waste less.  The filling is repeated
+as often as the counts allow.  Spark then places every piece by its rank among
+pieces of its length.
 """
 
 from __future__ import annotations
@@ -54,31 +54,36 @@ def pieces_of(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, id_col
     return texts.mapInArrow(convert, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
-def best_filling(room: int, counts: list[int], lengths: int, enough: int) -> list[int]:
-    """Lengths, in decreasing order, that fill ``room`` but for a waste of ``enough``, or else the least waste found.
+def best_filling(room: int, counts: list[int], lengths: int, enough: int) -> dict[int, int]:
+    """How many pieces of which lengths fill ``room`` but for a waste of ``enough``, or else the least waste found.
 
-    ``lengths`` has a bit for each length that is left.
+    ``lengths`` has a bit for each length that is left.  The first filling looked at takes
+    as many as fit of each length, from the longest on, and is always completed.  Every step down
+    the search settles a whole length, so its depth is bounded by the room, not by the number of pieces.
     """
-    best, waste, steps = [], 1 << 30, 0
+    best, waste, steps = {}, room + 1, 0
 
-    def fill(room: int, top: int, chosen: list[int]) -> None:
+    def fill(room: int, top: int, chosen: dict[int, int]) -> None:
         nonlocal best, waste, steps
         length = (lengths & ((1 << (min(room, top) + 1)) - 1)).bit_length() - 1
         if length <= 0 and room < waste:  # nothing more fits
-            best, waste = list(chosen), room
-        while length > 0 and waste > enough and steps < STEPS:
-            steps += 1
-            left = counts[length]
-            if left * length + _most_below(length, counts, lengths, room) <= room - waste:
-                return  # all that is left is too little to waste less
-            counts[length] -= 1
-            chosen.append(length)
-            fill(room - length, length if left > 1 else length - 1, chosen)
-            chosen.pop()
-            counts[length] += 1
+            best, waste = dict(chosen), room
+        while length > 0 and waste > enough:
+            below = _most_below(length, counts, lengths, room)
+            for uses in range(min(counts[length], room // length), 0, -1):
+                if room - uses * length - below >= waste:
+                    break  # with fewer of this length, all that is left is too little to waste less
+                chosen[length] = uses
+                fill(room - uses * length, length - 1, chosen)
+                del chosen[length]
+                steps += 1
+                if waste <= enough or steps >= STEPS:
+                    return
             length = (lengths & ((1 << length) - 1)).bit_length() - 1
+            if room - below >= waste:
+                return
 
-    fill(room, room, [])
+    fill(room, room, {})
     return best
 
 
@@ -91,52 +96,82 @@ def _most_below(length: int, counts: list[int], lengths: int, enough: int) -> in
 
 
 def packing_plan(histogram: dict[int, int], capacity: int = CAPACITY) -> np.ndarray:
-    """The best of several plans, from one without tolerated waste to plain best fit.
+    """The best of several plans; plain best fit is the first to beat.
 
     Filling sequences completely can use up short pieces that later sequences
-    need.  The search ends with the first plan that no other can beat.
+    need, so searches differ in the waste that they tolerate.  The search ends
+    with the first plan that no other can beat.
+
+    Rows ``(length, first rank, uses, first sequence, offset)``, sorted by length and rank:
+    pieces of a length take, from ``first rank`` on, ``uses`` places in each of the sequences that
+    follow ``first sequence``, starting at ``offset``.
     """
     bound = -(-sum(n * c for n, c in histogram.items()) // capacity)
-    best, fewest = None, None
-    for enough in (0, capacity // 512, capacity // 128, capacity // 32, capacity):
-        plan, sequences = plan_with(histogram, capacity, enough)
-        if fewest is None or sequences < fewest:
-            best, fewest = plan, sequences
-        if fewest <= bound:
+    best = best_fit(histogram, capacity)
+    for enough in (0, capacity // 512, capacity // 128, capacity // 32):
+        if _sequences(best) <= bound:
             break
-    return best
+        best = min(best, completed(histogram, capacity, enough), key=_sequences)
+    plan, taken, sequence = [], dict.fromkeys(histogram, 0), 0
+    for filling, copies in best:
+        offset = 0
+        for n, uses in filling.items():
+            plan.append((n, taken[n], uses, sequence, offset))
+            taken[n] += uses * copies
+            offset += n * uses
+        sequence += copies
+    return np.array(sorted(plan), np.int64).reshape(-1, 5)
 
 
-def plan_with(histogram: dict[int, int], capacity: int, enough: int) -> tuple[np.ndarray, int]:
-    """A plan and its number of sequences.
+Fillings = list[tuple[dict[int, int], int]]  # how many pieces of which lengths share a sequence, and how many sequences are alike
 
-    Rows ``(length, first rank, uses, first sequence, offset)``, sorted by length and rank.
 
-    Pieces of a length take, from ``first rank`` on, ``uses`` places in each
-    of the sequences that follow ``first sequence``, starting at ``offset``.
-    """
+def _sequences(fillings: Fillings) -> int:
+    return sum(copies for _, copies in fillings)
+
+
+def best_fit(histogram: dict[int, int], capacity: int) -> Fillings:
+    """Each piece, longest first, goes where the least room is left that it fits in."""
+    groups: dict[int, Fillings] = {}  # by room left
+    rooms = 0  # a bit for each room that a group has
+    for n in sorted(histogram, reverse=True):
+        left = histogram[n]
+        while left:
+            tight = rooms >> n
+            room = n + (tight & -tight).bit_length() - 1 if tight else capacity
+            filling, copies = groups[room].pop() if tight else ({}, -(-left // (capacity // n)))
+            if tight and not groups[room]:
+                rooms &= ~(1 << room)
+            uses = room // n
+            full = min(copies, left // uses)
+            rest = left - full * uses if full < copies else 0
+            for k, alike in ((uses, full), (rest, int(rest > 0)), (0, copies - full - (rest > 0))):
+                if alike:
+                    groups.setdefault(room - k * n, []).append(({**filling, n: k} if k else filling, alike))
+                    rooms |= 1 << (room - k * n)
+            left -= full * uses + rest
+    return [x for group in groups.values() for x in group]
+
+
+def completed(histogram: dict[int, int], capacity: int, enough: int) -> Fillings:
+    """Complete the sequence of the longest piece that is left, as often as the counts allow, until none is."""
     counts = [histogram.get(n, 0) for n in range(capacity + 1)]
     lengths = sum(1 << n for n, c in enumerate(counts) if c)
-    taken = [0] * (capacity + 1)
-    plan, sequence = [], 0
+    fillings = []
     while lengths:
         largest = lengths.bit_length() - 1
         counts[largest] -= 1
         left = lengths if counts[largest] else lengths & ~(1 << largest)
-        filling = [largest, *best_filling(capacity - largest, counts, left, enough)]
+        others = best_filling(capacity - largest, counts, left, enough)
         counts[largest] += 1
-        uses = {n: filling.count(n) for n in filling}
-        copies = min(counts[n] // k for n, k in uses.items())
-        offset = 0
-        for n, k in uses.items():
-            plan.append((n, taken[n], k, sequence, offset))
-            taken[n] += k * copies
-            counts[n] -= k * copies
-            offset += n * k
+        filling = {largest: 1 + others.pop(largest, 0), **others}
+        copies = min(counts[n] // uses for n, uses in filling.items())
+        fillings.append((filling, copies))
+        for n, uses in filling.items():
+            counts[n] -= uses * copies
             if not counts[n]:
                 lengths &= ~(1 << n)
-        sequence += copies
-    return np.array(sorted(plan), np.int64).reshape(-1, 5), sequence
+    return fillings
 
 
 def pack(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, id_col: str = "doc_id",

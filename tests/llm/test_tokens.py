@@ -1,6 +1,7 @@
 """Sharding, packing and training order.  All texts are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -45,6 +46,36 @@ def test_plan_uses_every_piece_once():
     assert set(plan[:, 0]) == {60, 50, 40, 10} and plan[:, 3].max() + 1 <= 8
 
 
+def plain_best_fit(histogram, capacity):
+    """The number of sequences that best fit needs, one piece at a time."""
+    room = Counter()
+    for n in sorted(histogram, reverse=True):
+        for _ in range(histogram[n]):
+            left = min((r for r in room if r >= n and room[r]), default=None)
+            if left is not None:
+                room[left] -= 1
+            room[(capacity if left is None else left) - n] += 1
+    return sum(room.values())
+
+
+def test_many_short_pieces_share_sequences():
+    assert packing_plan({1: 20_000}, 4096)[:, 3].max() + 1 == 5 and packing_plan({1: 3000, 2: 10}, 4096)[:, 3].max() == 0
+    rng = random.Random(6)
+    for capacity in (50, 1000, 4096):
+        for _ in range(8):
+            mix = {min(capacity, rng.randint(1, rng.choice([5, 40, capacity]))): rng.randint(1, 300) for _ in range(rng.randint(1, 60))}
+            plan, places = packing_plan(mix, capacity), Counter()
+            ends = {n: c for n, c in mix.items()}
+            for n, first, uses, sequence, offset in plan[::-1].tolist():
+                copies = (ends[n] - first) // uses
+                ends[n] = first
+                for k in range(copies):
+                    places.update((sequence + k, offset + at) for at in range(0, n * uses, n))
+                    assert offset + n * uses <= capacity
+            assert not any(ends.values()) and sum(places.values()) == len(places) == sum(mix.values())
+            assert len({sequence for sequence, _ in places}) <= plain_best_fit(mix, capacity)
+
+
 def test_shards_are_even_and_keep_groups(spark, stored_docs):
     rows = [(k, f"group {k // 3}" if k < 60 else f"text {k}") for k in range(203)]
     docs = tag_rows(stored_docs(rows, schema="doc_id long, text string, note string")).selectExpr("_row", "text", "xxhash64(text) link")
