@@ -1,7 +1,7 @@
 """Benchmark passages, toxicity, licence notices and page text.  All texts are made up for the tests."""
 
 from docfold.llm.decontamination import benchmark_hits, drop_contaminated
-from docfold.llm.html_text import visible_text
+from docfold.llm.html_text import extract_text, visible_text
 from docfold.llm.licenses import GNU_HEADER, licence_notices, usual_templates
 from docfold.llm.toxicity import fit_lexicon, fold, toxicity_scores
 
@@ -83,3 +83,24 @@ def test_form_text_drawn_text_and_wide_columns():
     assert visible_text(f"a{drawing}b<svg/>c") == "a\nOne axis\nTwo\nbc"
     wide = "w" * 60
     assert visible_text(f"<table><tr><td>{wide}<td>1<tr><td>a<td>2</table>") == f"{wide}  1\n{'a'.ljust(60)}  2"
+
+
+def test_any_page_is_rendered_in_bounded_time_and_space(spark):
+    assert visible_text("<table><tr><td>" * 5000 + "deep") == "deep"
+    assert visible_text("<table><tr><td>x<td>" * 300 + "deep").split() == ["x"] * 300 + ["deep"]
+    for odd in ("<![foo[x]]>", "<![if IE]>", "<![CDATA[x]]>", "<!x>", "<![", "</>"):
+        assert visible_text(f"a{odd}b").replace(odd, "") == "ab"
+    assert visible_text("<p>" + "<div>" * 100_000 + "deep" + "</b>" * 100_000) == "deep"
+    assert len(visible_text("<ul><li>" * 20_000 + "deep")) < 100
+    page = "<table><tr><td>" + "word " * 8000 + "<td>1" + "<tr><td>a<td>2" * 2000 + "</table>"
+    text = visible_text(page)
+    assert text.count("word") == 8000 and len(text) < 10 * len(page) and {line.index("2") for line in text.split("\n")[-5:]} == {82}
+    pages = spark.createDataFrame([(1, None, "x"), (2, "<p>a", "y")], "page_id long, html string, text string")
+    assert sorted(map(tuple, extract_text(pages).collect())) == [(1, ""), (2, "a")]
+    assert extract_text(pages.where("false")).count() == 0
+
+
+def test_columns_stay_in_line_and_only_shown_parts_count():
+    assert visible_text("<table><tr><td colspan=2>both<td>c<tr><td>a<td>b<td>d</table>") == "both  c\na  b  d"
+    assert visible_text("<details><summary>More</summary>secret</details><details open><summary>Now</summary>shown</details>") == "More\nNow\nshown"
+    assert visible_text("<input type=submit value=Send><input value=typed>") == "Send"
