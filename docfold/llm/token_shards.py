@@ -1,11 +1,12 @@
 """Write token sequences in training order, as binary files that are read front to back.
 
-Documents are cut into sequences of a fixed number of tokens.  A keyed hash
-deals the sequences over files, and inside a file a keyed Feistel permutation
-gives each its place.  The permutation acts on a power of four and walks its
-cycles until a place within the file's size comes out, so places are unique
-and leave no gaps.  With the sizes of the files before it, a place is a global
-slot of the training order.
+Documents are cut into sequences of a fixed number of tokens.  A keyed Feistel
+permutation of all pairs of row and piece says where a sequence belongs: it
+acts on a power of four and walks its cycles until a value within the range
+comes out, so values are unique.  Equal ranges of these values are files, and
+the order inside a file is that of the values.  A sequence's global slot is its
+place there plus the sizes of the files before it.  The order depends only on
+the key and the stored table, and no sequence is counted beforehand.
 
 Every sequence is a record of ``STRIDE`` bytes that also names its document, so
 a reader finds a slot by arithmetic and can go on from there after a stop.
@@ -21,13 +22,13 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docfold.llm.rows import ROW_MARK, read_documents, slices, tag_rows, text_or_empty
+from docfold.llm.rows import read_documents, saved, slices, tag_rows, text_or_empty
 from docfold.llm.tokens import byte_encoder, tokenizer_file
 from docfold.session import work_dir
 
 SEQUENCE_TOKENS = 512
 END_OF_TEXT = 50256  # closes every document and fills up its last sequence
-FILE_TEXT_BYTES = 32 << 20  # text in a file, about
+FILE_RECORDS = 250_000  # in a file, at most about; a quarter gigabyte
 RECORD = np.dtype([("doc_id", "<i8"), ("piece", "<i4"), ("n_tokens", "<i4"), ("ids", "<u2", SEQUENCE_TOKENS), ("end", "u1")])
 STRIDE = RECORD.itemsize
 NO_ID = -(2**63)
@@ -53,55 +54,58 @@ def feistel(place: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def sequences_of(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows ``(_row, doc_id, piece, n_tokens, ids)``; ``ids`` are compressed for the shuffle that follows."""
-    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, press = byte_encoder(vocabulary), zstandard.ZstdCompressor(1)
-        for b in slices(batches, 64):
-            source, piece, length, data = [], [], [], []
-            for k, text in enumerate(b["text"].to_pylist()):
-                ids = np.array([*codec.encode_ordinary(text), END_OF_TEXT], "<u2")
-                for n, start in enumerate(range(0, len(ids), SEQUENCE_TOKENS)):
-                    part = ids[start:start + SEQUENCE_TOKENS]
-                    source.append(k)
-                    piece.append(n)
-                    length.append(len(part))
-                    data.append(press.compress(part.tobytes()))
-            at = pa.array(source, pa.int32())
-            yield pa.RecordBatch.from_arrays([b["_row"].take(at), b["doc_id"].take(at), pa.array(piece, pa.int32()),
-                                              pa.array(length, pa.int32()), pa.array(data, pa.binary())],
-                                             ["_row", "doc_id", "piece", "n_tokens", "ids"])
+def numbered_texts(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
+    """Rows ``(number, doc_id, text)`` of a stored table, each with a number of its own, and the end of the numbers.
 
+    A row's number is its place in its file plus the sizes of the files before it.
+    """
     texts = tag_rows(docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text")))
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(convert, f"_row {ROW_MARK}, doc_id {kind}, piece int, n_tokens int, ids binary")
+    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
+    files = saved(texts.groupBy("_row.file").agg((F.max("_row.place") + 1).alias("size")).withColumn(
+        "first", F.coalesce(F.sum("size").over(before), F.lit(0))))
+    end = files.agg(F.max(F.col("first") + F.col("size"))).first()[0] or 0
+    numbered = texts.join(F.broadcast(files), F.col("_row.file") == F.col("file"))
+    return numbered.select((F.col("first") + F.col("_row.place")).alias("number"), "doc_id", "text"), end
 
 
 def write_training_order(docs: DataFrame, vocabulary: str, path: str, key: int = 1, id_col: str = "doc_id",
                          text_col: str = "text") -> None:
-    """Write all sequences below ``path``: file ``k`` is the only one in the folder ``file=k``.
+    """Write all sequences of a stored table below ``path``: file ``k`` is the only one in the folder ``file=k``.
 
     Ids must be integers.  Null and empty texts give one sequence that holds
     only end-of-text tokens.  A table without rows gives a folder without files.
     """
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    files = 1 + size // FILE_TEXT_BYTES
-    dealt = sequences_of(docs, vocabulary, id_col, text_col).withColumn(
-        "file", F.pmod(F.xxhash64("_row", "piece", F.lit(key)), F.lit(files)).cast("int"))
-    per_file = Window.partitionBy("file")
-    counted = dealt.repartition(files, "file").select(
-        "file", "doc_id", "piece", "n_tokens", "ids", F.count(F.lit(1)).over(per_file).alias("n"),
-        (F.row_number().over(per_file.orderBy("_row", "piece")) - 1).cast("long").alias("i"))
-
-    def order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A token has at least one byte, which bounds the sequences of a text and of all texts.
+    length = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + 1
+    pieces = F.ceil(length / SEQUENCE_TOKENS)
+    most_pieces, most_records = docs.agg(F.max(pieces), F.sum(pieces)).first()
+    texts, rows = numbered_texts(docs, id_col, text_col)
+    values = max(1, rows * (most_pieces or 1))
+    files = 1 + (most_records or 0) // FILE_RECORDS
+    width = -(-values // files)
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec, press = byte_encoder(vocabulary), zstandard.ZstdCompressor(1)
+        for b in slices(batches, 64):
+            source, piece, length, data = [], [], [], []
+            for k, text in enumerate(b["text"].to_pylist()):
+                ids = np.array([*codec.encode_ordinary(text), END_OF_TEXT], "<u2")
+                for n, start in enumerate(range(0, len(ids), SEQUENCE_TOKENS)):
+                    part = ids[start:start + SEQUENCE_TOKENS]
+                    source.append(k)
+                    piece.append(n)
+                    length.append(len(part))
+                    data.append(press.compress(part.tobytes()))  # for the shuffle that follows
+            value = feistel(b["number"].to_numpy()[source] + rows * np.array(piece, np.int64), values, key)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((value // width).astype(np.int32)), pa.array(value), b["doc_id"].take(pa.array(source, pa.int32())),
+                 pa.array(piece, pa.int32()), pa.array(length, pa.int32()), pa.array(data, pa.binary())],
+                ["file", "value", "doc_id", "piece", "n_tokens", "ids"])
+
+    def record(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plain = zstandard.ZstdDecompressor()
         for b in slices(batches, 4096):
-            file, n, i = (b[c].to_numpy() for c in ("file", "n", "i"))
-            place = np.empty(len(i), np.int64)
-            for k in np.unique(file):
-                own = file == k
-                place[own] = feistel(i[own], int(n[own][0]), key + int(k))
-            records = np.zeros(len(i), RECORD)
+            records = np.zeros(b.num_rows, RECORD)
             records["doc_id"] = b["doc_id"].fill_null(NO_ID).to_numpy()
             records["piece"], records["n_tokens"] = b["piece"].to_numpy(), b["n_tokens"].to_numpy()
             records["ids"] = END_OF_TEXT
@@ -110,9 +114,11 @@ def write_training_order(docs: DataFrame, vocabulary: str, path: str, key: int =
                 row[:len(known)] = known
             raw = records.tobytes()
             data = [raw[at:at + STRIDE - 1] for at in range(0, len(raw), STRIDE)]
-            yield pa.RecordBatch.from_arrays([b["file"], pa.array(place), pa.array(data, pa.binary())], ["file", "place", "data"])
+            yield pa.RecordBatch.from_arrays([b["file"], pa.array(data, pa.binary())], ["file", "data"])
 
-    placed = counted.mapInArrow(order, "file int, place long, data binary").sortWithinPartitions("file", "place")
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    sequences = texts.mapInArrow(cut, f"file int, value long, doc_id {kind}, piece int, n_tokens int, ids binary")
+    placed = sequences.repartitionById(files, F.col("file")).sortWithinPartitions("file", "value").mapInArrow(record, "file int, data binary")
     # The text writer ends each record with a line feed, and commits files as Spark does for any table.
     placed.select("file", F.col("data").cast("string").alias("value")).write.partitionBy("file").text(path)
 
@@ -122,7 +128,9 @@ def read_training_order(spark: SparkSession, path: str, first_slot: int = 0) ->
 
     Files that end before the slot are not read.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(path)
+    files = spark.read.format("binaryFile").load(path)
+    if "file" not in files.columns:  # nothing was written
+        files = files.withColumn("file", F.lit(0))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     starts = files.select("file", (F.col("length") / STRIDE).cast("long").alias("n")).withColumn(
         "start", F.coalesce(F.sum("n").over(before), F.lit(0))).where(F.col("start") + F.col("n") > first_slot)

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from docfold.llm.packing import pack, packing_plan
@@ -89,7 +90,9 @@ def test_shards_are_even_and_keep_groups(spark, stored_docs):
     assert balanced_shards(docs.limit(0)).count() == 0
 
 
-def test_training_order_round_trip(spark, stored_docs, tmp_path):
+@pytest.mark.parametrize("records", [250_000, 60])
+def test_training_order_round_trip(spark, stored_docs, tmp_path, monkeypatch, records):
+    monkeypatch.setattr("docfold.llm.token_shards.FILE_RECORDS", records)
     rows = [(k, "some words \n and é " * (k * 7 % 90)) for k in range(50)] + [(50, None), (None, "no id")]
     vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
     write_training_order(stored_docs(rows), vocabulary, str(tmp_path / "out"))
@@ -100,10 +103,19 @@ def test_training_order_round_trip(spark, stored_docs, tmp_path):
         parts = got[got.doc_id == doc_id].sort_values("piece")
         ids = [i for data, n in zip(parts.ids, parts.n_tokens) for i in np.frombuffer(data, "<u2")[:n].tolist()]
         assert codec.decode(ids[:-1]) == text
+    assert got.doc_id.tolist() != sorted(got.doc_id.tolist())
     late = read_training_order(spark, str(tmp_path / "out"), first_slot=20)
     assert sorted(r.slot for r in late.collect()) == list(range(20, len(got)))
 
 
+def test_no_documents_have_no_training_order(spark, stored_docs, tmp_path):
+    docs = stored_docs([(1, "x"), (1, "x")])
+    write_training_order(docs.where("false"), tokenizer_file("byte_bpe_50k.tiktoken"), str(tmp_path / "none"))
+    assert read_training_order(spark, str(tmp_path / "none")).count() == 0
+    write_training_order(docs, tokenizer_file("byte_bpe_50k.tiktoken"), str(tmp_path / "two"))
+    assert [r.slot for r in read_training_order(spark, str(tmp_path / "two")).collect()] == [0, 1]
+
+
 def test_feistel_is_a_permutation():
     for size in (1, 2, 3, 100, 4097):
         assert sorted(feistel(np.arange(size), size, 9)) == list(range(size))
