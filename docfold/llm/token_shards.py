@@ -28,7 +28,7 @@ from docfold.session import work_dir
 
 SEQUENCE_TOKENS = 512
 END_OF_TEXT = 50256  # closes every document and fills up its last sequence
-FILE_RECORDS = 250_000  # in a file, at most about; a quarter gigabyte
+FILE_RECORDS = 100_000  # in a file, at most about; readers hold a file, a tenth of a gigabyte, in memory
 RECORD = np.dtype([("doc_id", "<i8"), ("piece", "<i4"), ("n_tokens", "<i4"), ("ids", "<u2", SEQUENCE_TOKENS), ("end", "u1")])
 STRIDE = RECORD.itemsize
 NO_ID = -(2**63)

@@ -90,7 +90,7 @@ def test_shards_are_even_and_keep_groups(spark, stored_docs):
     assert balanced_shards(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("records", [250_000, 60])
+@pytest.mark.parametrize("records", [100_000, 60])
 def test_training_order_round_trip(spark, stored_docs, tmp_path, monkeypatch, records):
     monkeypatch.setattr("docfold.llm.token_shards.FILE_RECORDS", records)
     rows = [(k, "some words \n and é " * (k * 7 % 90)) for k in range(50)] + [(50, None), (None, "no id")]
