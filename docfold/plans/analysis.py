@@ -13,7 +13,7 @@ term is very frequent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docfold import schemas
@@ -249,3 +249,23 @@ def nested_children(docs: DataFrame, path: str, key: str = "id") -> DataFrame:
     fields = [f.name for f in docs.schema[path].dataType.elementType.fields]
     return exploded.select("doc_id", F.col("ordinal").cast("int").alias("ordinal"),
                            *[F.col(f"__o.{n}").alias(n) for n in fields])
+
+
+# ---- suggestions -----------------------------------------------------------------------
+
+PREFIX_LENGTH = 20
+SUGGESTED = 10
+
+
+def title_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """For the first characters of any title, up to ``PREFIX_LENGTH``, the best-rated films that begin so.
+
+    Titles are compared by their lower-case words.  The ranking keeps at most ``SUGGESTED``
+    films of a prefix in every task before it shuffles, so a common first letter is no burden.
+    """
+    words = F.transform(word_tokens(F.col("title")), lambda w: lowercase(w))
+    titles = C.movies_full_build(spark, root).select("id", "title", "imdb_rating", F.array_join(words, " ").alias("key")).where("key <> ''")
+    sizes = F.sequence(F.lit(1), F.least(F.length("key"), F.lit(PREFIX_LENGTH)))
+    typed = titles.select(F.explode(F.transform(sizes, lambda n: F.substring("key", F.lit(1), n))).alias("prefix"), "id", "title", "imdb_rating")
+    best = Window.partitionBy("prefix").orderBy(F.desc("imdb_rating"), "id")
+    return typed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= SUGGESTED).select("prefix", "rank", "id", "title", "imdb_rating")

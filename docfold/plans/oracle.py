@@ -45,6 +45,7 @@ NESTED = {
     "persons_full_build": "person_documents",
     "credits_by_film_role": "credits_by_film_role",
     "keyword_index_all": "keyword_index_all",
+    "film_version_history": "film_version_history",
 }
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docfold.functions.porter import porter_stem
 from docfold.functions.russian import russian_stem
 from docfold.functions.text import RUSSIAN_STOP_WORDS, strip_possessive, word_tokens
-from docfold.plans import analysis
+from docfold.plans import analysis, catalog
 from docfold.plans.analysis import analyze_terms, text_postings, tokenize_corpus
 from docfold import schemas
 
@@ -127,3 +127,14 @@ def test_rare_and_frequent_terms_give_the_same_tokens(spark, monkeypatch):
     want = sorted(map(str, analysis.analyze_terms(tokens).select("id", "pos", "term").collect()))
     monkeypatch.setattr(analysis, "FREQUENT_TERMS", 3)
     assert sorted(map(str, analysis.analyze_terms(tokens).select("id", "pos", "term").collect())) == want
+
+
+def test_suggestions_match_a_plain_ranking(spark, sf0001):
+    films = catalog.movies_full_build(spark, sf0001).select("id", "title", "imdb_rating", word_tokens(F.col("title")).alias("words")).collect()
+    by_prefix = {}
+    for f in films:
+        key = " ".join(f.words).lower()
+        for n in range(1, min(20, len(key)) + 1):
+            by_prefix.setdefault(key[:n], []).append((-f.imdb_rating, f.id, f.title))
+    want = {(p, rank, i, t, -r) for p, found in by_prefix.items() for rank, (r, i, t) in enumerate(sorted(found)[:10], 1)}
+    assert {tuple(r) for r in analysis.title_suggestions(spark, sf0001).collect()} == want
