@@ -251,10 +251,10 @@ def nested_children(docs: DataFrame, path: str, key: str = "id") -> DataFrame:
                            *[F.col(f"__o.{n}").alias(n) for n in fields])
 
 
-# ---- suggestions -----------------------------------------------------------------------
+# ---- suggestions to users and editors -----------------------------------------------------------------------
 
 PREFIX_LENGTH = 20
-SUGGESTED = 10
+SUGGESTED = 10  # films of a prefix, and words of a genre
 
 
 def title_suggestions(spark: SparkSession, root: str) -> DataFrame:
@@ -269,3 +269,25 @@ def title_suggestions(spark: SparkSession, root: str) -> DataFrame:
     typed = titles.select(F.explode(F.transform(sizes, lambda n: F.substring("key", F.lit(1), n))).alias("prefix"), "id", "title", "imdb_rating")
     best = Window.partitionBy("prefix").orderBy(F.desc("imdb_rating"), "id")
     return typed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= SUGGESTED).select("prefix", "rank", "id", "title", "imdb_rating")
+
+
+def genre_marking_words(spark: SparkSession, root: str) -> DataFrame:
+    """The ``SUGGESTED`` words of each genre that are most typical of its films, for editors who classify others.
+
+    With shares g/G of the genre's documents and n/N of all that hold a word, the score is
+    (g/G - n/N) * (g/G) / (n/N); only words in at least three of the genre's documents count.
+    Documents are counted map-side first, so neither a common word nor a large genre is gathered.
+    """
+    held = F.array_distinct(F.transform(F.concat(word_tokens(F.col("title")), word_tokens(F.col("description"))), lambda w: lowercase(w)))
+    docs = staged(C.movies_full_build(spark, root).select(F.array_distinct("genre").alias("genres"), held.alias("words")), "document-words")
+    total = docs.count()
+    of_word = docs.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
+    of_genre = docs.select(F.explode("genres").alias("genre")).groupBy("genre").agg(F.count(F.lit(1)).alias("size"))
+    both = docs.select(F.explode("genres").alias("genre"), "words").select("genre", F.explode("words").alias("word"))
+    both = both.groupBy("genre", "word").agg(F.count(F.lit(1)).alias("genre_docs")).where("genre_docs >= 3")
+    # The score times G * G: whole numbers and one division, so equal scores compare as equal.
+    scaled = F.col("genre_docs") * (F.col("genre_docs") * total - F.col("docs") * F.col("size")) / F.col("docs")
+    scored = both.join(of_word, "word").join(of_genre, "genre").withColumn("scaled", scaled).where("scaled > 0")
+    best = Window.partitionBy("genre").orderBy(F.desc("scaled"), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= SUGGESTED).select(
+        "genre", "rank", "word", "genre_docs", "docs", (F.col("scaled") / F.col("size") / F.col("size")).alias("score"))

@@ -1,5 +1,8 @@
 """Tokenizer, stop words, stemmers and the full analyzer chain."""
 
+from collections import Counter
+from fractions import Fraction
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,3 +141,19 @@ def test_suggestions_match_a_plain_ranking(spark, sf0001):
             by_prefix.setdefault(key[:n], []).append((-f.imdb_rating, f.id, f.title))
     want = {(p, rank, i, t, -r) for p, found in by_prefix.items() for rank, (r, i, t) in enumerate(sorted(found)[:10], 1)}
     assert {tuple(r) for r in analysis.title_suggestions(spark, sf0001).collect()} == want
+
+
+def test_marking_words_match_exact_fractions(spark, sf0001):
+    docs = catalog.movies_full_build(spark, sf0001).select(
+        "genre", F.concat(word_tokens(F.col("title")), word_tokens(F.col("description"))).alias("words")).collect()
+    held = [(set(d.genre), {w.lower() for w in d.words}) for d in docs]
+    n, size = Counter(w for _, words in held for w in words), Counter(g for genres, _ in held for g in genres)
+    both = Counter((g, w) for genres, words in held for g in genres for w in words)
+    scores = {}
+    for (g, w), k in both.items():
+        share, overall = Fraction(k, size[g]), Fraction(n[w], len(held))
+        if k >= 3 and share > overall:
+            scores.setdefault(g, []).append((-(share - overall) * share / overall, w))
+    want = {(g, rank, w, both[g, w], n[w], round(float(-x), 9)) for g, found in scores.items() for rank, (x, w) in enumerate(sorted(found)[:10], 1)}
+    got = analysis.genre_marking_words(spark, sf0001).collect()
+    assert {(*tuple(r)[:5], round(r.score, 9)) for r in got} == want and len(got) == len(want) > 20
