@@ -48,11 +48,6 @@ def null_if_empty(c: Column) -> Column:
     return F.when(F.size(c) > 0, c)
 
 
-def build_object(**fields: Column) -> Column:
-    """A fixed-key object whose null values are kept."""
-    return F.struct(*[v.alias(k) for k, v in fields.items()])
-
-
 def sorted_list(c: Column) -> Column:
     """Ascending, nulls first, strings by code point (Spark compares UTF-8 bytes)."""
     return F.sort_array(c, asc=True)

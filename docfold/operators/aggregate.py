@@ -1,4 +1,4 @@
-"""Per-root aggregation of children into sorted lists, and projections of source columns.
+"""Per-root aggregation of children into sorted lists.
 
 Lists are sorted (ascending, nulls first, strings by code point) so the
 result does not depend on partitioning.  Distinct object lists first remove
@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 from docfold.functions.scalars import reorder_struct, sorted_list
 
 
-def project_fields(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Select and rename columns: ``{"rating": "imdb_rating", "title": "title"}``."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
 def aggregate_names(df: DataFrame, keys: list[str], value: str, sep: str | None = None, out: str = "names") -> DataFrame:
     """Sorted non-null values per group, repeats kept; joined with ``sep`` when given."""
     names = sorted_list(F.collect_list(F.col(value)))
@@ -27,18 +22,7 @@ def aggregate_names(df: DataFrame, keys: list[str], value: str, sep: str | None
     return df.groupBy(*keys).agg(names.alias(out))
 
 
-def aggregate_members(df: DataFrame, keys: list[str], id_col: str, name_col: str, out: str = "members") -> DataFrame:
-    """One (id, name) per row of each group, ordered by name then id, null names kept."""
-    pairs = sorted_list(F.collect_list(F.struct(F.col(name_col).alias("name"), F.col(id_col).alias("id"))))
-    return df.groupBy(*keys).agg(reorder_struct(pairs, ["id", "name"]).alias(out))
-
-
 def aggregate_distinct_objects(df: DataFrame, keys: list[str], fields: list[str], out: str = "objects") -> DataFrame:
     """The distinct objects of ``fields`` per group, sorted by their fields in order."""
     distinct = df.select(*keys, *fields).distinct()
     return distinct.groupBy(*keys).agg(sorted_list(F.collect_list(F.struct(*fields))).alias(out))
-
-
-def group_by_entity(df: DataFrame, key: str, carry: list[str], aggs: list[Column]) -> DataFrame:
-    """Group by an entity's key while carrying its other columns (functionally dependent on the key)."""
-    return df.groupBy(key, *carry).agg(*aggs)

@@ -83,11 +83,6 @@ def scan_changed(df: DataFrame, cursor: Cursor, ts: str = "updated_at", key: str
     return df.where(after_cursor(cursor, ts, key))
 
 
-def count_pending(df: DataFrame, cursor: Cursor, ts: str = "updated_at", key: str = "id") -> int:
-    """The backlog size, the probe that decides whether a sync has work."""
-    return scan_changed(df, cursor, ts, key).count()
-
-
 def next_page(df: DataFrame, cursor: Cursor, n: int, ts: str = "updated_at", key: str = "id") -> DataFrame:
     """The ``n`` oldest changed roots, ranked 1..n (a distributed top-k, then a bounded window)."""
     page = scan_changed(df, cursor, ts, key).orderBy(F.col(ts), F.col(key)).limit(n)
@@ -102,20 +97,6 @@ def advance_cursor(batch: DataFrame, previous: Cursor, ts: str = "updated_at", k
     return Cursor(r["t"], r["k"], "stored")
 
 
-def resume_changes(changes: DataFrame, cursors: DataFrame, pipelines: list[str], ts: str = "updated_at",
-                   key: str = "id") -> DataFrame:
-    """Changed rows of many pipelines at once, each after its own cursor.
-
-    ``changes`` carries a ``pipeline`` column; the cursor table is small (one
-    row per pipeline) and is broadcast.
-    """
-    eff = effective_cursor_rows(cursors, pipelines).withColumnRenamed("pipeline", "__p")
-    j = changes.join(F.broadcast(eff), changes["pipeline"] == eff["__p"], "inner")
-    c, t, k = F.col(ts), F.col("cursor_updated_at"), F.col("cursor_id")
-    after = c.isNotNull() & F.when(k.isNull(), c > t).otherwise((c > t) | ((c == t) & (F.col(key) > k)))
-    return j.where(after).drop("__p", "cursor_updated_at", "cursor_id", "origin")
-
-
 def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str], rank_col: str = "rank",
                 checkpoint: bool = True) -> DataFrame:
     """1-based position of each row within its group in ``order_cols`` order.
@@ -145,7 +126,6 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str], ran
     return out.drop("__part", "__idx", "__start", "__n", "__offset", *[f"__g_{c}" for c in ["__part", *group_cols]])
 
 
-
 def running_sum(df: DataFrame, order_cols: list[str], weight: str, out: str, index_out: str | None = None) -> DataFrame:
     """Add the running sum of ``weight`` in ``order_cols`` order (and, optionally, the 1-based row index).
 

@@ -73,31 +73,3 @@ def attach_aggregate(root: DataFrame, agg: DataFrame, key: str = "id", agg_key:
     """Left join of roots to one row of aggregated children per root."""
     a = agg.withColumnRenamed(agg_key, "__k")
     return root.join(a, root[key] == a["__k"], "left").drop("__k")
-
-
-def pivot_roles(credits: DataFrame, key: str, role_col: str, roles: list[str],
-                outputs: dict[str, Column]) -> DataFrame:
-    """One aggregate per root with one column per (role, output).
-
-    Instead of one join per role, a single ``groupBy`` collects every role at
-    once, with ``when(role == r, value)`` selecting each role's values; other
-    roles contribute nulls, which ``collect_list`` skips.  ``outputs`` maps a
-    suffix to a value expression; the result columns are ``<role>_<suffix>``.
-    """
-    aggs = []
-    for r in roles:
-        for suffix, value in outputs.items():
-            aggs.append(F.collect_list(F.when(F.col(role_col) == F.lit(r), value)).alias(f"{r}_{suffix}"))
-    return credits.groupBy(key).agg(*aggs)
-
-
-def expand_links(root: DataFrame, links: DataFrame, dim: DataFrame, root_fk: str, dim_fk: str,
-                 root_key: str = "id", dim_key: str = "id", dim_prefix: str = "film_") -> DataFrame:
-    """Root to link to entity, both left joins, so childless roots survive.
-
-    The entity's columns are prefixed with ``dim_prefix``.
-    """
-    d = dim.select(*[F.col(c).alias(dim_prefix + c) for c in dim.columns])
-    l = links.withColumnRenamed(root_fk, "__rk")
-    out = root.join(l, root[root_key] == l["__rk"], "left").drop("__rk")
-    return out.join(d, out[dim_fk] == d[dim_prefix + dim_key], "left")

@@ -80,20 +80,6 @@ def reject_rows(tagged: DataFrame, schema: T.StructType, pipeline: str, key: str
         F.lit(pipeline).alias("pipeline"), F.col(key).alias("id"), "errors", document_json(schema).alias("document"))
 
 
-def assign_doc_id(docs: DataFrame, key: str = "id") -> DataFrame:
-    """Copy the document key to ``_id``, keeping both."""
-    return docs.withColumn("_id", F.col(key))
-
-
-def load_metrics(valid: DataFrame, rejects: DataFrame, pipeline: str) -> DataFrame:
-    """One row per pipeline: loaded and rejected counts, in one aggregation over the tagged union."""
-    both = valid.select(F.lit("loaded").alias("status")).unionByName(rejects.select(F.lit("rejected").alias("status")))
-    return both.agg(
-        F.lit(pipeline).alias("pipeline"),
-        F.count(F.when(F.col("status") == "loaded", 1)).alias("loaded"),
-        F.count(F.when(F.col("status") == "rejected", 1)).alias("rejected"))
-
-
 def conform_documents(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast a typed table to ``schema``: declared fields only, in order, missing ones null.
 

@@ -243,14 +243,6 @@ def keyword_index_all(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def nested_children(docs: DataFrame, path: str, key: str = "id") -> DataFrame:
-    """One row per object of list ``path``: doc_id, ordinal and the object's fields."""
-    exploded = docs.select(F.col(key).alias("doc_id"), F.posexplode(path).alias("ordinal", "__o"))
-    fields = [f.name for f in docs.schema[path].dataType.elementType.fields]
-    return exploded.select("doc_id", F.col("ordinal").cast("int").alias("ordinal"),
-                           *[F.col(f"__o.{n}").alias(n) for n in fields])
-
-
 # ---- suggestions to users and editors -----------------------------------------------------------------------
 
 PREFIX_LENGTH = 20

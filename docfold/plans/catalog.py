@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold import schemas
-from docfold.functions.scalars import reorder_struct, sorted_list, split_list
-from docfold.operators.links import filter_role, resolve_links
-from docfold.operators.validate import reject_rows, with_errors
+from docfold.functions.scalars import reorder_struct, sorted_list, split_list, unpack_pairs
+from docfold.operators.aggregate import aggregate_names
+from docfold.operators.links import attach_aggregate, filter_role, resolve_links
+from docfold.operators.validate import validate_documents, with_errors
 from docfold.plans import documents as D
 from docfold.sources.tables import Catalog
 
@@ -42,13 +43,11 @@ def tagged_documents(spark: SparkSession, root: str, pipeline: str, roots: DataF
 
 
 def valid_documents(spark: SparkSession, root: str, pipeline: str) -> DataFrame:
-    schema = schemas.DOCUMENT_SCHEMAS[pipeline]
-    t = tagged_documents(spark, root, pipeline)
-    return t.where(F.size("errors") == 0).select(*[f.name for f in schema.fields])
+    return validate_documents(build_documents(spark, root, pipeline), schemas.DOCUMENT_SCHEMAS[pipeline], pipeline)[0]
 
 
 def rejected_documents(spark: SparkSession, root: str, pipeline: str) -> DataFrame:
-    return reject_rows(tagged_documents(spark, root, pipeline), schemas.DOCUMENT_SCHEMAS[pipeline], pipeline)
+    return validate_documents(build_documents(spark, root, pipeline), schemas.DOCUMENT_SCHEMAS[pipeline], pipeline)[1]
 
 
 def movies_full_build(spark: SparkSession, root: str) -> DataFrame:
@@ -225,7 +224,9 @@ def movie_nested_credits(spark: SparkSession, root: str) -> DataFrame:
 
 def legacy_genre_split(spark: SparkSession, root: str) -> DataFrame:
     """The legacy pipe-joined genre string split back into pieces, as the original loader did."""
-    rows = movie_source_rows(spark, root)
+    c = Catalog(spark, root)
+    names = resolve_links(c.genre_filmwork.select("genre_id", "filmwork_id"), c.genre.select("id", "name"), "genre_id")
+    rows = attach_aggregate(c.filmwork.select("id"), aggregate_names(names.select("filmwork_id", "name"), ["filmwork_id"], "name", "|", "genre"))
     return rows.select("id", F.posexplode(split_list(F.col("genre"))).alias("ordinal", "genre"))
 
 
@@ -234,9 +235,7 @@ def legacy_credit_unpack(spark: SparkSession, root: str) -> DataFrame:
     rows = movie_source_rows(spark, root)
 
     def pieces(path: str):
-        return F.coalesce(F.transform(split_list(F.col(path)), lambda x, i: F.struct(
-            F.lit(path).alias("path"), i.alias("ordinal"), x.alias("piece"))),
-            F.array().cast("array<struct<path:string,ordinal:int,piece:string>>"))
-    p = rows.select("id", F.explode(F.concat(pieces("actors"), pieces("writers"))).alias("p"))
-    fields = F.split(F.col("p.piece"), ",", -1)
-    return p.select("id", "p.path", "p.ordinal", F.get(fields, 0).alias("person_id"), F.get(fields, 1).alias("name"))
+        return F.coalesce(F.transform(unpack_pairs(F.col(path)), lambda x, i: F.struct(
+            F.lit(path).alias("path"), i.alias("ordinal"), x["id"].alias("person_id"), x["name"].alias("name"))),
+            F.array().cast("array<struct<path:string,ordinal:int,person_id:string,name:string>>"))
+    return rows.select("id", F.explode(F.concat(pieces("actors"), pieces("writers"))).alias("p")).select("id", "p.*")

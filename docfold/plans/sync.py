@@ -21,13 +21,13 @@ import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docfold import schemas
 from docfold.operators.cursor import (EPOCH, Cursor, advance_cursor, at_or_before_cursor, effective_cursor_rows,
-                                      rank_within, read_cursor, running_sum, scan_changed, time_literal)
+                                      next_page, rank_within, read_cursor, running_sum, scan_changed, time_literal)
 from docfold.operators.links import restrict_to
 from docfold.operators.validate import conform_documents, reject_rows, with_errors
 from docfold.plans import documents as D
@@ -74,21 +74,23 @@ def pending_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def next_movie_page(spark: SparkSession, root: str, size: int = PAGE_SIZE["movies"]) -> DataFrame:
     """The next page of changed films after the movies cursor, oldest first."""
-    page = changed_roots_of(spark, root, "movies").select("id", "updated_at")
-    page = page.orderBy("updated_at", "id").limit(size)
-    return page.withColumn("rank", F.row_number().over(Window.orderBy("updated_at", "id")))
+    films = Catalog(spark, root).filmwork.select("id", "updated_at")
+    return next_page(films, pipeline_cursor(spark, root, "movies"), size)
 
 
 def sync_page_plan(spark: SparkSession, root: str) -> DataFrame:
-    """Every pipeline's backlog cut into fixed-size pages, with the cursor stored after each page.
+    """Every pipeline's backlog cut into fixed-size pages, with the cursor to store after each page."""
+    return in_pages(changed_roots(spark, root))
+
+
+def in_pages(backlog: DataFrame, sizes: dict[str, int] = PAGE_SIZE) -> DataFrame:
+    """``backlog(pipeline, id, updated_at)`` with each root's page and the greatest (time, id) on it.
 
     Positions come from ``rank_within``, which numbers a large backlog
     without sorting it in one task.
     """
-    backlog = changed_roots(spark, root)
     ranked = rank_within(backlog, ["pipeline"], ["updated_at", "id"], "rank")
-    size = F.when(F.col("pipeline") == "person", PAGE_SIZE["person"]).when(
-        F.col("pipeline") == "genre", PAGE_SIZE["genre"]).otherwise(PAGE_SIZE["movies"])
+    size = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])[F.col("pipeline")]
     paged = ranked.withColumn("page", F.ceil(F.col("rank") / size).cast("int"))
     ends = paged.groupBy("pipeline", "page").agg(F.max(F.struct("updated_at", "id")).alias("m"))
     ends = ends.select(F.col("pipeline").alias("p"), F.col("page").alias("pg"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docfold import schemas
-from docfold.operators.cursor import Cursor, advance_cursor, rank_within, scan_changed, time_literal
+from docfold.operators.cursor import Cursor, advance_cursor, scan_changed, time_literal
 from docfold.operators.links import filter_role, resolve_links
 from docfold.operators.validate import reject_rows, with_errors
 from docfold.plans import catalog, feed, sync
@@ -52,32 +52,41 @@ def paged_sync_round(spark: SparkSession, root: str) -> DataFrame:
     return page_history(spark, store)
 
 
-def load_movie_pages(spark: SparkSession, root: str, store: str, size: int = sync.PAGE_SIZE["movies"]) -> DataFrame:
-    """Write the valid documents of the whole movies backlog by page, and return them with their page.
+def load_pages(spark: SparkSession, root: str, store: str, pipeline: str, size: int | None = None) -> DataFrame:
+    """Write the valid documents of a pipeline's whole backlog page by page, and return its roots with their pages.
 
-    Pages are cut over all changed films, so a rejected film takes its place
-    on one.  The table is keyed by page: a page is replaced as a whole.  One
-    commit holds the cursor after the last page.
+    Pages are cut over all changed roots, so a rejected one takes its place on
+    one.  All documents are built and written together; then each page is
+    committed in turn with the cursor that follows it.  A load that stops in
+    between leaves whole pages and the cursor of the last of them.
     """
     ensure_checkpoint_dir(spark)
-    cursor = sync.pipeline_cursor(spark, root, "movies")
-    films = scan_changed(Catalog(spark, root).filmwork, cursor).checkpoint(eager=True)
-    ranked = rank_within(films.select(F.lit("movies").alias("pipeline"), "id", "updated_at"),
-                         ["pipeline"], ["updated_at", "id"], "rank")
-    pages = ranked.select("id", F.ceil(F.col("rank") / size).cast("int").alias("page"))
-    tagged = with_errors(sync.documents_for_roots(spark, root, "movies", films), schemas.MOVIE)
-    tagged = tagged.join(pages, "id").checkpoint(eager=True)
-    end = advance_cursor(films, cursor)
-    KeyedTable(spark, f"{store}/movies_rejects", ["pipeline", "id"]).upsert(reject_rows(tagged, schemas.MOVIE, "movies"))
-    written = KeyedTable(spark, f"{store}/movie_pages", "page")
-    written.upsert(tagged.where(F.size("errors") == 0).select("page", *MOVIE_COLUMNS),
-                   {"cursor": {"updated_at": end.updated_at.isoformat(), "id": end.id}})
-    return written.read(T.StructType([T.StructField("page", T.IntegerType()), *schemas.MOVIE.fields]))
-
-
-def sync_page_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The valid documents of the movies backlog with the page that each is on."""
-    return load_movie_pages(spark, root, work_dir(spark, "movie-pages"))
+    schema, sizes = schemas.DOCUMENT_SCHEMAS[pipeline], sync.PAGE_SIZE if size is None else {pipeline: size}
+    roots = sync.changed_roots_of(spark, root, pipeline).checkpoint(eager=True)
+    paged = sync.in_pages(roots.select(F.lit(pipeline).alias("pipeline"), "id", "updated_at"), sizes).checkpoint(eager=True)
+    tagged = with_errors(sync.documents_for_roots(spark, root, pipeline, roots), schema)
+    tagged = tagged.join(paged.select("id", "page").distinct(), "id").checkpoint(eager=True)
+    KeyedTable(spark, f"{store}/{pipeline}_rejects", ["pipeline", "id"]).upsert(reject_rows(tagged, schema, pipeline))
+    ends = paged.select("page", "page_cursor_updated_at", "page_cursor_id").distinct().orderBy("page").collect()
+    KeyedTable(spark, f"{store}/{pipeline}_pages", "page").upsert_parts(
+        tagged.where(F.size("errors") == 0).select("page", *schema.fieldNames()), "page",
+        {page: {"cursor": {"updated_at": time.isoformat(), "id": last}} for page, time, last in ends})
+    return paged
+
+
+def load_backlog_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Load every pipeline's backlog page by page into a fresh store; each root with its page and the cursor stored after that."""
+    store = work_dir(spark, "backlog-pages")
+    parts = [load_pages(spark, root, store, p) for p in sync.PIPELINES]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def sync_page_documents(spark: SparkSession, root: str, size: int | None = None) -> DataFrame:
+    """The valid documents of the movies backlog with the page that each was loaded with."""
+    store = work_dir(spark, "movie-pages")
+    load_pages(spark, root, store, "movies", size)
+    return KeyedTable(spark, f"{store}/movies_pages", "page").read(
+        T.StructType([T.StructField("page", T.IntegerType()), *schemas.MOVIE.fields]))
 
 
 # ---- changes of children -------------------------------------------------------------

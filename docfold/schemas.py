@@ -137,10 +137,6 @@ def element_struct(f: T.StructField) -> T.StructType | None:
     return None
 
 
-def fields_of_kind(schema: T.StructType, *kinds: str) -> list[str]:
-    return [f.name for f in schema.fields if f.metadata.get("kind") in kinds]
-
-
 def without_lists(schema: T.StructType) -> T.StructType:
     """The fields of a document that hold a single value."""
     return T.StructType([f for f in schema.fields if not isinstance(f.dataType, T.ArrayType)])

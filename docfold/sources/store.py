@@ -233,6 +233,22 @@ class KeyedTable:
             buckets, pages = self._merged(buckets, pages, newest, schema, prev.version + 1), []
         return self._write_log(prev, buckets, pages, newest, meta)
 
+    def upsert_parts(self, batch: DataFrame, part: str, metas: dict[int, dict]) -> None:
+        """Write ``batch`` once, then commit its parts one after another, each with its own metadata.
+
+        The integer column ``part``, one of the key, tells the parts apart.  ``metas`` names
+        them in the order of their commits; one without rows is committed all the same.
+        """
+        prev = self.latest_commit() or Commit(0)
+        folder = self._new_folder(prev.version + 1)
+        rows = batch.withColumns({GONE.name: F.lit(False), "__part": F.col(part)}).hint("rebalance", "__part")
+        rows.write.mode("errorifexists").partitionBy("__part").parquet(f"{self.root}/{folder}")
+        written = self.spark.read.schema(T.StructType([*batch.schema.fields, T.StructField("__part", T.IntegerType())]))
+        sizes = dict(written.parquet(f"{self.root}/{folder}").groupBy("__part").count().collect())
+        for k, meta in metas.items():
+            added = [[f"{folder}/__part={k}", sizes[k], 0]] if k in sizes else []
+            prev = self._write_log(prev, prev.buckets, prev.pages + added, prev.newest, meta)
+
     def _merged(self, buckets: dict[str, list], pages: list[list], newest: list[str] | None, schema, version: int) -> dict[str, list]:
         """The buckets after writing those that ``pages`` touch again, split as far as the table's size asks."""
         rows = self._last_rows(pages, newest, schema)

@@ -1,4 +1,4 @@
-"""Small operators on rows built here: projections, lists, pairs, cursors, paging, metrics, typed conforming."""
+"""Small operators on rows built here: lists, pairs, cursors, paging, typed conforming."""
 
 import datetime as dt
 
@@ -7,10 +7,9 @@ from pyspark.sql import types as T
 
 from docfold import schemas
 from docfold.functions.scalars import pack_pair, split_list, unpack_pairs
-from docfold.operators.aggregate import (aggregate_distinct_objects, aggregate_members, aggregate_names,
-                                         group_by_entity, project_fields)
-from docfold.operators.cursor import Cursor, advance_cursor, count_pending, next_page, resume_changes
-from docfold.operators.validate import assign_doc_id, conform_documents, load_metrics, validate_documents
+from docfold.operators.aggregate import aggregate_distinct_objects, aggregate_names
+from docfold.operators.cursor import Cursor, advance_cursor, next_page, scan_changed
+from docfold.operators.validate import conform_documents, validate_documents
 
 D = dt.datetime
 
@@ -22,14 +21,9 @@ def test_lists(spark):
     assert names == {"f1": ["Ann", "Ann", "Bo"], "f2": ["Zed"]}
     joined = {r.f: r.names for r in aggregate_names(df, ["f"], "name", "|").collect()}
     assert joined["f1"] == "Ann|Ann|Bo"
-    members = {r.f: [(m.id, m.name) for m in r.members] for r in aggregate_members(df, ["f"], "pid", "name").collect()}
-    assert members["f1"] == [("p3", None), ("p1", "Ann"), ("p1", "Ann"), ("p2", "Bo")]
     objs = {r.f: [tuple(o) for o in r.objects]
             for r in aggregate_distinct_objects(df, ["f"], ["pid", "name"]).collect()}
     assert objs["f1"] == [("p1", "Ann"), ("p2", "Bo"), ("p3", None)]
-    g = group_by_entity(df, "f", [], [F.count(F.lit(1)).alias("n")]).collect()
-    assert {r.f: r.n for r in g} == {"f1": 4, "f2": 1}
-    assert project_fields(df, {"pid": "id", "name": "fullname"}).columns == ["id", "fullname"]
 
 
 def test_pairs(spark):
@@ -47,7 +41,7 @@ ROOTS = [("f1", D(2021, 1, 1)), ("f2", D(2021, 1, 2)), ("f3", D(2021, 1, 2)), ("
 
 def test_cursor_paging(spark):
     df = spark.createDataFrame(ROOTS, "id string, updated_at timestamp_ntz")
-    assert count_pending(df, Cursor.epoch()) == 4
+    assert scan_changed(df, Cursor.epoch()).count() == 4
     cur, pages = Cursor.epoch(), []
     while True:
         page = next_page(df, cur, 2).collect()
@@ -59,28 +53,16 @@ def test_cursor_paging(spark):
     assert (cur.updated_at, cur.id) == (D(2021, 1, 3), "f4")
     assert advance_cursor(df.where("false"), cur) == cur
     # A timestamp-only cursor compares time alone, strictly.
-    assert count_pending(df, Cursor(D(2021, 1, 2), None, "stored")) == 1
+    assert scan_changed(df, Cursor(D(2021, 1, 2), None, "stored")).count() == 1
 
 
-def test_resume_changes(spark):
-    changes = spark.createDataFrame([("movies", r[0], r[1]) for r in ROOTS] + [("genre", "g1", D(2021, 1, 1))],
-                                    "pipeline string, id string, updated_at timestamp_ntz")
-    cursors = spark.createDataFrame([("movies", D(2021, 1, 2), "f2", None), ("genre", None, None, None)],
-                                    schemas.SYNC_CURSORS)
-    out = {(r.pipeline, r.id) for r in resume_changes(changes, cursors, ["movies", "genre"]).collect()}
-    assert out == {("movies", "f3"), ("movies", "f4"), ("genre", "g1")}
-
-
-def test_validate_split_and_metrics(spark):
+def test_validate_split(spark):
     docs = spark.createDataFrame([("g1", "Drama", None, None), (None, "X", None, None), ("g3", None, None, None)],
                                  schemas.GENRE_DOC)
     valid, rejects = validate_documents(docs, schemas.GENRE_DOC, "genre")
     assert [r.id for r in valid.collect()] == ["g1"]
     assert {(r.id, tuple(r.errors)) for r in rejects.collect()} == {
         (None, ("missing:id",)), ("g3", ("missing:name",))}
-    m = load_metrics(valid, rejects, "genre").collect()[0]
-    assert (m.pipeline, m.loaded, m.rejected) == ("genre", 1, 2)
-    assert assign_doc_id(valid).select("_id").collect()[0][0] == "g1"
 
 
 def test_conform_typed(spark):
@@ -95,32 +77,6 @@ def test_conform_typed(spark):
     assert "budget" not in conform_documents(df, schema).columns
 
 
-def test_pivot_and_expand(spark):
-    from docfold.operators.links import expand_links, pivot_roles
-    credits = spark.createDataFrame([("f1", "actor", "Ann"), ("f1", "director", "Cy"), ("f1", "producer", "X"),
-                                     ("f2", "actor", "Bo")], "filmwork_id string, role string, name string")
-    p = {r.filmwork_id: r for r in pivot_roles(credits, "filmwork_id", "role", ["actor", "director"],
-                                               {"names": F.col("name")}).collect()}
-    assert p["f1"].actor_names == ["Ann"] and p["f1"].director_names == ["Cy"] and p["f2"].director_names == []
-    roots = spark.createDataFrame([("g1",), ("g2",)], "id string")
-    links = spark.createDataFrame([("g1", "f1"), ("g1", "f9")], "genre_id string, filmwork_id string")
-    films = spark.createDataFrame([("f1", "T")], "id string, title string")
-    rows = {(r.id, r.filmwork_id, r.film_title) for r in expand_links(roots, links, films, "genre_id", "filmwork_id")
-            .collect()}
-    assert rows == {("g1", "f1", "T"), ("g1", "f9", None), ("g2", None, None)}
-
-
-def test_nested_children_and_objects(spark):
-    from docfold.functions.scalars import build_object
-    from docfold.plans.analysis import nested_children
-    docs = spark.createDataFrame([("m1", [("p1", "Ann"), ("p2", None)]), ("m2", None)],
-                                 "id string, actors array<struct<id:string,name:string>>")
-    rows = [(r.doc_id, r.ordinal, r.id, r.name) for r in nested_children(docs, "actors").orderBy("ordinal").collect()]
-    assert rows == [("m1", 0, "p1", "Ann"), ("m1", 1, "p2", None)]
-    obj = docs.select(build_object(id=F.col("id"), n=F.lit(None).cast("string")).alias("o")).collect()[0].o
-    assert obj.asDict() == {"id": "m1", "n": None}
-
-
 def test_hot_key_split_matches_plain_join(spark):
     from docfold.operators.links import hot_keys, resolve_links
     # One made-up person holds most links; a dangling key and a null-free rest.

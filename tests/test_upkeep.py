@@ -2,9 +2,9 @@
 
 import json
 
-from fixture_tables import FILMWORK, GENRE, d, write_catalog
+from fixture_tables import FILMWORK, GENRE, GENRE_FILMWORK, PERSON, d, write_catalog
 
-from docfold.plans import catalog, jobs, sync, upkeep
+from docfold.plans import catalog, jobs, spec, sync, upkeep
 from docfold.sources.store import KeyedTable
 from docfold.streaming.changes import filmwork_change_apply
 from docfold.plans import documents as D
@@ -34,11 +34,41 @@ def test_round_stopped_after_a_page_lists_every_page_once(spark, tmp_dir):
 
 def test_rejected_films_take_their_place_on_a_page(spark, tmp_dir):
     root = write_catalog(spark, f"{tmp_dir}/in")
-    got = upkeep.load_movie_pages(spark, root, f"{tmp_dir}/out", 2)
+    got = upkeep.sync_page_documents(spark, root, 2)
     # f4 has no genre and is rejected; f5 has no timestamp and is not pending.
     assert sorted((r.page, r.id) for r in got.collect()) == [(1, "f1"), (1, "f2"), (2, "f3")]
     assert rows(got.drop("page")) == rows(sync.movies_incremental_sync(spark, root))
+    plan = upkeep.load_pages(spark, root, f"{tmp_dir}/out", "movies", 1)
+    assert sorted((r.page, r.id, r.page_cursor_id) for r in plan.collect()) == [(k, f"f{k}", f"f{k}") for k in (1, 2, 3, 4)]
     assert [r.id for r in KeyedTable(spark, f"{tmp_dir}/out/movies_rejects").read().collect()] == ["f4"]
+    # Each page has a commit of its own; that of f4 holds no document, only the cursor.
+    commits = KeyedTable(spark, f"{tmp_dir}/out/movies_pages", "page").commits()
+    assert [(c.meta["cursor"]["id"], len(c.pages)) for c in commits] == [("f1", 1), ("f2", 2), ("f3", 3), ("f4", 3)]
+
+
+def test_backlog_is_loaded_as_planned(spark, sf0001):
+    assert rows(upkeep.load_backlog_pages(spark, sf0001)) == rows(sync.sync_page_plan(spark, sf0001))
+
+
+def test_small_kinds_after_a_sync_equal_their_builds(spark, tmp_dir):
+    root = write_catalog(spark, f"{tmp_dir}/in", genre=[*GENRE, ("g4", None, None, None, d("2021-01-04"))],
+                         person=[*PERSON, ("p5", None, None, d("2021-01-05"))])
+    assert rows(sync.genres_incremental_sync(spark, root)) == rows(catalog.genres_full_build(spark, root))
+    assert rows(sync.persons_incremental_sync(spark, root)) == rows(catalog.persons_full_build(spark, root))
+    assert [(r.id, r.errors) for r in catalog.genres_rejects(spark, root).collect()] == [("g4", ["missing:name"])]
+    assert [(r.id, r.errors) for r in catalog.persons_rejects(spark, root).collect()] == [("p5", ["missing:fullname"])]
+
+
+def test_genre_cards_hold_figures_of_distinct_films(spark, tmp_dir):
+    root = write_catalog(spark, f"{tmp_dir}/in", genre_filmwork=[*GENRE_FILMWORK, GENRE_FILMWORK[0]])
+    got = {r.id: (r.films, r.rated_films, r.mean_rating, r.latest_film_update) for r in spec.custom_document_spec(spark, root).collect()}
+    assert got == {"g1": (2, 2, (8.6 + 7.0) / 2, d("2021-01-02")), "g2": (2, 1, 8.6, d("2021-01-02")), "g3": (0, 0, None, None)}
+
+
+def test_legacy_genres_split_at_every_bar(spark, tmp_dir):
+    root = write_catalog(spark, f"{tmp_dir}/in", genre=[("g1", "Action", None, None, None), ("g2", "Sci|Fi", None, None, None)])
+    got = sorted(map(tuple, catalog.legacy_genre_split(spark, root).collect()))
+    assert got == [("f1", 0, "Action"), ("f1", 1, "Sci"), ("f1", 2, "Fi"), ("f2", 0, "Sci"), ("f2", 1, "Fi"), ("f3", 0, "Action")]
 
 
 def test_cascade_names_causes_and_a_rerun_writes_nothing(spark, tmp_dir):
