@@ -25,6 +25,8 @@ GNU_GRANT = ("This program is free software: you can redistribute it and/or modi
 GNU_HEADER = GNU_GRANT + (" This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
                           "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0}General Public License "
                           "for more details.")
+GPL2_ONLY = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+             "version 2 as published by the Free Software Foundation.")
 # Usual wordings of licence notices and file headers, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
@@ -47,7 +49,7 @@ TEMPLATES = {
                      "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
                      "Creative Commons Attribution-ShareAlike 4.0 International Public License"],
     "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2",
-                "Licensed under the GNU General Public License, version 2", GNU_HEADER.format("", 2), GNU_GRANT.format("", 2)],
+                "Licensed under the GNU General Public License, version 2", GNU_HEADER.format("", 2), GNU_GRANT.format("", 2), GPL2_ONLY],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
                 "Licensed under the GNU General Public License, version 3", GNU_HEADER.format("", 3), GNU_GRANT.format("", 3)],
     "LGPL-2.1": [GNU_HEADER.format("Lesser ", "2.1"), GNU_GRANT.format("Lesser ", "2.1")],
@@ -58,12 +60,40 @@ TEMPLATES = {
                 "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
                 "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
 }
+# Names by which notices call a licence, by SPDX identifier; "BSD" and "GPL" stand where a notice leaves the version open.
+NAMES = {
+    "AGPL-3.0": ["GNU Affero General Public License version 3", "GNU Affero General Public License v3.0", "GNU AGPL v3", "AGPLv3 license",
+                 "under the AGPLv3"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License Version 2.0", "Apache 2.0 license", "Apache Software License 2.0", "Apache 2 license",
+                   "under Apache 2.0"],
+    "BSD": ["BSD license", "BSD-style license"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "FreeBSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "BSL-1.0": ["Boost Software License"],
+    "CC-BY-4.0": ["CC BY 4.0"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons Zero"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License version 2.0"],
+    "GPL": ["under the GPL", "GPL license"],
+    "GPL-2.0": ["GNU General Public License version 2", "GNU General Public License v2.0", "GNU GPL v2", "GPLv2 license", "under the GPLv2"],
+    "GPL-3.0": ["GNU General Public License version 3", "GNU General Public License v3.0", "GNU GPL v3", "GPLv3 license", "under the GPLv3"],
+    "ISC": ["ISC License"],
+    "LGPL-2.1": ["GNU Lesser General Public License version 2.1", "GNU Lesser General Public License v2.1", "LGPL 2.1", "under the LGPLv2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License version 3", "GNU Lesser General Public License v3.0", "under the LGPLv3"],
+    "MIT": ["MIT License", "MIT Licence", "under MIT"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License version 2.0", "Mozilla Public License v. 2.0", "MPL 2.0"],
+    "Unlicense": ["released into the public domain under the Unlicense", "This is free and unencumbered software released into the public domain"],
+    "Zlib": ["zlib License"],
+}
 
 
 def usual_templates() -> dict[str, list[str]]:
-    """The wordings of ``TEMPLATES`` and the full licence texts."""
+    """Tags and names of licences, the wordings of ``TEMPLATES`` and the full licence texts."""
     texts = {p.stem: [p.read_text(encoding="utf-8")] for p in sorted(TEXTS.glob("*.txt"))}
-    return {k: TEMPLATES.get(k, []) + texts.get(k, []) for k in sorted(TEMPLATES.keys() | texts.keys())}
+    tagged = NAMES.keys() - {"BSD", "GPL"}
+    return {k: [f"SPDX-License-Identifier: {k}"] * (k in tagged) + NAMES.get(k, []) + TEMPLATES.get(k, []) + texts.get(k, [])
+            for k in sorted(NAMES.keys() | TEMPLATES.keys() | texts.keys())}
 
 
 def _words(text: Column) -> Column:

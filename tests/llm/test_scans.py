@@ -104,3 +104,35 @@ def test_columns_stay_in_line_and_only_shown_parts_count():
     assert visible_text("<table><tr><td colspan=2>both<td>c<tr><td>a<td>b<td>d</table>") == "both  c\na  b  d"
     assert visible_text("<details><summary>More</summary>secret</details><details open><summary>Now</summary>shown</details>") == "More\nNow\nshown"
     assert visible_text("<input type=submit value=Send><input value=typed>") == "Send"
+
+
+def test_everyday_notices_are_known(stored_docs):
+    notices = {
+        "MIT": ["SPDX-License-Identifier: MIT", "Distributed under the MIT License.", "MIT License", "MIT licensed? It is under MIT.",
+                "The code is available under the MIT licence", "// Use is subject to the MIT license (see LICENSE)"],
+        "Apache-2.0": ["Licensed under the Apache License 2.0", "SPDX-License-Identifier: Apache-2.0", "Apache License, Version 2.0",
+                       "This code is released under Apache 2.0", "Apache 2.0 license", "The Apache Software License, 2.0"],
+        "BSD": ["This file is licensed under the BSD license", "a BSD-style license"],
+        "BSD-2-Clause": ["SPDX-License-Identifier: BSD-2-Clause", "the Simplified BSD License", "2-Clause BSD License"],
+        "BSD-3-Clause": ["SPDX-License-Identifier: BSD-3-Clause", "the New BSD License", "BSD 3-Clause License"],
+        "GPL": ["Released under the GPL."],
+        "GPL-2.0": ["# SPDX-License-Identifier: GPL-2.0-only", "GNU General Public License v2.0", "is under the GPLv2", "GNU GPL v2",
+                    "This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public "
+                    "License version 2 as\n * published by the Free Software Foundation."],
+        "GPL-3.0": ["SPDX-License-Identifier: GPL-3.0-or-later", "GNU General Public License v3.0", "GPLv3 license", "GNU GPL v3"],
+        "LGPL-2.1": ["SPDX-License-Identifier: LGPL-2.1-or-later", "GNU Lesser General Public License v2.1"],
+        "LGPL-3.0": ["SPDX-License-Identifier: LGPL-3.0-only", "GNU Lesser General Public License, version 3"],
+        "AGPL-3.0": ["SPDX-License-Identifier: AGPL-3.0-only", "GNU Affero General Public License v3.0", "GNU Affero General Public License, version 3"],
+        "MPL-2.0": ["SPDX-License-Identifier: MPL-2.0", "Mozilla Public License 2.0", "Mozilla Public License, version 2.0"],
+        "CC-BY-4.0": ["SPDX-License-Identifier: CC-BY-4.0", "Text: CC BY 4.0"], "CC-BY-SA-4.0": ["Photo: CC BY-SA 4.0"],
+        "CC-BY-NC-4.0": ["SPDX-License-Identifier: CC-BY-NC-4.0"], "CC0-1.0": ["SPDX-License-Identifier: CC0-1.0"],
+        "ISC": ["ISC License", "SPDX-License-Identifier: ISC"], "EPL-2.0": ["Eclipse Public License v2.0"],
+        "Unlicense": ["This is free and unencumbered software released into the public domain."]}
+    known = [(name, text) for name, texts in notices.items() for text in texts]
+    others = ["a driving license", "the license of MIT students", "Released under the Walnut License", "SPDX-License-Identifier: Walnut-1.0",
+              "Version 2.0 of the program", "the general public", "license fees of 2.0 million", "under my thumb", ""]
+    docs = stored_docs([(k, text) for k, (_, text) in enumerate(known)] + [(1000 + k, text) for k, text in enumerate(others)])
+    got = {r.doc_id: r.licences for r in licence_notices(docs).collect()}
+    assert len(known) >= 40
+    assert {text: got[k] for k, (_, text) in enumerate(known)} == {text: [name] for name, text in known}
+    assert {text: got[1000 + k] for k, text in enumerate(others)} == dict.fromkeys(others, [])
