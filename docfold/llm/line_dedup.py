@@ -3,8 +3,9 @@
 The index has three tables.  *References* say which document holds which
 line.  *Counts* say how many documents hold a line and which one keeps it: the
 smallest id.  *Filters* hold a cuckoo filter for each shard of the
-lines that a batch brought in; each batch has as many shards as its size needs.  When documents arrive, only lines that a filter may know are
-looked up in the counts, and all others are new.  When documents leave, the
+lines that a batch brought in; each batch has as many shards as its size
+needs.  When documents arrive, only lines that a filter may know are looked up
+in the counts, and all others are new.  When documents leave, the
 counts of their lines are made again from the references that remain, and
 lines that nobody holds any more leave the filters, so a line that was dropped
 elsewhere comes back.
@@ -25,6 +26,7 @@ from docfold.llm.cuckoo import CuckooFilter
 from docfold.llm.rows import read_documents, slices, stored, text_or_empty
 
 LEAST_CODE_POINTS = 10
+BATCHES = 2  # in which a whole corpus is indexed
 SHARD_LINES = 500_000  # distinct lines in a shard, at most
 WHITE = b" \t\n\x0b\x0c\r"
 
@@ -73,7 +75,9 @@ class LineIndex:
 
     def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> "LineIndex":
         """The index with more documents, whose ids must be new.  An id that is repeated counts once for each row."""
-        references = stored(line_references(docs, id_col, text_col), "line-references")
+        return self._add_lines(stored(line_references(docs, id_col, text_col), "line-references"))
+
+    def _add_lines(self, references: DataFrame) -> "LineIndex":
         lines = references.groupBy("key").agg(F.count(F.lit(1)).alias("n_docs"), F.min("doc_id").alias("owner"))
         shards = 1 << (references.count() // SHARD_LINES).bit_length()
         version = self.version + 1
@@ -127,6 +131,8 @@ class LineIndex:
 
     def remove(self, ids: DataFrame) -> "LineIndex":
         """The index without the documents whose ids the first column of ``ids`` holds."""
+        if self.references is None:
+            return self
         ids = stored(ids.select(F.col(ids.columns[0]).alias("doc_id")).distinct(), "removed-documents")
         touched = stored(self.references.join(ids, "doc_id", "left_semi").select("key").distinct(), "touched-lines")
         references = self.references.join(ids, "doc_id", "left_anti")
@@ -176,6 +182,19 @@ class LineIndex:
             convert, f"doc_id {kind}, n_lines long, n_dropped long, text string")
 
 
+def index_lines(docs: DataFrame, batches: int = BATCHES, id_col: str = "doc_id", text_col: str = "text") -> LineIndex:
+    """An index of all ``docs``, whose texts are read once and whose lines are added in batches of whole documents.
+
+    From the second batch on, the filters spare most new lines the search among those counted before.
+    """
+    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
+    references = stored(line_references(docs, id_col, text_col).withColumn("batch", batch), "line-references")
+    index = LineIndex()
+    for k in range(batches):
+        index = index._add_lines(references.where(F.col("batch") == k).drop("batch"))
+    return index
+
+
 def _with(old: DataFrame | None, new: DataFrame) -> DataFrame:
     return new if old is None else old.unionByName(new)
 
@@ -183,4 +202,4 @@ def _with(old: DataFrame | None, new: DataFrame) -> DataFrame:
 def line_deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its number of lines, of those dropped, and a digest of what stays."""
     docs = read_documents(spark, root)
-    return LineIndex().add(docs).clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return index_lines(docs).clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -1,11 +1,15 @@
 """Line, exact and near deduplication against brute force.  All texts are made up for the tests."""
 
+import hashlib
+import random
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from docfold.llm.cuckoo import CuckooFilter
-from docfold.llm.exact_dedup import drop_copies, exact_groups
-from docfold.llm.line_dedup import LineIndex
+from docfold.llm.exact_dedup import drop_copies, duplicate_documents, exact_groups
+from docfold.llm.line_dedup import LineIndex, line_deduplicated_documents
 from docfold.llm.rows import saved, tag_rows, without_rows
 from docfold.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
 
@@ -110,3 +114,46 @@ def test_lines_leave_the_filter_that_took_them_in(spark, stored_docs):
     again = index.add(more)
     assert sum(held(again).values()) == 3
     assert again.clean(more).first().n_dropped == 0
+
+
+def odd_texts():
+    """Documents of a few lines each, drawn from a small stock with odd white space, cases and lengths."""
+    draw = random.Random(3)
+    stock = ["A line that many share", " a LINE that many share\t", "ÉTÉ long enough", "été long enough", "ten chars!", "ninechars", "", "\r",
+             "\x0bvertical tab first", "vertical tab first", "\u00a0no-break space", "no-break space", *(f"own line number {k}" for k in range(40))]
+    texts = ["\n".join(draw.choices(stock, k=draw.randint(1, 5))) for _ in range(300)]
+    return dict(enumerate([*texts, None, "", "\n", "A line that many share\n" * 3, *texts[:5]]))
+
+
+def test_lines_match_brute_force(spark, tmp_dir):
+    texts = odd_texts()
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_dir}/documents.parquet")
+
+    def key(line):
+        line = line.strip(" \t\n\x0b\x0c\r")
+        return "".join(c.lower() if c.isascii() else c for c in line) if len(line) >= 10 else None
+
+    owner = {}
+    for k, text in texts.items():
+        for line in (text or "").split("\n"):
+            owner.setdefault(key(line), k)
+    want = {}
+    for k, text in texts.items():
+        lines = (text or "").split("\n")
+        stay = [x for x in lines if key(x) is None or owner[key(x)] == k]
+        want[k] = len(lines), len(lines) - len(stay), hashlib.sha256("\n".join(stay).encode()).hexdigest()
+    assert {r[0]: tuple(r)[1:4] for r in line_deduplicated_documents(spark, tmp_dir).collect()} == want
+    assert LineIndex().remove(spark.range(1)) == LineIndex()
+
+
+def test_equal_texts_match_brute_force(spark, tmp_dir):
+    texts = odd_texts()
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_dir}/documents.parquet")
+    groups = {}
+    for k, text in texts.items():
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", text or ""), []).append(k)
+    want = {}
+    for bare, members in groups.items():
+        keep = min(members, key=lambda k: (-len(texts[k] or ""), k))
+        want |= {k: (keep, len(members), k == keep, hashlib.sha256(bare.encode()).hexdigest()) for k in members}
+    assert {r[0]: tuple(r)[1:5] for r in duplicate_documents(spark, tmp_dir).collect()} == want
