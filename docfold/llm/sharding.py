@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from docfold.llm.rows import numbered, read_documents, saved, tag_rows, text_or_empty
 
+HEAVY = 1000  # groups whose row goes to every task
 STEPS = 4096  # hash steps in which starting places and moves are measured
 ROUNDS = 6
 
@@ -30,7 +31,7 @@ def balanced_shards(nodes: DataFrame, shards: int = 8, rounds: int = ROUNDS) ->
     total = nodes.count()
     share = [total // shards + (k < total % shards) for k in range(shards)]
     groups = nodes.where("link is not null").groupBy("link").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    linked = nodes.join(groups, "link").select("_row", "link")
+    linked = _with_groups(nodes.select("_row", "link"), groups).select("_row", "link")
     linked = saved(_start(linked, shards))
     for turn in range(rounds):
         moved = _round(linked, share, turn)
@@ -56,6 +57,16 @@ def _pick(values: list[int], k: Column) -> Column:
     return F.get(F.array(*[F.lit(v) for v in values]), k)
 
 
+def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` joined to the one row of their group in ``groups(link, members, ...)``.
+
+    The rows of the ``HEAVY`` largest groups are matched where they are, so no task gets all of them.
+    """
+    largest = saved(groups.orderBy(F.desc("members"), "link").limit(HEAVY))
+    others = rows.join(F.broadcast(largest.select("link")), "link", "left_anti").join(groups, "link")
+    return rows.join(F.broadcast(largest), "link").unionByName(others)
+
+
 def _start(linked: DataFrame, shards: int) -> DataFrame:
     """Lay groups on a line by their hash, large ones by row as well, and cut it into equal shards."""
     steps = linked.withColumn("step", F.pmod(F.xxhash64("link"), F.lit(STEPS))).withColumn(
@@ -72,10 +83,11 @@ def _start(linked: DataFrame, shards: int) -> DataFrame:
 def _round(linked: DataFrame, share: list[int], turn: int) -> DataFrame | None:
     """One round of votes and moves, or None when nobody may move any more."""
     votes = linked.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
-    choice = votes.groupBy("link").agg(F.max(F.struct("n", (-F.col("shard")).alias("s"))).alias("best"), F.count(F.lit(1)).alias("parts"))
-    split = choice.where("parts > 1").select("link", (-F.col("best.s")).alias("target"))
+    choice = votes.groupBy("link").agg(F.max(F.struct("n", (-F.col("shard")).alias("s"))).alias("best"), F.count(F.lit(1)).alias("parts"),
+                                       F.sum("n").alias("members"))
+    split = saved(choice.where("parts > 1").select("link", "members", (-F.col("best.s")).alias("target")))
     step = F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(STEPS)).cast("int")  # groups move whole where they can
-    wishes = linked.join(split, "link").where("shard <> target").select("_row", "shard", "target", step.alias("step"))
+    wishes = _with_groups(linked, split).where("shard <> target").select("_row", "shard", "target", step.alias("step"))
     asked = wishes.groupBy("shard", "target", "step").agg(F.count(F.lit(1)).alias("n"))
     running = F.sum("n").over(Window.partitionBy("shard", "target").orderBy("step"))
     asked = saved(asked.withColumn("upto", running))

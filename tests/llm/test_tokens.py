@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from docfold.llm.packing import pack, packing_plan
 from docfold.llm.rows import tag_rows
-from docfold.llm.sharding import balanced_shards
+from docfold.llm.sharding import _with_groups, balanced_shards
 from docfold.llm.token_shards import feistel, read_training_order, write_training_order
 from docfold.llm.tokens import WordEncoder, byte_encoder, tokenizer_file
 
@@ -119,3 +119,12 @@ def test_no_documents_have_no_training_order(spark, stored_docs, tmp_path):
 def test_feistel_is_a_permutation():
     for size in (1, 2, 3, 100, 4097):
         assert sorted(feistel(np.arange(size), size, 9)) == list(range(size))
+
+
+def test_large_groups_are_joined_where_their_rows_are(spark, monkeypatch):
+    monkeypatch.setattr("docfold.llm.sharding.HEAVY", 1)
+    links = [7] * 100 + [k // 2 for k in range(20, 120)] + [None, 5000]
+    rows = spark.createDataFrame(list(enumerate(links)), "_row long, link long")
+    groups = rows.where("link < 5000").groupBy("link").count().withColumnRenamed("count", "members")
+    got = _with_groups(rows, groups)
+    assert sorted((r._row, r.members) for r in got.collect()) == [(k, links.count(x)) for k, x in enumerate(links) if x not in (None, 5000)]
