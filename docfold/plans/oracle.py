@@ -36,6 +36,7 @@ FLAT = {
     "person_nested_films": "person_nested_films",
     "movie_nested_credits": "movie_nested_credits",
     "reject_reasons_summary": "reject_reasons_summary",
+    "frequent_collaborators": "frequent_collaborators",
 }
 
 # query name -> reference file; the results hold lists, nested objects or 32-bit floats.
