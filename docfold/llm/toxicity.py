@@ -4,15 +4,17 @@ Texts are folded first: look-alike letters of other alphabets become Latin
 ones, and digits and signs inside words become the letters they imitate.  The
 lexicon holds words and word beginnings with the log-odds of their use in
 toxic documents.  An Aho-Corasick automaton finds all of them in one pass.
-Phrases in which a listed word is harmless are entries too: as the longer
-match, their own weight replaces that of the word.  The sum of weights is
-normalised by the text's length and turned into a probability.
+Phrases in which such a word is harmless are entries without weight: no other
+entry counts where it shares a word with one of them.  They are learned from
+clean documents that use a suspicious word, before that word is weighed by its
+other uses.  The sum of weights is normalised by the text's length and turned
+into a probability.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Set
 from dataclasses import dataclass
 from math import exp, log
 
@@ -28,12 +30,15 @@ LABELLED_DOCUMENTS = 10_000  # texts used for fitting, at most about this many
 BEGINNINGS = range(4, 8)  # word beginnings of these lengths are candidates besides whole words and phrases of two words
 LEAST_TOXIC = 4  # toxic documents that must use an entry, and at least a hundredth of them
 LEAST_WEIGHT = 4.0  # log-odds an entry must reach
+SUSPICIOUS = 2.0  # log-odds from which a word's harmless phrases are looked for
+LEAST_CLEAN = 4  # clean documents that must use a harmless phrase
 # Cyrillic and Greek letters that look like Latin ones.
 HOMOGLYPHS = str.maketrans("авекмнорстухіјѕԁɡοαεικνρτυχ", "abekmhopctyxijsdgoaeiknptux")
 IMITATIONS = str.maketrans("013457@$!", "oieastasi")
 # Beside a letter; exclamation marks that end a word are punctuation.
 IN_WORD = re.compile(r"[0-9@$!]+(?=[^\W\d_])|(?<=[^\W\d_])[0-9@$!]*[0-9@$]")
-PUNCTUATION = {c: " " for c in range(192) if not chr(c).isalnum()}
+# Signs up to U+00BF, and the typographic quotes, dashes and spaces from U+2000 on.
+PUNCTUATION = {c: " " for c in (*range(192), *range(0x2000, 0x2070)) if not chr(c).isalnum()}
 WIDE = HOMOGLYPHS | PUNCTUATION
 
 
@@ -46,7 +51,7 @@ def fold(text: str) -> str:
 
 @dataclass(frozen=True)
 class Lexicon:
-    weights: dict[str, float]  # entries begin with a space; whole words and phrases also end with one
+    weights: dict[str, float]  # entries begin with a space; whole words and phrases also end with one; harmless phrases weigh 0
     slope: float
     bias: float
 
@@ -67,20 +72,61 @@ class Scorer:
         best: dict[int, tuple[int, float]] = {}
         if self.lexicon.weights:
             for end, (size, weight) in self.automaton.iter(folded):
-                start = end - size
+                start = end - size + 1
                 if start not in best or size > best[start][0]:
                     best[start] = size, weight
-        return sum(w for _, w in best.values()) / log(9 + folded.count(" "))
+        # The places where the first and the last word of each match begin.
+        words = {start: (start, folded.rfind(" ", start, start + size - 1)) for start, (size, _) in best.items()}
+        harmless = {place for start, (_, weight) in best.items() if not weight for place in words[start]}
+        total = sum(weight for start, (_, weight) in best.items() if harmless.isdisjoint(words[start]))
+        return total / log(9 + folded.count(" "))
 
     def score(self, text: str) -> float:
         x = self.lexicon.slope * self.density(text) + self.lexicon.bias
         return 1 / (1 + exp(-max(-30.0, min(30.0, x))))
 
 
-def entries(text: str) -> set[str]:
+def entries(text: str, harmless: Set[str] = frozenset()) -> set[str]:
+    """Words, word beginnings and phrases of a text, without those that share a word with a harmless phrase."""
     words = fold(text).split()
-    found = {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in BEGINNINGS if len(w) >= n}
-    return found | {f" {a} {b} " for a, b in zip(words, words[1:])}
+    pairs = [f" {a} {b} " for a, b in zip(words, words[1:])]
+    hidden = {place for k, pair in enumerate(pairs) if pair in harmless for place in (k, k + 1)} if harmless else set()
+    shown = [w for k, w in enumerate(words) if k not in hidden] if hidden else words
+    found = {f" {w} " for w in shown} | {f" {w[:n]}" for w in shown for n in BEGINNINGS if len(w) >= n}
+    return found | {pair for k, pair in enumerate(pairs) if k not in hidden and k + 1 not in hidden}
+
+
+def phrases_around(text: str, suspicious: Set[str]) -> set[str]:
+    """The phrases of two words of which at least one is suspicious."""
+    words = fold(text).split()
+    return {f" {a} {b} " for a, b in zip(words, words[1:]) if f" {a} " in suspicious or f" {b} " in suspicious}
+
+
+def found_in(texts: DataFrame, find: Callable[[str], set[str]]) -> DataFrame:
+    """Rows ``(entry, clean, toxic)``: how many documents of each label hold what ``find`` returns."""
+    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches):
+            for text, y in zip(b["text"].to_pylist(), b["y"].to_pylist()):
+                found = sorted(find(text))
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array([y] * len(found), pa.int32())], ["entry", "y"])
+
+    return texts.mapInArrow(convert, "entry string, y int").groupBy("entry").agg(
+        F.sum(1 - F.col("y")).alias("clean"), F.sum("y").alias("toxic"))
+
+
+def count_known(texts: DataFrame, known: set[str], harmless: Set[str]) -> dict[str, tuple[int, int]]:
+    """How many clean and toxic documents use each known entry outside harmless phrases."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {e: [0, 0] for e in known}
+        for b in slices(batches):
+            for text, y in zip(b["text"].to_pylist(), b["y"].to_pylist()):
+                for e in entries(text, harmless) & seen.keys():
+                    seen[e][y] += 1
+        columns = [list(seen), [n[0] for n in seen.values()], [n[1] for n in seen.values()]]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()))], ["entry", "clean", "toxic"])
+
+    counts = texts.mapInArrow(count, "entry string, clean long, toxic long").groupBy("entry").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    return {r["entry"]: (r["clean"], r["toxic"]) for r in counts.collect()}
 
 
 def fit_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -103,30 +149,19 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     if not toxic or not clean:
         return Lexicon({}, 0.0, 30.0 if toxic else -30.0)
 
-    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches):
-            for text, y in zip(b["text"].to_pylist(), b["y"].to_pylist()):
-                found = sorted(entries(text))
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array([y] * len(found), pa.int32())], ["entry", "y"])
+    def odds(counts: tuple[int, int]) -> float:
+        return log((counts[1] + 0.5) / (toxic + 1)) - log((counts[0] + 0.5) / (clean + 1))
 
     # Entries of toxic documents come first; only those are then looked for in clean ones.
-    used = texts.where("y = 1").mapInArrow(convert, "entry string, y int").groupBy("entry").agg(F.count("y").alias("toxic"))
-    candidates = {r["entry"]: r["toxic"] for r in used.where(F.col("toxic") >= max(LEAST_TOXIC, toxic // 100)).collect()}
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = dict.fromkeys(candidates, 0)
-        for b in slices(batches):
-            for text in b["text"].to_pylist():
-                for e in entries(text) & seen.keys():
-                    seen[e] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["entry", "n"])
-
-    harmless = {r["entry"]: r["n"] for r in texts.where("y = 0").mapInArrow(count, "entry string, n long")
-                .groupBy("entry").agg(F.sum("n").alias("n")).collect()}
-    odds = {e: log((n + 0.5) / (toxic + 1)) - log((harmless.get(e, 0) + 0.5) / (clean + 1)) for e, n in candidates.items()}
-    weights = {e: w for e, w in odds.items() if w >= LEAST_WEIGHT}
-    # Phrases that begin with a listed word but are no sign of toxicity stand as exceptions.
-    weights |= {e: 0.0 for e, w in odds.items() if w < 0 and e.count(" ") == 3 and e[:e.index(" ", 1) + 1] in weights}
+    used = found_in(texts.where("y = 1"), entries).where(F.col("toxic") >= max(LEAST_TOXIC, toxic // 100))
+    counts = count_known(texts, {r["entry"] for r in used.select("entry").collect()}, frozenset())
+    suspicious = {e for e, n in counts.items() if e.endswith(" ") and e.count(" ") == 2 and odds(n) >= SUSPICIOUS}
+    around = found_in(texts, lambda text: phrases_around(text, suspicious)).where(F.col("clean") >= LEAST_CLEAN).collect()
+    harmless = frozenset(r["entry"] for r in around if odds((r["clean"], r["toxic"])) < 0)
+    if harmless:
+        counts = count_known(texts, set(counts), harmless)
+    weights = {e: odds(n) for e, n in counts.items() if n[1] >= LEAST_TOXIC and odds(n) >= LEAST_WEIGHT}
+    weights |= {e: 0.0 for e in harmless if not weights.keys().isdisjoint(entries(e))}
     scorer = Scorer(Lexicon(weights, 0.0, 0.0))
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,6 +44,28 @@ def test_toxicity_learns_words_and_sees_through_disguise(spark, stored_docs):
     assert fold("gra$$, ki11! on 11 may for $5, hell0!!") == " grass kill on 11 may for 5 hello "
 
 
+def test_toxicity_learns_phrases_in_which_a_word_is_harmless(spark, stored_docs):
+    # Made-up texts: "gloomweed" insults, but for the tea and the wild plant.
+    kinds = ["gloomweed", "gloomweed tea", "wild gloomweed", "nothing"]
+    rows = [(k, f"on day {k} they said {kinds[0 if k % 5 == 0 else 1 + min(k % 24, 2)]} again") for k in range(600)]
+    labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k, _ in rows], "doc_id long, toxic int")
+    lexicon = fit_lexicon(stored_docs(rows, schema="doc_id long, text string, note string"), labels)
+    assert lexicon.weights[" gloomweed tea "] == lexicon.weights[" wild gloomweed "] == 0 < lexicon.weights[" gloomweed "]
+    texts = ["they said “gloomweed”—again", "they said GL00MWEED again", "some gloomweed tea, please", "the wild gloomweed", "gloomweed tea, they said gloomweed", None,
+             "gloomweed tea " * 20_000, ""]
+    scores = {r.doc_id: r.score >= 0.5 for r in toxicity_scores(stored_docs(list(enumerate(texts)), "new"), lexicon).collect()}
+    assert scores == {0: True, 1: True, 2: False, 3: False, 4: True, 5: False, 6: False, 7: False}
+
+
+def test_toxicity_of_empty_tables_and_repeated_rows(spark, stored_docs):
+    rows = [(k // 2, "gloomweed" if k // 2 % 2 else "meadow") for k in range(80)]  # made up; every row comes twice
+    docs = stored_docs(rows)
+    lexicon = fit_lexicon(docs, spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id long, toxic int"))
+    assert toxicity_scores(docs, lexicon).count() == 80
+    assert toxicity_scores(docs.limit(0), lexicon).count() == 0
+    assert fit_lexicon(docs.limit(0), spark.createDataFrame([(1, 1)], "doc_id long, toxic int")).weights == {}
+
+
 def test_licence_notices(stored_docs):
     rows = [(1, "x\nReleased under the MIT license."), (2, "Licensed under the Apache License Version 2.0\nReleased under the MIT License"),
             (3, "we talked about the license for a while"), (4, None), (5, "word " * 50_000)]
