@@ -76,3 +76,26 @@ def test_commits_are_whole_ordered_as_numbers_and_keep_metadata(spark, tmp_path)
     assert table.commit(rows, {"n": 2}).version == 1_000_001
     assert table.latest_commit().meta == {"seen": "yesterday", "n": 2}
     assert not table.fs.create_exclusive(f"{table.root}/_log/1000001.json", "{}")
+
+
+def test_many_parts_are_read_at_once_and_leave_short_commits(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"))
+    table.upsert(spark.createDataFrame([("k0", -1), ("old", -1)], SCHEMA))
+    parts = spark.range(3000).selectExpr("concat('k', id % 2990) as id", "cast(id as int) as v", f"cast(id div 5 as int) as {store.PART}")
+    table.upsert_parts(parts, store.PART, {k: {"n": k} for k in range(600)})
+    commits = table.commits()
+    assert [c.version for c in commits] == list(range(1, 602)) and [c.meta["n"] for c in commits[1:]] == list(range(600))
+    assert max(len(c.pages) for c in commits) < 50 and len(table._versions()) == 7
+    # Keys found in two parts have the rows of the later one.
+    assert dict(table.read().collect()) == {"old": -1} | {f"k{k % 2990}": k for k in range(3000)}
+    table.upsert(spark.createDataFrame([("k7", -7)], SCHEMA))
+    assert dict(table.read(SCHEMA).where("v < 0").collect()) == {"old": -1, "k7": -7}
+
+
+def test_the_last_part_merges_what_is_due(spark, tmp_path, small_buckets):
+    table, want = KeyedTable(spark, str(tmp_path / "t")), {}
+    for turn in range(2):
+        parts = spark.range(200).selectExpr(f"concat('k', id + {100 * turn}) as id", f"{turn} as v", f"cast(id div 50 as int) as {store.PART}")
+        table.upsert_parts(parts, store.PART, {k: {} for k in range(4)}, schema=SCHEMA)
+        want |= {f"k{k + 100 * turn}": turn for k in range(200)}
+        assert table.latest_commit().pages == [] and dict(table.read().collect()) == want
