@@ -25,3 +25,10 @@ def stored_rdds(spark) -> set[str]:
 def test_postings_move_documents_not_terms(spark, tmp_dir):
     postings = analysis.movies_text_postings(spark, write_catalog(spark, tmp_dir))
     assert len(exchanges(postings)) == 1 and "term" not in exchanges(postings)[0]
+
+
+def test_corpus_postings_move_texts_not_terms(spark, tmp_dir):
+    made_up = [(1, "Running ships run", None, None, None), (2, None, None, None, None)]
+    postings = analysis.documents_text_postings(spark, write_catalog(spark, tmp_dir, documents=made_up))
+    assert len(exchanges(postings)) == 1 and "term" not in exchanges(postings)[0]
+    assert {(r.doc_id, r.term, r.tf, tuple(r.positions)) for r in postings.collect()} == {(1, "run", 2, (0, 2)), (1, "ship", 1, (1,))}
