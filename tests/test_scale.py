@@ -32,3 +32,9 @@ def test_corpus_postings_move_texts_not_terms(spark, tmp_dir):
     postings = analysis.documents_text_postings(spark, write_catalog(spark, tmp_dir, documents=made_up))
     assert len(exchanges(postings)) == 1 and "term" not in exchanges(postings)[0]
     assert {(r.doc_id, r.term, r.tf, tuple(r.positions)) for r in postings.collect()} == {(1, "run", 2, (0, 2)), (1, "ship", 1, (1,))}
+
+
+def test_tasks_follow_the_number_of_tokens(spark, monkeypatch):
+    monkeypatch.setattr(analysis, "GROUPED_TOKENS", 10)
+    values = spark.createDataFrame([(k, "quiet sea road") for k in range(40)], "doc_id int, text string")
+    assert analysis.analyze_by_document(values).rdd.getNumPartitions() == 13
