@@ -38,3 +38,12 @@ def test_tasks_follow_the_number_of_tokens(spark, monkeypatch):
     monkeypatch.setattr(analysis, "GROUPED_TOKENS", 10)
     values = spark.createDataFrame([(k, "quiet sea road") for k in range(40)], "doc_id int, text string")
     assert analysis.analyze_by_document(values).rdd.getNumPartitions() == 13
+
+
+def test_film_children_are_gathered_once(spark):
+    children = spark.createDataFrame([("f1", "actor", None, "p1"), ("f1", "actor", "Ann", "p2"), ("f1", "genre", "Noir", None)],
+                                     "filmwork_id string, kind string, name string, pid string")
+    films = documents.aggregate_movie_children(children)
+    assert sum(line.count("partial_collect_list") for line in plan_of(films)) <= 1
+    row = films.first()
+    assert (row.genre_list, row.actor_names, [tuple(p) for p in row.actor_pairs]) == (["Noir"], ["Ann"], [(None, "p1"), ("Ann", "p2")])
