@@ -19,7 +19,7 @@ from docfold.operators.links import filter_role, resolve_links
 from docfold.operators.validate import reject_rows, with_errors
 from docfold.plans import catalog, feed, sync
 from docfold.plans import documents as D
-from docfold.session import ensure_checkpoint_dir, work_dir
+from docfold.session import ensure_checkpoint_dir, staged, work_dir
 from docfold.sources.store import KeyedTable
 from docfold.sources.tables import Catalog
 
@@ -62,10 +62,10 @@ def load_pages(spark: SparkSession, root: str, store: str, pipeline: str, size:
     """
     ensure_checkpoint_dir(spark)
     schema, sizes = schemas.DOCUMENT_SCHEMAS[pipeline], sync.PAGE_SIZE if size is None else {pipeline: size}
-    roots = sync.changed_roots_of(spark, root, pipeline).checkpoint(eager=True)
-    paged = sync.in_pages(roots.select(F.lit(pipeline).alias("pipeline"), "id", "updated_at"), sizes).checkpoint(eager=True)
+    roots = staged(sync.changed_roots_of(spark, root, pipeline), "roots")
+    paged = staged(sync.in_pages(roots.select(F.lit(pipeline).alias("pipeline"), "id", "updated_at"), sizes), "paged")
     tagged = with_errors(sync.documents_for_roots(spark, root, pipeline, roots), schema)
-    tagged = tagged.join(paged.select("id", "page").distinct(), "id").checkpoint(eager=True)
+    tagged = staged(tagged.join(paged.select("id", "page").distinct(), "id"), "documents")
     KeyedTable(spark, f"{store}/{pipeline}_rejects", ["pipeline", "id"]).upsert(reject_rows(tagged, schema, pipeline))
     ends = paged.select("page", "page_cursor_updated_at", "page_cursor_id").distinct().orderBy("page").collect()
     KeyedTable(spark, f"{store}/{pipeline}_pages", "page").upsert_parts(

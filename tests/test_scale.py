@@ -47,3 +47,10 @@ def test_film_children_are_gathered_once(spark):
     assert sum(line.count("partial_collect_list") for line in plan_of(films)) <= 1
     row = films.first()
     assert (row.genre_list, row.actor_names, [tuple(p) for p in row.actor_pairs]) == (["Noir"], ["Ann"], [(None, "p1"), ("Ann", "p2")])
+
+
+def test_few_groups_are_ranked_without_moving_rows(spark):
+    df = spark.createDataFrame([("a", 2), ("b", 1), ("a", 1)], "g string, k int")
+    ranked = rank_within(df, ["g"], ["k"], few_groups=True)
+    assert {tuple(r) for r in ranked.collect()} == {("a", 1, 1), ("a", 2, 2), ("b", 1, 1)}
+    assert not any("SortMergeJoin" in line for line in plan_of(ranked))
