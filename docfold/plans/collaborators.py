@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docfold.operators.cursor import rank_within
 from docfold.operators.links import resolve_links, restrict_to
 from docfold.session import staged
 from docfold.sources.tables import Catalog
@@ -69,8 +70,14 @@ def frequent_collaborators(spark: SparkSession, root: str) -> DataFrame:
     Credits in any role count, once for each film; those of unknown people or films don't.
     """
     c = Catalog(spark, root)
-    credits = c.person_filmwork.select("person_id", "filmwork_id").distinct()
-    credits = staged(restrict_to(restrict_to(credits, c.filmwork, "filmwork_id"), c.person, "person_id"), "credits")
+    # Pairs of people far outnumber people, so they are counted by numbers in the order of the ids.
+    numbers = staged(rank_within(c.person.select("id").where("id is not null").distinct(), [], ["id"], "number"), "numbers")
+    credits = c.person_filmwork.select("person_id", "filmwork_id").repartition("filmwork_id").distinct()
+    credits = restrict_to(credits, c.filmwork, "filmwork_id")
+    credits = resolve_links(credits, numbers, "person_id").select(F.col("number").alias("person_id"), "filmwork_id")
+    found = staged(collaborators(staged(credits, "credits")), "collaborators")
+    found = resolve_links(found, numbers.withColumnRenamed("id", "person"), "person_id", "number")
     # One person may be among the collaborators of nearly everyone.
-    named = resolve_links(staged(collaborators(credits), "collaborators"), c.person.select("id", "full_name"), "other_id", split_hot=1000)
-    return named.select("person_id", "rank", "other_id", F.col("full_name").alias("other_name"), "films")
+    others = numbers.join(c.person.select("id", "full_name"), "id")
+    named = resolve_links(found, others, "other_id", "number", split_hot=1000)
+    return named.select(F.col("person").alias("person_id"), "rank", F.col("id").alias("other_id"), F.col("full_name").alias("other_name"), "films")

@@ -54,3 +54,11 @@ def test_few_groups_are_ranked_without_moving_rows(spark):
     ranked = rank_within(df, ["g"], ["k"], few_groups=True)
     assert {tuple(r) for r in ranked.collect()} == {("a", 1, 1), ("a", 2, 2), ("b", 1, 1)}
     assert not any("SortMergeJoin" in line for line in plan_of(ranked))
+
+
+def test_pairs_of_people_are_counted_by_number(spark, tmp_dir, monkeypatch):
+    seen, count = [], collaborators.collaborators
+    monkeypatch.setattr(collaborators, "collaborators", lambda credits: seen.append(credits.schema["person_id"].dataType) or count(credits))
+    rows = collaborators.frequent_collaborators(spark, write_catalog(spark, tmp_dir)).collect()
+    assert [t.typeName() for t in seen] == ["integer"]
+    assert {tuple(r) for r in rows if r.person_id == "p1"} == {("p1", 1, "p2", "Bo Ray, Jr.", 1), ("p1", 2, "p3", "Cy Dunn", 1)}
