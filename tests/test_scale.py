@@ -62,3 +62,9 @@ def test_pairs_of_people_are_counted_by_number(spark, tmp_dir, monkeypatch):
     rows = collaborators.frequent_collaborators(spark, write_catalog(spark, tmp_dir)).collect()
     assert [t.typeName() for t in seen] == ["integer"]
     assert {tuple(r) for r in rows if r.person_id == "p1"} == {("p1", 1, "p2", "Bo Ray, Jr.", 1), ("p1", 2, "p3", "Cy Dunn", 1)}
+
+
+def test_jobs_store_tables_in_columns(spark, tmp_dir):
+    root, before = write_catalog(spark, tmp_dir), stored_rdds(spark)
+    roots.genres_index_after_changes(spark, root)
+    assert stored_rdds(spark) <= before
