@@ -139,9 +139,9 @@ def run_cascade_sync(spark: SparkSession, root: str, store: str) -> DataFrame:
     seen = dt.datetime.fromisoformat(meta["children_seen"]) if "children_seen" in meta else cursor.updated_at
     newest = newest_child_time(spark, root)
     causes = refresh_causes(spark, root, cursor, seen)
-    films = Catalog(spark, root).filmwork.join(causes.withColumnRenamed("filmwork_id", "id"), "id").checkpoint(eager=True)
+    films = staged(Catalog(spark, root).filmwork.join(causes.withColumnRenamed("filmwork_id", "id"), "id"), "films")
     documents = sync.documents_for_roots(spark, root, "movies", films)
-    tagged = with_errors(documents.join(films.select("id", "causes"), "id"), schemas.MOVIE).checkpoint(eager=True)
+    tagged = staged(with_errors(documents.join(films.select("id", "causes"), "id"), schemas.MOVIE), "documents")
     valid = tagged.where(F.size("errors") == 0)
     if not films.isEmpty():
         end = advance_cursor(films.where(F.array_contains("causes", "film")), cursor)

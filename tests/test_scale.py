@@ -74,3 +74,9 @@ def test_index_sync_stores_tables_in_columns(spark, tmp_dir):
     root, before = write_catalog(spark, tmp_dir), stored_rdds(spark)
     jobs.sync_existing_movies_index(spark, root)
     assert stored_rdds(spark) <= before
+
+
+def test_cascade_stores_tables_in_columns(spark, tmp_dir):
+    root, before = write_catalog(spark, tmp_dir), stored_rdds(spark)
+    upkeep.movies_cascade_sync(spark, root)
+    assert stored_rdds(spark) <= before
