@@ -80,3 +80,9 @@ def test_cascade_stores_tables_in_columns(spark, tmp_dir):
     root, before = write_catalog(spark, tmp_dir), stored_rdds(spark)
     upkeep.movies_cascade_sync(spark, root)
     assert stored_rdds(spark) <= before
+
+
+def test_change_sync_stores_tables_in_columns(spark, tmp_dir):
+    root, before = write_catalog(spark, tmp_dir), stored_rdds(spark)
+    changes.MovieChangeSync(spark, root, work_dir(spark, "made-changes"), postings=True).run()
+    assert stored_rdds(spark) <= before
