@@ -2,6 +2,9 @@
 
 import glob
 
+from pyspark.sql.types import StructType
+
+from docfold import schemas
 from docfold.operators.cursor import rank_within
 from docfold.plans import analysis, collaborators, documents, jobs, upkeep
 from docfold.session import work_dir
@@ -34,6 +37,22 @@ def test_corpus_postings_move_texts_not_terms(spark, tmp_dir):
     assert {(r.doc_id, r.term, r.tf, tuple(r.positions)) for r in postings.collect()} == {(1, "run", 2, (0, 2)), (1, "ship", 1, (1,))}
 
 
+def test_words_of_rare_terms_stay_in_their_task(spark, monkeypatch):
+    made_up = [("d1", "The ships of Running ships и море"), ("d2", "ships' quiet roads"), ("d3", "the и")]
+    docs, titles = spark.createDataFrame(made_up, "id string, title string"), StructType([schemas.MOVIE["title"]])
+    expected = {tuple(map(str, r)) for r in analysis.text_postings(docs, titles).collect()}
+    monkeypatch.setattr(analysis, "FREQUENT_TERMS", 1)
+    monkeypatch.setattr(analysis, "GROUPED_TOKENS", 5)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the rare terms were too many to broadcast
+    try:
+        postings = analysis.text_postings(docs, titles)
+        assert not any("term" in line or "__t" in line for line in exchanges(postings))
+        assert {tuple(map(str, r)) for r in postings.collect()} == expected and len(expected) == 6
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_tasks_follow_the_number_of_tokens(spark, monkeypatch):
     monkeypatch.setattr(analysis, "GROUPED_TOKENS", 10)
     values = spark.createDataFrame([(k, "quiet sea road") for k in range(40)], "doc_id int, text string")
